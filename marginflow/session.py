@@ -16,6 +16,10 @@ ADAPTIVE_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Split a skewed join partition even when that costs an extra exchange
+    # afterwards: the roll-ups after the joins combine map-side, so the extra
+    # exchange is small, while an unsplit hot key would stall one task.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Business dates carry no time of day; pin the zone so timestamps such as
     # loaded_at never shift between machines.
     "spark.sql.session.timeZone": "UTC",
