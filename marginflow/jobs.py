@@ -459,3 +459,102 @@ def check_acquisition_allocation(spark, tables_dir):
     t = _t(spark, tables_dir)
     return checks.check_acquisition_allocation(t.fact_customer_acquisition, t.fact_ad_performance)
 
+
+
+# Jobs that write: their outputs and streaming checkpoints live below the
+# shared folder named by spark.checkpoint.dir, one folder per job and input.
+
+
+def work_dir(spark: SparkSession, job: str, tables_dir: str) -> str:
+    import hashlib
+
+    from marginflow.session import checkpoint_root
+
+    key = hashlib.sha1(tables_dir.rstrip("/").encode()).hexdigest()[:16]
+    return f"{checkpoint_root(spark)}/marginflow/{job}/{key}"
+
+
+def _table(tables_dir: str, name: str) -> str:
+    return f"{tables_dir.rstrip('/')}/{name}.parquet"
+
+
+def ingest_raw_tables(spark, tables_dir):
+    from marginflow.sources.ingest import ingest_raw_tables as run
+
+    return run(spark, tables_dir, work_dir(spark, "ingest_raw_tables", tables_dir))
+
+
+def publish_metric_layer(spark, tables_dir):
+    from marginflow.plans.publish import publish_metric_layer as run
+
+    return run(spark, tables_dir)
+
+
+def export_dashboard_snapshot(spark, tables_dir):
+    from marginflow.plans.dashboard import export_dashboard_snapshot as run
+
+    t = _t(spark, tables_dir)
+    (campaign,) = campaign_subjects(t, 1)
+    out = work_dir(spark, "export_dashboard_snapshot", tables_dir) + "/dashboard.json"
+    return run(spark, tables_dir, out, campaign)
+
+
+def default_validation_subjects(t: Tables):
+    from marginflow.plans.validation import ValidationSubjects
+
+    a, b = campaign_subjects(t, 2)
+    return ValidationSubjects(
+        spend_campaign=a,
+        cheap_campaign=a,
+        premium_campaign=b,
+        coupon_campaign=a,
+        benchmark_campaign=b,
+        spike_campaign=a,
+    )
+
+
+def run_data_validation(spark, tables_dir):
+    from marginflow.plans.validation import run_data_validation as run
+
+    t = _t(spark, tables_dir)
+    return run(spark, t, default_validation_subjects(t))
+
+
+def quarantine_raw_rows(spark, tables_dir):
+    from marginflow.plans.quarantine import quarantine_raw_rows as run
+
+    return run(spark, tables_dir, work_dir(spark, "quarantine_raw_rows", tables_dir))
+
+
+def merge_ad_restatements(spark, tables_dir):
+    from marginflow.streaming.upserts import merge_ad_restatements as run
+
+    w = work_dir(spark, "merge_ad_restatements", tables_dir)
+    return run(spark, _table(tables_dir, "fact_ad_performance"), f"{w}/current", f"{w}/checkpoint")
+
+
+def upsert_order_lines(spark, tables_dir):
+    from marginflow.streaming.upserts import upsert_order_lines as run
+
+    w = work_dir(spark, "upsert_order_lines", tables_dir)
+    return run(spark, _table(tables_dir, "fact_order_items"), f"{w}/current", f"{w}/checkpoint")
+
+
+def stream_daily_sales(spark, tables_dir):
+    from marginflow.streaming.sales import stream_daily_sales as run
+
+    w = work_dir(spark, "stream_daily_sales", tables_dir)
+    return run(
+        spark,
+        _table(tables_dir, "fact_order_items"),
+        _table(tables_dir, "fact_orders"),
+        f"{w}/state",
+        f"{w}/checkpoint",
+    )
+
+
+def stream_refund_ledger(spark, tables_dir):
+    from marginflow.streaming.sales import stream_refund_ledger as run
+
+    w = work_dir(spark, "stream_refund_ledger", tables_dir)
+    return run(spark, _table(tables_dir, "fact_refunds"), f"{w}/ledger", f"{w}/checkpoint")
