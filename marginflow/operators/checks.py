@@ -367,3 +367,225 @@ def check_acquisition_allocation(acquisition: DataFrame, ads: DataFrame) -> Data
         ),
     )
     return stats.select("*", (F.col("mismatched_days") == 0).alias("passed"))
+
+
+# DuckDB statements of the same results (default parameters; campaign
+# subjects are the lowest and second-lowest campaign ids).
+
+def _sql_sources():
+    from marginflow.operators import acquisition, economics
+
+    return {
+        "v1": economics.ORDER_ITEM_ECONOMICS_SQL,
+        "v2": economics.DAILY_BUSINESS_METRICS_SQL,
+        "v3": economics.PRODUCT_DAILY_METRICS_SQL,
+        "v4": economics.CUSTOMER_VALUE_SQL,
+        "v6": acquisition.ACQUISITION_CAMPAIGN_METRICS_SQL,
+        "v8": acquisition.CAMPAIGN_WEEKLY_METRICS_SQL,
+        "ads": economics.CURRENT_ADS_SQL,
+    }
+
+
+def _with(views: str, body: str) -> str:
+    src = _sql_sources()
+    ctes = ", ".join(f"{v} AS ({src[v]})" for v in views.split())
+    return f"WITH {ctes} {body}"
+
+
+_CAMPAIGN_A = "(SELECT min(campaign_id) FROM dim_campaigns)"
+_CAMPAIGN_B = "(SELECT coalesce(min(campaign_id) FILTER (WHERE campaign_id > (SELECT min(campaign_id) FROM dim_campaigns)), min(campaign_id)) FROM dim_campaigns)"
+
+CHECK_DATE_COVERAGE_SQL = """
+SELECT min(order_date) AS min_date, max(order_date) AS max_date, count(DISTINCT order_date)::BIGINT AS days,
+    min(order_date) = DATE '2024-01-01' AND max(order_date) = DATE '2025-12-31' AS passed
+FROM fact_orders
+"""
+
+
+def _unique_sql(table: str, key: str) -> str:
+    return f"""
+SELECT count(*)::BIGINT AS row_count, count(DISTINCT {key})::BIGINT AS distinct_ids,
+    count(*) FILTER (WHERE {key} IS NULL)::BIGINT AS null_ids,
+    count(*) = count(DISTINCT {key}) AND count(*) FILTER (WHERE {key} IS NULL) = 0 AS passed
+FROM {table}
+"""
+
+
+CHECK_UNIQUE_ORDERS_SQL = _unique_sql("fact_orders", "order_id")
+CHECK_UNIQUE_ITEMS_SQL = _unique_sql("fact_order_items", "order_item_id")
+
+
+def _parents_sql(child: str, col: str, parent: str, pcol: str, rows: str, keys: str) -> str:
+    return f"""
+SELECT count(*)::BIGINT AS {rows}, count(DISTINCT {col})::BIGINT AS {keys}, count(*) = 0 AS passed
+FROM {child} WHERE {col} IS NULL OR {col} NOT IN (SELECT {pcol} FROM {parent} WHERE {pcol} IS NOT NULL)
+"""
+
+
+CHECK_ITEM_ORDERS_SQL = _parents_sql("fact_order_items", "order_id", "fact_orders", "order_id", "orphan_lines", "orphan_orders")
+CHECK_ORDER_CUSTOMERS_SQL = _parents_sql(
+    "fact_orders", "customer_id", "dim_customers", "customer_id", "orphan_orders", "orphan_customers"
+)
+
+CHECK_ORDER_RECONCILIATION_SQL = """
+WITH l AS (
+    SELECT order_id, sum(gross_revenue) AS g, sum(discount_amount) AS d, sum(coalesce(coupon_amount, 0)) AS c,
+        sum(net_revenue_before_refunds) AS n, sum(quantity) AS u
+    FROM (SELECT DISTINCT order_item_id, order_id, gross_revenue, discount_amount, coupon_amount,
+                 net_revenue_before_refunds, quantity FROM fact_order_items)
+    GROUP BY order_id),
+o AS (SELECT DISTINCT order_id, gross_revenue, discounts, coupons, net_revenue_before_refunds, units FROM fact_orders),
+j AS (SELECT o.*, l.order_id AS lid, l.g, l.d, l.c, l.n, l.u FROM o LEFT JOIN l ON l.order_id = o.order_id)
+SELECT count(*) FILTER (WHERE lid IS NOT NULL)::BIGINT AS checked_orders,
+    count(*) FILTER (WHERE lid IS NOT NULL AND (coalesce(gross_revenue <> g, false) OR coalesce(discounts <> d, false)
+        OR coalesce(coupons <> c, false) OR coalesce(units <> u, false)))::BIGINT AS mismatched_orders,
+    count(*) FILTER (WHERE lid IS NOT NULL AND coalesce(net_revenue_before_refunds <> n, false))::BIGINT
+        AS net_mismatched_orders,
+    count(*) FILTER (WHERE lid IS NULL)::BIGINT AS orders_without_lines,
+    count(*) FILTER (WHERE lid IS NOT NULL AND (coalesce(gross_revenue <> g, false) OR coalesce(discounts <> d, false)
+        OR coalesce(coupons <> c, false) OR coalesce(units <> u, false))) = 0 AS passed
+FROM j
+"""
+
+SEGMENT_LTV_LIFT_SQL = _with("v4", """
+SELECT avg(ltv_90d::DOUBLE) FILTER (WHERE customer_type = 'subscriber') AS mean_a,
+    avg(ltv_90d::DOUBLE) FILTER (WHERE customer_type = 'one_time') AS mean_b,
+    avg(ltv_90d::DOUBLE) FILTER (WHERE customer_type = 'subscriber')
+        > avg(ltv_90d::DOUBLE) FILTER (WHERE customer_type = 'one_time') AS passed
+FROM v4
+""")
+
+SEGMENT_REPEAT_LIFT_SQL = _with("v4", """
+SELECT avg(is_repeat_customer::INT::DOUBLE) FILTER (WHERE customer_type = 'subscriber') AS rate_a,
+    avg(is_repeat_customer::INT::DOUBLE) FILTER (WHERE customer_type = 'one_time') AS rate_b,
+    avg(is_repeat_customer::INT::DOUBLE) FILTER (WHERE customer_type = 'subscriber')
+        > avg(is_repeat_customer::INT::DOUBLE) FILTER (WHERE customer_type = 'one_time') AS passed
+FROM v4
+""")
+
+EVENT_COHORT_QUALITY_SQL = _with("v4", """
+SELECT avg(is_repeat_customer::INT::DOUBLE) FILTER (WHERE starts_with(acquisition_event, 'Midsummer Deal Days'))
+        AS event_repeat_rate,
+    avg(is_repeat_customer::INT::DOUBLE) FILTER (WHERE acquisition_event IS NULL) AS normal_repeat_rate,
+    avg(is_repeat_customer::INT::DOUBLE) FILTER (WHERE starts_with(acquisition_event, 'Midsummer Deal Days'))
+        < avg(is_repeat_customer::INT::DOUBLE) FILTER (WHERE acquisition_event IS NULL) AS passed
+FROM v4
+""")
+
+REFUND_OUTLIERS_SQL = _with("v1", """
+, p AS (SELECT product_id, sum(refunds) AS r, sum(gross_revenue) AS g FROM v1
+        WHERE order_date >= DATE '2025-07-01' GROUP BY product_id),
+t AS (SELECT sum(r)::DOUBLE / nullif(sum(g)::DOUBLE, 0) AS pr FROM p)
+SELECT product_id, r::DOUBLE / nullif(g::DOUBLE, 0) AS refund_rate, t.pr AS portfolio_refund_rate,
+    r::DOUBLE / nullif(g::DOUBLE, 0) > 2 * t.pr AS passed
+FROM p, t
+""")
+
+HIGH_REVENUE_LOW_MARGIN_SQL = _with("v3", """
+, p AS (SELECT product_id, sum(gross_revenue) AS revenue, sum(contribution_profit) AS cp, sum(net_revenue) AS n
+        FROM v3 GROUP BY product_id),
+t AS (SELECT sum(cp)::DOUBLE / nullif(sum(n)::DOUBLE, 0) AS pm FROM p)
+SELECT product_id, revenue::DECIMAL(22,2) AS revenue,
+    dense_rank() OVER (ORDER BY revenue DESC)::INT AS revenue_rank,
+    cp::DOUBLE / nullif(n::DOUBLE, 0) AS margin, t.pm AS portfolio_margin,
+    dense_rank() OVER (ORDER BY revenue DESC) <= 2 AND cp::DOUBLE / nullif(n::DOUBLE, 0) < t.pm AS passed
+FROM p, t
+""")
+
+DIMINISHING_RETURNS_SQL = _with("v8", """
+SELECT campaign_id,
+    avg(new_customer_cac) FILTER (WHERE ad_spend BETWEEN 4000 AND 6000) AS moderate_cac,
+    avg(new_customer_cac) FILTER (WHERE ad_spend > 8500) AS high_cac,
+    avg(new_customer_cac) FILTER (WHERE ad_spend > 8500)
+        > 1.3 * avg(new_customer_cac) FILTER (WHERE ad_spend BETWEEN 4000 AND 6000) AS passed
+FROM v8 GROUP BY campaign_id
+""")
+
+CHEAP_CAC_POOR_QUALITY_SQL = _with("v6", f"""
+, a AS (SELECT * FROM v6 WHERE campaign_id = {_CAMPAIGN_A}),
+b AS (SELECT * FROM v6 WHERE campaign_id = {_CAMPAIGN_B})
+SELECT (SELECT cac FROM a) AS cac_a, (SELECT cac FROM b) AS cac_b,
+    (SELECT ltp_to_cac FROM a) AS ltp_to_cac_a, (SELECT ltp_to_cac FROM b) AS ltp_to_cac_b,
+    (SELECT cac FROM a) < (SELECT cac FROM b) AND (SELECT ltp_to_cac FROM a) < (SELECT ltp_to_cac FROM b) AS passed
+""")
+
+PREMIUM_LTP_SQL = _with("v6", f"""
+SELECT (SELECT ltp FROM v6 WHERE campaign_id = {_CAMPAIGN_A}) AS ltp_a,
+    (SELECT ltp FROM v6 WHERE campaign_id = {_CAMPAIGN_B}) AS ltp_b,
+    (SELECT ltp FROM v6 WHERE campaign_id = {_CAMPAIGN_B}) > (SELECT ltp FROM v6 WHERE campaign_id = {_CAMPAIGN_A})
+        AS passed
+""")
+
+SEASONALITY_LIFT_SQL = _with("v3", """
+, r AS (SELECT * FROM v3 WHERE product_id IN (SELECT product_id FROM dim_products WHERE category = 'Electrolytes'))
+SELECT avg(gross_revenue::DOUBLE) FILTER (WHERE month(date_day) IN (6, 7, 8)) AS peak_mean,
+    avg(gross_revenue::DOUBLE) FILTER (WHERE month(date_day) IN (1, 2, 3)) AS base_mean,
+    avg(gross_revenue::DOUBLE) FILTER (WHERE month(date_day) IN (6, 7, 8))
+        > 1.45 * avg(gross_revenue::DOUBLE) FILTER (WHERE month(date_day) IN (1, 2, 3)) AS passed
+FROM r
+""")
+
+EVENT_MARGIN_COMPRESSION_SQL = _with("v2", """
+, d AS (SELECT DISTINCT unnest(range(start_date, end_date + 1, INTERVAL 1 DAY))::DATE AS date_day
+        FROM dim_events WHERE (starts_with(event_name, 'Black Friday') OR starts_with(event_name, 'Cyber Monday'))
+          AND start_date <= end_date)
+SELECT avg(contribution_margin) FILTER (WHERE date_day IN (SELECT date_day FROM d)) AS event_margin,
+    avg(contribution_margin) FILTER (WHERE date_day NOT IN (SELECT date_day FROM d) AND month(date_day) IN (10, 11, 12))
+        AS normal_margin,
+    avg(contribution_margin) FILTER (WHERE date_day IN (SELECT date_day FROM d))
+        < avg(contribution_margin) FILTER (WHERE date_day NOT IN (SELECT date_day FROM d)
+                                           AND month(date_day) IN (10, 11, 12)) AS passed
+FROM v2
+""")
+
+GROWTH_WITH_MARGIN_DECLINE_SQL = _with("v3", """
+, p AS (
+    SELECT product_id,
+        sum(gross_revenue) FILTER (WHERE year(date_day) = 2024) AS g0,
+        sum(gross_revenue) FILTER (WHERE year(date_day) = 2025) AS g1,
+        (sum(contribution_profit) FILTER (WHERE year(date_day) = 2024))::DOUBLE
+            / nullif((sum(net_revenue) FILTER (WHERE year(date_day) = 2024))::DOUBLE, 0) AS m0,
+        (sum(contribution_profit) FILTER (WHERE year(date_day) = 2025))::DOUBLE
+            / nullif((sum(net_revenue) FILTER (WHERE year(date_day) = 2025))::DOUBLE, 0) AS m1
+    FROM v3 WHERE year(date_day) IN (2024, 2025) GROUP BY product_id)
+SELECT product_id, g0::DECIMAL(22,2) AS revenue_base, g1::DECIMAL(22,2) AS revenue_year,
+    m0 AS margin_base, m1 AS margin_year, g1 > g0 AND m1 < m0 AS passed
+FROM p
+""")
+
+COUPON_ECONOMICS_SQL = _with("v4", f"""
+, c AS (SELECT acquisition_campaign_id AS campaign_id, count(*) AS n,
+            count(*) FILTER (WHERE customer_type = 'subscriber') AS s, sum(lifetime_profit) AS lp
+        FROM v4 WHERE acquisition_campaign_id IS NOT NULL GROUP BY ALL),
+t AS (SELECT sum(n) AS tn, sum(s) AS ts FROM c),
+b AS (SELECT lp::DOUBLE / n AS bl FROM c WHERE campaign_id = {_CAMPAIGN_A})
+SELECT campaign_id, s::DOUBLE / n AS subscriber_share,
+    (ts - s)::DOUBLE / nullif((tn - n)::DOUBLE, 0) AS others_share, lp::DOUBLE / n AS ltp,
+    (SELECT bl FROM b) AS benchmark_ltp,
+    s::DOUBLE / n > 1.5 * ((ts - s)::DOUBLE / nullif((tn - n)::DOUBLE, 0)) AND lp::DOUBLE / n < (SELECT bl FROM b)
+        AS passed
+FROM c, t
+""")
+
+CAC_SPIKE_SQL = _with("v8", """
+SELECT a.campaign_id, a.week_start, a.new_customer_cac AS cac,
+    avg(b.new_customer_cac) AS neighbour_cac,
+    a.new_customer_cac > 1.7 * avg(b.new_customer_cac) AS passed
+FROM v8 a LEFT JOIN v8 b ON b.campaign_id = a.campaign_id AND b.week_start <> a.week_start
+    AND abs(b.week_start - a.week_start) <= 21
+GROUP BY a.campaign_id, a.week_start, a.new_customer_cac
+""")
+
+CHECK_ACQUISITION_ALLOCATION_SQL = _with("ads", """
+, s AS (SELECT date_day, campaign_id, sum(ad_spend) AS spend FROM ads GROUP BY ALL),
+a AS (SELECT acquisition_date AS date_day, campaign_id, sum(acquisition_cost) AS allocated, count(*) AS n
+      FROM (SELECT * FROM fact_customer_acquisition WHERE campaign_id IS NOT NULL
+            QUALIFY row_number() OVER (PARTITION BY customer_id) = 1)
+      GROUP BY ALL),
+j AS (SELECT s.spend, a.allocated, a.n FROM s FULL JOIN a ON a.date_day = s.date_day AND a.campaign_id = s.campaign_id)
+SELECT count(*) FILTER (WHERE n IS NOT NULL)::BIGINT AS allocated_days,
+    count(*) FILTER (WHERE n IS NOT NULL AND abs(coalesce(spend, 0) - allocated) > 0.005 * n)::BIGINT AS mismatched_days,
+    coalesce(sum(spend) FILTER (WHERE n IS NULL), 0)::DECIMAL(22,2) AS unallocated_spend,
+    count(*) FILTER (WHERE n IS NOT NULL AND abs(coalesce(spend, 0) - allocated) > 0.005 * n) = 0 AS passed
+FROM j
+""")

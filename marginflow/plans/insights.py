@@ -14,6 +14,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marginflow.functions.columns import money_sum, ratio
+from marginflow.operators.acquisition import CAMPAIGN_WEEKLY_METRICS_SQL
+from marginflow.operators.cohorts import COHORT_WINDOW_SQL
+from marginflow.operators.economics import PRODUCT_DAILY_METRICS_SQL
+from marginflow.plans.reports import CAMPAIGN_RANKING_SQL, MONTHLY_PERFORMANCE_SQL, PRODUCT_SCORECARD_SQL
 
 
 def annual_kpis(r1: DataFrame) -> DataFrame:
@@ -337,3 +341,104 @@ def answer_analyst_questions(conversations: DataFrame, signals: DataFrame) -> Da
     return routed.join(F.broadcast(analyst_answers(signals)), "topic", "left").select(
         "conv_id", "turn", "topic", "answer"
     )
+
+
+# DuckDB statements of the same results.
+
+_V3 = "({})".format(PRODUCT_DAILY_METRICS_SQL)
+
+ANNUAL_KPIS_SQL = f"""
+WITH r1 AS ({MONTHLY_PERFORMANCE_SQL}),
+y AS (
+    SELECT year, sum(gross_revenue) AS g, sum(net_revenue) AS n, sum(contribution_profit) AS cp,
+        sum(orders) AS o, sum(ad_spend) AS a,
+        sum(contribution_profit)::DOUBLE / nullif(sum(net_revenue)::DOUBLE, 0) AS m
+    FROM r1 GROUP BY year)
+SELECT y.year::INT AS year, y.g::DECIMAL(22,2) AS gross_revenue, y.n::DECIMAL(22,2) AS net_revenue,
+    y.cp::DECIMAL(22,2) AS contribution_profit, y.o::BIGINT AS orders, y.a::DECIMAL(22,2) AS ad_spend,
+    y.m AS contribution_margin, y.n::DOUBLE / nullif(y.o::DOUBLE, 0) AS aov,
+    y.a::DOUBLE / nullif(y.g::DOUBLE, 0) AS tacos,
+    CASE WHEN p.year IS NULL THEN NULL WHEN p.g = 0 THEN 0.0 ELSE y.g::DOUBLE / p.g::DOUBLE - 1 END AS gross_growth,
+    CASE WHEN p.year IS NULL THEN NULL WHEN p.n = 0 THEN 0.0 ELSE y.n::DOUBLE / p.n::DOUBLE - 1 END AS net_growth,
+    CASE WHEN p.year IS NULL THEN NULL WHEN p.o = 0 THEN 0.0 ELSE y.o::DOUBLE / p.o::DOUBLE - 1 END AS orders_growth,
+    y.m - p.m AS margin_change, (y.cp - p.cp)::DECIMAL(22,2) AS profit_change
+FROM y LEFT JOIN y p ON p.year = y.year - 1 ORDER BY y.year
+"""
+
+REVENUE_LEADERS_SQL = f"""
+SELECT rank, product_id, product_name, gross_revenue, contribution_margin, yoy_revenue_growth,
+    coalesce(contribution_margin < 0, false) AS is_loss_making, yoy_revenue_growth IS NULL AS is_new
+FROM ({PRODUCT_SCORECARD_SQL}) WHERE rank <= 7 ORDER BY rank
+"""
+
+COHORT_MATRIX_SQL = f"""
+WITH w AS ({COHORT_WINDOW_SQL}),
+latest AS (SELECT DISTINCT cohort_month FROM w ORDER BY cohort_month DESC LIMIT 12)
+SELECT cohort_month, max(cohort_size)::BIGINT AS cohort_size,
+    coalesce(max(retention_rate) FILTER (WHERE month_number = 0), 0.0) AS m0,
+    coalesce(max(retention_rate) FILTER (WHERE month_number = 1), 0.0) AS m1,
+    coalesce(max(retention_rate) FILTER (WHERE month_number = 2), 0.0) AS m2,
+    coalesce(max(retention_rate) FILTER (WHERE month_number = 3), 0.0) AS m3,
+    coalesce(max(retention_rate) FILTER (WHERE month_number = 4), 0.0) AS m4,
+    coalesce(max(retention_rate) FILTER (WHERE month_number = 5), 0.0) AS m5
+FROM w WHERE cohort_month IN (SELECT cohort_month FROM latest)
+GROUP BY cohort_month ORDER BY cohort_month
+"""
+
+SPEND_THRESHOLD_SQL = f"""
+SELECT campaign_id, week_start, ad_spend, new_customer_cac, ad_spend >= 5200.00 AS above_threshold,
+    row_number() OVER (PARTITION BY campaign_id ORDER BY abs(ad_spend - 5200.00), week_start) = 1 AS is_nearest
+FROM ({CAMPAIGN_WEEKLY_METRICS_SQL})
+"""
+
+TOP_CAMPAIGNS_SQL = f"""
+SELECT rank, campaign_id, campaign_name, channel, cac, ltp_to_cac, coalesce(ltp_to_cac >= 1, false) AS pays_back
+FROM ({CAMPAIGN_RANKING_SQL}) WHERE rank <= 5 ORDER BY rank
+"""
+
+PRODUCT_RISK_SQL = f"""
+WITH p AS (
+    SELECT product_id, sum(contribution_profit)::DOUBLE / nullif(sum(net_revenue)::DOUBLE, 0) AS margin,
+        sum(refunds)::DOUBLE / nullif(sum(gross_revenue)::DOUBLE, 0) AS refund_rate
+    FROM {_V3} GROUP BY product_id)
+SELECT row_number() OVER (ORDER BY margin ASC NULLS LAST, product_id)::INT AS rank, product_id, margin, refund_rate
+FROM p ORDER BY rank
+"""
+
+MARGIN_DIAGNOSIS_SQL = f"""
+WITH p AS (
+    SELECT product_id, sum(gross_revenue) AS revenue,
+        sum(contribution_profit)::DOUBLE / nullif(sum(net_revenue)::DOUBLE, 0) AS margin,
+        sum(ad_spend)::DOUBLE / nullif(sum(gross_revenue)::DOUBLE, 0) AS tacos
+    FROM {_V3} GROUP BY product_id)
+SELECT row_number() OVER (ORDER BY revenue DESC, product_id)::INT AS rank, product_id,
+    revenue::DECIMAL(22,2) AS revenue, margin, tacos
+FROM p ORDER BY rank
+"""
+
+BEST_PROFIT_PRODUCT_SQL = f"""
+SELECT d.product_name, sum(v3.contribution_profit)::DECIMAL(22,2) AS contribution_profit,
+    sum(v3.contribution_profit)::DOUBLE / nullif(sum(v3.net_revenue)::DOUBLE, 0) AS contribution_margin
+FROM {_V3} v3 JOIN dim_products d ON d.product_id = v3.product_id
+GROUP BY d.product_name ORDER BY contribution_profit DESC, d.product_name LIMIT 1
+"""
+
+PRODUCT_YEARLY_TREND_SQL = f"""
+SELECT product_id, year(date_day)::INT AS year, sum(gross_revenue)::DECIMAL(22,2) AS gross_revenue,
+    sum(contribution_profit)::DOUBLE / nullif(sum(net_revenue)::DOUBLE, 0) AS contribution_margin
+FROM {_V3} GROUP BY ALL
+"""
+
+ROUTE_QUESTIONS_SQL = """
+WITH q AS (SELECT conv_id, turn, lower(text) AS t FROM conversations)
+SELECT conv_id, turn,
+    CASE
+        WHEN regexp_matches(t, 'next|recommend|action|should|priorit', 's') THEN 'next_steps'
+        WHEN regexp_matches(t, 'subscriber|subscribe|one.?time|retention', 's') THEN 'subscribers'
+        WHEN regexp_matches(t, 'cac|spend|deterior|advertis', 's') THEN 'spend_curve'
+        WHEN regexp_matches(t, 'grow|losing margin', 's') THEN 'growth_risk'
+        WHEN regexp_matches(t, 'sku|product|contribution profit|most profit', 's') THEN 'best_product'
+        ELSE 'margin_decline'
+    END AS topic
+FROM q
+"""

@@ -19,6 +19,8 @@ from marginflow.functions.columns import (
     ratio,
 )
 from marginflow.functions.dedupe import current_ads
+from marginflow.operators.economics import DAILY_BUSINESS_METRICS_SQL as _V2_SQL
+from marginflow.operators.economics import ORDER_ITEM_ECONOMICS_SQL as _V1_SQL
 from marginflow.operators.economics import order_grain
 
 COMMERCE_GRAINS = ("order_date", "product_id", "customer_id", "event_name")
@@ -163,3 +165,67 @@ def period_over_period(
         "prior",
         (ratio(F.col("current"), F.col("prior")) - F.lit(1.0)).alias("growth"),
     )
+
+
+# DuckDB statements of the same results (default parameters).
+
+
+COMMERCE_METRICS_SQL = f"""
+SELECT event_name, sum(gross_revenue)::DECIMAL(22,2) AS gross_revenue,
+    sum(discounts)::DECIMAL(22,2) AS discounts, sum(refunds)::DECIMAL(22,2) AS refunds,
+    sum(net_revenue)::DECIMAL(22,2) AS net_revenue, count(DISTINCT order_id)::BIGINT AS orders,
+    sum(units)::BIGINT AS units,
+    sum(net_revenue)::DOUBLE / nullif(count(DISTINCT order_id)::DOUBLE, 0) AS average_order_value
+FROM ({_V1_SQL}) GROUP BY event_name
+"""
+
+REFUNDS_BY_BASIS_SQL = """
+WITH r AS (SELECT DISTINCT refund_id, order_id, refund_date, refund_amount FROM fact_refunds),
+o AS (SELECT DISTINCT order_id, order_date FROM fact_orders),
+b AS (
+    SELECT 'order' AS basis, date_trunc('month', o.order_date)::DATE AS period_start, r.refund_amount
+    FROM r JOIN o ON o.order_id = r.order_id
+    UNION ALL
+    SELECT 'cash', date_trunc('month', refund_date)::DATE, refund_amount FROM r)
+SELECT basis, period_start, count(*)::BIGINT AS refunds, sum(refund_amount)::DECIMAL(22,2) AS refund_amount
+FROM b GROUP BY ALL
+"""
+
+FEES_BY_TYPE_SQL = """
+SELECT date_trunc('month', fee_date)::DATE AS period_start, product_id, fee_type,
+    count(*)::BIGINT AS fee_rows, sum(fee_amount)::DECIMAL(22,2) AS fee_amount
+FROM (SELECT DISTINCT fee_id, fee_date, product_id, fee_type, fee_amount FROM fact_amazon_fees)
+GROUP BY ALL
+"""
+
+AD_EFFICIENCY_SQL = """
+WITH ads AS (
+    SELECT * FROM fact_ad_performance
+    QUALIFY row_number() OVER (
+        PARTITION BY date_day, campaign_id, product_id ORDER BY loaded_at DESC) = 1)
+SELECT c.channel, sum(ad_spend)::DECIMAL(22,2) AS ad_spend, sum(impressions)::BIGINT AS impressions,
+    sum(clicks)::BIGINT AS clicks, sum(attributed_orders)::BIGINT AS attributed_orders,
+    sum(attributed_sales)::DECIMAL(22,2) AS attributed_sales, sum(new_customers)::BIGINT AS new_customers,
+    sum(attributed_sales)::DOUBLE / nullif(sum(ad_spend)::DOUBLE, 0) AS roas,
+    sum(ad_spend)::DOUBLE / nullif(sum(attributed_sales)::DOUBLE, 0) AS acos,
+    sum(ad_spend)::DOUBLE / nullif(sum(new_customers)::DOUBLE, 0) AS cac
+FROM ads LEFT JOIN dim_campaigns c ON c.campaign_id = ads.campaign_id GROUP BY c.channel
+"""
+
+SUBSCRIPTION_REVENUE_SQL = f"""
+SELECT date_trunc('month', order_date)::DATE AS month, sum(net_revenue)::DECIMAL(22,2) AS net_revenue,
+    count(DISTINCT order_id)::BIGINT AS orders
+FROM ({_V1_SQL}) WHERE is_subscription_order GROUP BY ALL
+"""
+
+PERIOD_OVER_PERIOD_SQL = f"""
+WITH m AS (
+    SELECT date_trunc('month', date_day)::DATE AS period_start, sum(net_revenue) AS current
+    FROM ({_V2_SQL})
+    WHERE date_trunc('month', date_day) >= DATE '2024-01-01'
+      AND last_day(date_trunc('month', date_day)) <= DATE '2025-12-31'
+    GROUP BY ALL)
+SELECT m.period_start, m.current::DECIMAL(22,2) AS current, p.current::DECIMAL(22,2) AS prior,
+    m.current::DOUBLE / nullif(p.current::DOUBLE, 0) - 1 AS growth
+FROM m LEFT JOIN m p ON p.period_start = (m.period_start - INTERVAL 1 MONTH)::DATE
+"""

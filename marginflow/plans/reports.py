@@ -13,6 +13,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marginflow.functions.columns import date_lit, mean, money_sum, ratio, share
+from marginflow.operators.acquisition import (
+    ACQUISITION_CAMPAIGN_METRICS_SQL as _V6_SQL,
+    ACQUISITION_CHANNEL_METRICS_SQL as _V5_SQL,
+    CAMPAIGN_WEEKLY_METRICS_SQL as _V8_SQL,
+)
+from marginflow.operators.economics import (
+    CUSTOMER_VALUE_SQL as _V4_SQL,
+    DAILY_BUSINESS_METRICS_SQL as _V2_SQL,
+    PRODUCT_DAILY_METRICS_SQL as _V3_SQL,
+)
 
 
 def monthly_performance(v2: DataFrame) -> DataFrame:
@@ -207,3 +217,110 @@ def top_product_in_period(
         "product_name",
         "contribution_profit",
     ).orderBy("rank")
+
+
+# DuckDB statements of the same results, over the raw tables registered as
+# views under their own names.
+
+
+MONTHLY_PERFORMANCE_SQL = f"""
+WITH v2 AS ({_V2_SQL})
+SELECT date_trunc('month', date_day)::DATE AS month, year(date_day)::INT AS year,
+    sum(gross_revenue)::DECIMAL(22,2) AS gross_revenue, sum(net_revenue)::DECIMAL(22,2) AS net_revenue,
+    sum(contribution_profit)::DECIMAL(22,2) AS contribution_profit,
+    sum(contribution_profit)::DOUBLE / nullif(sum(net_revenue)::DOUBLE, 0) AS contribution_margin,
+    sum(ad_spend)::DECIMAL(22,2) AS ad_spend, sum(refunds)::DECIMAL(22,2) AS refunds,
+    sum(orders)::BIGINT AS orders,
+    sum(net_revenue)::DOUBLE / nullif(sum(orders)::DOUBLE, 0) AS aov,
+    sum(ad_spend)::DOUBLE / nullif(sum(gross_revenue)::DOUBLE, 0) AS tacos
+FROM v2 GROUP BY ALL ORDER BY month
+"""
+
+
+def product_scorecard_sql(base_year: int = 2024, year: int = 2025) -> str:
+    return f"""
+WITH v3 AS ({_V3_SQL}),
+p AS (
+    SELECT product_id, sum(gross_revenue) AS g, sum(net_revenue) AS n,
+        sum(contribution_profit) AS cp, sum(refunds) AS r, sum(ad_spend) AS a,
+        sum(gross_revenue) FILTER (WHERE year(date_day) = {base_year}) AS g0,
+        sum(gross_revenue) FILTER (WHERE year(date_day) = {year}) AS g1,
+        sum(contribution_profit) FILTER (WHERE year(date_day) = {base_year}) AS cp0,
+        sum(net_revenue) FILTER (WHERE year(date_day) = {base_year}) AS n0,
+        sum(contribution_profit) FILTER (WHERE year(date_day) = {year}) AS cp1,
+        sum(net_revenue) FILTER (WHERE year(date_day) = {year}) AS n1
+    FROM v3 GROUP BY product_id)
+SELECT row_number() OVER (ORDER BY p.g DESC, p.product_id)::INT AS rank,
+    p.product_id, d.sku, d.product_name, d.category,
+    p.g::DECIMAL(22,2) AS gross_revenue, p.n::DECIMAL(22,2) AS net_revenue,
+    p.cp::DECIMAL(22,2) AS contribution_profit,
+    p.cp::DOUBLE / nullif(p.n::DOUBLE, 0) AS contribution_margin,
+    p.r::DECIMAL(22,2) AS refunds, p.r::DOUBLE / nullif(p.g::DOUBLE, 0) AS refund_rate,
+    p.a::DECIMAL(22,2) AS ad_spend,
+    p.g1::DOUBLE / nullif(p.g0::DOUBLE, 0) - 1 AS yoy_revenue_growth,
+    p.cp1::DOUBLE / nullif(p.n1::DOUBLE, 0) - p.cp0::DOUBLE / nullif(p.n0::DOUBLE, 0) AS margin_change
+FROM p JOIN dim_products d ON d.product_id = p.product_id
+ORDER BY rank
+"""
+
+
+PRODUCT_SCORECARD_SQL = product_scorecard_sql()
+
+CUSTOMER_SEGMENTS_SQL = f"""
+WITH v4 AS ({_V4_SQL})
+SELECT customer_type, count(*)::BIGINT AS customers, avg(ltv_90d::DOUBLE) AS ltv_90d,
+    avg(lifetime_profit::DOUBLE) AS ltp, avg(lifetime_orders::DOUBLE) AS average_orders,
+    avg(is_repeat_customer::INT::DOUBLE) AS repeat_rate
+FROM v4 GROUP BY customer_type ORDER BY customer_type
+"""
+
+CHANNEL_RANKING_SQL = f"""
+WITH v5 AS ({_V5_SQL})
+SELECT row_number() OVER (ORDER BY ltp_to_cac DESC NULLS LAST, acquisition_channel)::INT AS rank,
+    acquisition_channel AS channel, customers, cac, ltv_90d, ltp, repeat_purchase_rate,
+    ltv_to_cac, ltp_to_cac
+FROM v5 ORDER BY rank
+"""
+
+CAMPAIGN_RANKING_SQL = f"""
+WITH v6 AS ({_V6_SQL})
+SELECT row_number() OVER (ORDER BY v6.ltp_to_cac DESC NULLS LAST, v6.campaign_id)::INT AS rank,
+    v6.campaign_id, c.campaign_name, c.channel, v6.customers, v6.cac, v6.ltv_90d, v6.ltp,
+    v6.repeat_purchase_rate, v6.ltv_to_cac, v6.ltp_to_cac
+FROM v6 JOIN dim_campaigns c ON c.campaign_id = v6.campaign_id ORDER BY rank
+"""
+
+SPEND_CURVE_SQL = f"""
+WITH v8 AS ({_V8_SQL})
+SELECT week_start, ad_spend, new_customers, new_customer_cac, roas FROM v8
+WHERE campaign_id = (SELECT min(campaign_id) FROM dim_campaigns) ORDER BY week_start
+"""
+
+EVENT_TIMELINE_SQL = """
+SELECT row_number() OVER (ORDER BY start_date, event_id)::INT AS position,
+    event_id, start_date, end_date, event_type, event_name, description
+FROM dim_events ORDER BY position
+"""
+
+KPI_SNAPSHOT_SQL = f"""
+WITH v2 AS ({_V2_SQL})
+SELECT sum(gross_revenue)::DECIMAL(22,2) AS gross_revenue, sum(net_revenue)::DECIMAL(22,2) AS net_revenue,
+    sum(contribution_profit)::DECIMAL(22,2) AS contribution_profit,
+    sum(contribution_profit)::DOUBLE / nullif(sum(net_revenue)::DOUBLE, 0) AS contribution_margin,
+    sum(orders)::BIGINT AS orders, sum(units)::BIGINT AS units,
+    sum(net_revenue)::DOUBLE / nullif(sum(orders)::DOUBLE, 0) AS aov,
+    sum(ad_spend)::DOUBLE / nullif(sum(gross_revenue)::DOUBLE, 0) AS tacos
+FROM v2 WHERE date_day >= DATE '2025-01-01'
+"""
+
+TOP_PRODUCT_IN_PERIOD_SQL = f"""
+WITH v3 AS ({_V3_SQL}),
+p AS (
+    SELECT v3.product_id, d.sku, d.product_name, sum(v3.contribution_profit) AS cp
+    FROM v3 JOIN dim_products d ON d.product_id = v3.product_id
+    WHERE v3.date_day >= DATE '2025-12-01' AND v3.date_day < DATE '2026-01-01'
+    GROUP BY ALL)
+SELECT row_number() OVER (ORDER BY cp DESC, product_id)::INT AS rank, product_id, sku, product_name,
+    cp::DECIMAL(22,2) AS contribution_profit
+FROM p ORDER BY rank LIMIT 1
+"""

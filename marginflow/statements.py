@@ -10,7 +10,8 @@ from __future__ import annotations
 
 
 def statements() -> dict[str, str]:
-    from marginflow.operators import acquisition, cohorts, economics, subscriptions
+    from marginflow.operators import acquisition, checks, cohorts, economics, subscriptions
+    from marginflow.plans import insights, metrics, reports
 
     return {
         "order_item_economics": economics.ORDER_ITEM_ECONOMICS_SQL,
@@ -28,4 +29,50 @@ def statements() -> dict[str, str]:
         "subscription_rate": subscriptions.SUBSCRIPTION_RATE_SQL,
         "customer_subscription_status": subscriptions.CUSTOMER_SUBSCRIPTION_STATUS_SQL,
         "renewal_schedule": subscriptions.RENEWAL_SCHEDULE_SQL,
+        "cohort_economics": cohorts.COHORT_ECONOMICS_SQL,
+        "monthly_performance": reports.MONTHLY_PERFORMANCE_SQL,
+        "product_scorecard": reports.PRODUCT_SCORECARD_SQL,
+        "customer_segments": reports.CUSTOMER_SEGMENTS_SQL,
+        "channel_ranking": reports.CHANNEL_RANKING_SQL,
+        "campaign_ranking": reports.CAMPAIGN_RANKING_SQL,
+        "spend_curve": reports.SPEND_CURVE_SQL,
+        "event_timeline": reports.EVENT_TIMELINE_SQL,
+        "kpi_snapshot": reports.KPI_SNAPSHOT_SQL,
+        "top_product_in_period": reports.TOP_PRODUCT_IN_PERIOD_SQL,
+        "annual_kpis": insights.ANNUAL_KPIS_SQL,
+        "revenue_leaders": insights.REVENUE_LEADERS_SQL,
+        "cohort_matrix": insights.COHORT_MATRIX_SQL,
+        "spend_threshold": insights.SPEND_THRESHOLD_SQL,
+        "top_campaigns": insights.TOP_CAMPAIGNS_SQL,
+        "product_risk": insights.PRODUCT_RISK_SQL,
+        "margin_diagnosis": insights.MARGIN_DIAGNOSIS_SQL,
+        "best_profit_product": insights.BEST_PROFIT_PRODUCT_SQL,
+        "product_yearly_trend": insights.PRODUCT_YEARLY_TREND_SQL,
+        "route_questions": insights.ROUTE_QUESTIONS_SQL,
+        "commerce_metrics": metrics.COMMERCE_METRICS_SQL,
+        "refunds_by_basis": metrics.REFUNDS_BY_BASIS_SQL,
+        "fees_by_type": metrics.FEES_BY_TYPE_SQL,
+        "ad_efficiency": metrics.AD_EFFICIENCY_SQL,
+        "subscription_revenue": metrics.SUBSCRIPTION_REVENUE_SQL,
+        "period_over_period": metrics.PERIOD_OVER_PERIOD_SQL,
+        "check_date_coverage": checks.CHECK_DATE_COVERAGE_SQL,
+        "check_unique_orders": checks.CHECK_UNIQUE_ORDERS_SQL,
+        "check_unique_items": checks.CHECK_UNIQUE_ITEMS_SQL,
+        "check_item_orders": checks.CHECK_ITEM_ORDERS_SQL,
+        "check_order_customers": checks.CHECK_ORDER_CUSTOMERS_SQL,
+        "check_order_reconciliation": checks.CHECK_ORDER_RECONCILIATION_SQL,
+        "segment_ltv_lift": checks.SEGMENT_LTV_LIFT_SQL,
+        "segment_repeat_lift": checks.SEGMENT_REPEAT_LIFT_SQL,
+        "event_cohort_quality": checks.EVENT_COHORT_QUALITY_SQL,
+        "refund_outliers": checks.REFUND_OUTLIERS_SQL,
+        "high_revenue_low_margin": checks.HIGH_REVENUE_LOW_MARGIN_SQL,
+        "diminishing_returns": checks.DIMINISHING_RETURNS_SQL,
+        "cheap_cac_poor_quality": checks.CHEAP_CAC_POOR_QUALITY_SQL,
+        "premium_ltp": checks.PREMIUM_LTP_SQL,
+        "seasonality_lift": checks.SEASONALITY_LIFT_SQL,
+        "event_margin_compression": checks.EVENT_MARGIN_COMPRESSION_SQL,
+        "growth_with_margin_decline": checks.GROWTH_WITH_MARGIN_DECLINE_SQL,
+        "coupon_economics": checks.COUPON_ECONOMICS_SQL,
+        "cac_spike": checks.CAC_SPIKE_SQL,
+        "check_acquisition_allocation": checks.CHECK_ACQUISITION_ALLOCATION_SQL,
     }
