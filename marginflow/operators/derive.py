@@ -366,3 +366,145 @@ def flag_acquisition_cohorts(
         F.coalesce(F.col("event_name").contains(event_pattern), F.lit(False)).alias("is_event_cohort"),
         F.col("_promo").isNotNull().alias("is_coupon_cohort"),
     )
+
+
+# DuckDB statements of the same results (default parameters).
+
+_EVENT_DAYS_SQL = """
+SELECT event_day, arg_min(event_id, event_id) AS event_id, arg_min(event_name, event_id) AS event_name,
+    arg_min(event_type, event_id) AS event_type
+FROM (SELECT unnest(range(start_date, end_date + 1, INTERVAL 1 DAY))::DATE AS event_day, event_id, event_name, event_type
+      FROM dim_events WHERE start_date <= end_date)
+GROUP BY event_day
+"""
+
+BUILD_CALENDAR_SQL = f"""
+WITH d AS (SELECT r::DATE AS date_day FROM range(DATE '2024-01-01', DATE '2026-01-01', INTERVAL 1 DAY) t(r)),
+e AS ({_EVENT_DAYS_SQL})
+SELECT d.date_day, year(d.date_day)::INT AS year, month(d.date_day)::INT AS month,
+    date_trunc('month', d.date_day)::DATE AS month_start, date_trunc('week', d.date_day)::DATE AS week_start,
+    isodow(d.date_day)::INT AS day_of_week, isodow(d.date_day) >= 6 AS is_weekend, e.event_name, e.event_type
+FROM d LEFT JOIN e ON e.event_day = d.date_day
+"""
+
+TAG_EVENTS_SQL = f"""
+WITH o AS (SELECT DISTINCT order_id, order_date FROM fact_orders), e AS ({_EVENT_DAYS_SQL})
+SELECT o.order_id, o.order_date, e.event_id, e.event_name, e.event_type
+FROM o LEFT JOIN e ON e.event_day = o.order_date
+"""
+
+ACTIVE_CAMPAIGN_DAYS_SQL = """
+SELECT campaign_id, unnest(range(greatest(start_date, DATE '2024-01-01'),
+    least(coalesce(end_date, DATE '2025-12-31'), DATE '2025-12-31') + 1, INTERVAL 1 DAY))::DATE AS date_day
+FROM dim_campaigns
+WHERE greatest(start_date, DATE '2024-01-01') <= least(coalesce(end_date, DATE '2025-12-31'), DATE '2025-12-31')
+"""
+
+ALLOCATE_ACQUISITION_COST_SQL = """
+WITH ads AS (
+    SELECT * FROM fact_ad_performance
+    QUALIFY row_number() OVER (PARTITION BY date_day, campaign_id, product_id ORDER BY loaded_at DESC) = 1),
+s AS (SELECT date_day, campaign_id, sum(ad_spend) AS spend FROM ads GROUP BY ALL),
+n AS (SELECT first_order_date, acquisition_campaign_id, count(*) AS n FROM dim_customers
+      WHERE acquisition_campaign_id IS NOT NULL GROUP BY ALL)
+SELECT c.customer_id, c.first_order_date AS acquisition_date, c.acquisition_campaign_id AS campaign_id,
+    c.acquisition_channel AS channel,
+    CASE WHEN c.acquisition_campaign_id IS NULL THEN 0
+         ELSE coalesce(round(s.spend::DECIMAL(38,10) / n.n, 2), 0) END::DECIMAL(12,2) AS acquisition_cost,
+    c.acquisition_campaign_id IS NOT NULL AS is_paid
+FROM dim_customers c
+LEFT JOIN n ON n.first_order_date = c.first_order_date AND n.acquisition_campaign_id = c.acquisition_campaign_id
+LEFT JOIN s ON s.date_day = c.first_order_date AND s.campaign_id = c.acquisition_campaign_id
+"""
+
+_KNOWN_LINES_SQL = """
+SELECT i.order_item_id, i.order_id, i.product_id, i.quantity, i.net_revenue_before_refunds,
+    o.customer_id, o.order_date, o.is_subscription_order, p.unit_cost, p.list_price, p.category
+FROM (SELECT * FROM fact_order_items QUALIFY row_number() OVER (PARTITION BY order_item_id) = 1) i
+JOIN (SELECT * FROM fact_orders QUALIFY row_number() OVER (PARTITION BY order_id) = 1) o ON o.order_id = i.order_id
+JOIN dim_products p ON p.product_id = i.product_id
+"""
+
+COST_ORDER_LINES_SQL = f"""
+WITH l AS ({_KNOWN_LINES_SQL}),
+u AS (SELECT *, unit_cost * (1 + greatest(year(order_date) - 2024, 0)
+        * CASE WHEN product_id = 'P0001' THEN 0.07 ELSE 0.025 END) AS u FROM l)
+SELECT order_item_id, order_id, product_id, order_date AS cogs_date, quantity,
+    round(u, 2)::DECIMAL(12,2) AS unit_cost, round(u * quantity, 2)::DECIMAL(12,2) AS cogs_amount
+FROM u
+"""
+
+ASSESS_MARKETPLACE_FEES_SQL = f"""
+WITH l AS ({_KNOWN_LINES_SQL}),
+f AS (
+    SELECT order_item_id, order_id, product_id, order_date,
+        round(net_revenue_before_refunds * CASE WHEN product_id = 'P0001' THEN 0.17 ELSE 0.15 END, 2) AS referral_fee,
+        round(quantity * CASE WHEN product_id = 'P0001' THEN 6.40 WHEN category = 'Gear' THEN 5.10 ELSE 4.25 END, 2)
+            AS fulfillment_fee,
+        round(quantity * CASE WHEN month(order_date) IN (10, 11, 12) THEN 0.85 ELSE 0.38 END, 2) AS storage_fee,
+        round(net_revenue_before_refunds * 0.012, 2) AS other_marketplace_fee
+    FROM l)
+SELECT order_item_id, fee_type, order_id, product_id, order_date AS fee_date, fee_amount::DECIMAL(12,2) AS fee_amount
+FROM f UNPIVOT (fee_amount FOR fee_type IN (referral_fee, fulfillment_fee, storage_fee, other_marketplace_fee))
+"""
+
+VALUE_REFUNDS_SQL = """
+WITH r AS (SELECT * FROM fact_refunds QUALIFY row_number() OVER (PARTITION BY refund_id) = 1),
+i AS (SELECT * FROM fact_order_items QUALIFY row_number() OVER (PARTITION BY order_item_id) = 1),
+o AS (SELECT * FROM fact_orders QUALIFY row_number() OVER (PARTITION BY order_id) = 1)
+SELECT r.refund_id, i.order_item_id, i.order_id, o.customer_id, i.product_id,
+    least(r.refund_date, DATE '2025-12-31') AS refund_date,
+    i.net_revenue_before_refunds::DECIMAL(12,2) AS refund_amount
+FROM r JOIN i ON i.order_item_id = r.order_item_id JOIN o ON o.order_id = i.order_id
+"""
+
+ROLLUP_ORDER_HEADERS_SQL = """
+SELECT order_id, sum(gross_revenue)::DECIMAL(22,2) AS gross_revenue, sum(discount_amount)::DECIMAL(22,2) AS discounts,
+    sum(coalesce(coupon_amount, 0))::DECIMAL(22,2) AS coupons,
+    sum(net_revenue_before_refunds)::DECIMAL(22,2) AS net_revenue_before_refunds, sum(quantity)::BIGINT AS units
+FROM (SELECT * FROM fact_order_items QUALIFY row_number() OVER (PARTITION BY order_item_id) = 1)
+GROUP BY order_id
+"""
+
+CLASSIFY_FIRST_ORDERS_SQL = """
+WITH o AS (SELECT DISTINCT order_id, customer_id, order_date FROM fact_orders)
+SELECT order_id, customer_id, order_date,
+    CASE WHEN row_number() OVER (PARTITION BY customer_id ORDER BY order_date, order_id) = 1
+         THEN 'new' ELSE 'returning' END AS new_vs_returning,
+    min(order_date) OVER (PARTITION BY customer_id) AS first_order_date
+FROM o
+"""
+
+FLAG_ACQUISITION_COHORTS_SQL = f"""
+WITH e AS ({_EVENT_DAYS_SQL})
+SELECT c.customer_id, e.event_name AS acquisition_event,
+    coalesce(contains(e.event_name, 'Midsummer Deal Days'), false) AS is_event_cohort,
+    c.acquisition_campaign_id IN (SELECT campaign_id FROM dim_campaigns WHERE objective = 'promotion')
+        IS TRUE AS is_coupon_cohort
+FROM dim_customers c LEFT JOIN e ON e.event_day = c.first_order_date
+"""
+
+PRICE_ORDER_LINES_SQL = f"""
+WITH l AS ({_KNOWN_LINES_SQL}), e AS ({_EVENT_DAYS_SQL}),
+first_orders AS (
+    SELECT order_id FROM (SELECT DISTINCT order_id, customer_id, order_date FROM fact_orders)
+    QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY order_date, order_id) = 1),
+coupon_customers AS (
+    SELECT customer_id FROM dim_customers
+    WHERE acquisition_campaign_id IN (SELECT campaign_id FROM dim_campaigns WHERE objective = 'promotion')),
+r AS (
+    SELECT l.order_item_id, l.list_price, (l.list_price * l.quantity)::DECIMAL(12,2) AS gross,
+        least(CASE WHEN coalesce(l.is_subscription_order, false) THEN 0.10 ELSE 0 END
+              + CASE WHEN starts_with(e.event_name, 'Midsummer Deal Days') THEN 0.20
+                     WHEN starts_with(e.event_name, 'Black Friday') OR starts_with(e.event_name, 'Cyber Monday')
+                     THEN 0.27 ELSE 0 END, 0.42)::DECIMAL(4,2) AS rate,
+        l.order_id IN (SELECT order_id FROM first_orders)
+            AND l.customer_id IN (SELECT customer_id FROM coupon_customers) AS coupon
+    FROM l LEFT JOIN e ON e.event_day = l.order_date)
+SELECT order_item_id, list_price::DECIMAL(12,2) AS unit_price, gross AS gross_revenue, rate AS discount_rate,
+    round(gross * rate, 2)::DECIMAL(12,2) AS discount_amount,
+    (CASE WHEN coupon THEN round(gross * 0.25, 2) ELSE 0 END)::DECIMAL(12,2) AS coupon_amount,
+    (gross - round(gross * rate, 2) - CASE WHEN coupon THEN round(gross * 0.25, 2) ELSE 0 END)::DECIMAL(12,2)
+        AS net_revenue_before_refunds
+FROM r
+"""

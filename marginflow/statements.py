@@ -10,7 +10,7 @@ from __future__ import annotations
 
 
 def statements() -> dict[str, str]:
-    from marginflow.operators import acquisition, checks, cohorts, economics, subscriptions
+    from marginflow.operators import acquisition, checks, cohorts, derive, economics, subscriptions
     from marginflow.plans import insights, metrics, reports
 
     return {
@@ -75,4 +75,15 @@ def statements() -> dict[str, str]:
         "coupon_economics": checks.COUPON_ECONOMICS_SQL,
         "cac_spike": checks.CAC_SPIKE_SQL,
         "check_acquisition_allocation": checks.CHECK_ACQUISITION_ALLOCATION_SQL,
+        "build_calendar": derive.BUILD_CALENDAR_SQL,
+        "tag_events": derive.TAG_EVENTS_SQL,
+        "active_campaign_days": derive.ACTIVE_CAMPAIGN_DAYS_SQL,
+        "allocate_acquisition_cost": derive.ALLOCATE_ACQUISITION_COST_SQL,
+        "price_order_lines": derive.PRICE_ORDER_LINES_SQL,
+        "cost_order_lines": derive.COST_ORDER_LINES_SQL,
+        "assess_marketplace_fees": derive.ASSESS_MARKETPLACE_FEES_SQL,
+        "value_refunds": derive.VALUE_REFUNDS_SQL,
+        "rollup_order_headers": derive.ROLLUP_ORDER_HEADERS_SQL,
+        "classify_first_orders": derive.CLASSIFY_FIRST_ORDERS_SQL,
+        "flag_acquisition_cohorts": derive.FLAG_ACQUISITION_COHORTS_SQL,
     }
