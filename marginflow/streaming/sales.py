@@ -195,7 +195,10 @@ def stream_refund_ledger(
         .trigger(availableNow=True)
         .start()
     )
-    query.awaitTermination()
+    try:
+        query.awaitTermination()
+    finally:
+        query.stop()
     if not path_exists(spark, result_path):
         return ledger.sparkSession.createDataFrame([], _LEDGER_SCHEMA)
     return spark.read.parquet(result_path).select(
