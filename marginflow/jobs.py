@@ -558,3 +558,18 @@ def stream_refund_ledger(spark, tables_dir):
 
     w = work_dir(spark, "stream_refund_ledger", tables_dir)
     return run(spark, _table(tables_dir, "fact_refunds"), f"{w}/ledger", f"{w}/checkpoint")
+
+
+# Reason analysis
+
+
+def refund_reason_mix(spark, tables_dir):
+    from marginflow.plans.reasons import refund_reason_mix as run
+
+    return run(_t(spark, tables_dir).fact_refunds)
+
+
+def cancellation_reasons(spark, tables_dir):
+    from marginflow.plans.reasons import cancellation_reasons as run
+
+    return run(_t(spark, tables_dir).fact_subscriptions)

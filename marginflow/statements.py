@@ -11,7 +11,7 @@ from __future__ import annotations
 
 def statements() -> dict[str, str]:
     from marginflow.operators import acquisition, checks, cohorts, derive, economics, subscriptions
-    from marginflow.plans import insights, metrics, reports
+    from marginflow.plans import insights, metrics, reasons, reports
 
     return {
         "order_item_economics": economics.ORDER_ITEM_ECONOMICS_SQL,
@@ -86,4 +86,6 @@ def statements() -> dict[str, str]:
         "rollup_order_headers": derive.ROLLUP_ORDER_HEADERS_SQL,
         "classify_first_orders": derive.CLASSIFY_FIRST_ORDERS_SQL,
         "flag_acquisition_cohorts": derive.FLAG_ACQUISITION_COHORTS_SQL,
+        "refund_reason_mix": reasons.REFUND_REASON_MIX_SQL,
+        "cancellation_reasons": reasons.CANCELLATION_REASONS_SQL,
     }
