@@ -2,7 +2,7 @@
 
 from marginflow import jobs
 from marginflow.operators import economics as econ
-from tests.oracle import assert_same_rows
+from tests.compare import assert_same_rows
 
 
 def test_order_item_economics_matches_sql(spark, sf_mid):

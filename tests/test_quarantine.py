@@ -4,7 +4,7 @@ import tempfile
 
 from marginflow.plans.quarantine import quarantine_raw_rows
 from marginflow.sources.schemas import FACT_PARENTS, FACTS
-from tests.oracle import duckdb_rows
+from tests.compare import duckdb_rows
 
 
 def _expected(tables_dir):

@@ -4,7 +4,7 @@ import pytest
 
 from marginflow import jobs
 from marginflow.statements import statements
-from tests.oracle import assert_same_rows
+from tests.compare import assert_same_rows
 
 ORDERED = {"cohort_window", "monthly_performance", "product_scorecard", "customer_segments", "channel_ranking", "campaign_ranking", "spend_curve", "event_timeline", "top_product_in_period", "annual_kpis", "revenue_leaders", "cohort_matrix", "top_campaigns", "product_risk", "margin_diagnosis"}
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from marginflow.sources.schemas import RAW_SCHEMAS
 from marginflow.streaming import sales, upserts
-from tests.oracle import assert_same_rows
+from tests.compare import assert_same_rows
 
 
 def _forget_last_commit(checkpoint):
