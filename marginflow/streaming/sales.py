@@ -1,11 +1,10 @@
 """Streaming aggregates over late, repeated deliveries.
 
 ``stream_daily_sales`` joins two feeds (lines and order headers) where either
-side may arrive first and rows repeat.  It keeps both feeds as insert-once
-tables and, per micro-batch, adds the contribution of line/order pairs that
-became complete in that batch to a table of daily deltas.  Every pair is
-completed exactly once, in the batch where its later half arrives, so the sum
-of the deltas equals the batch computation over the whole tables.
+side may arrive first and rows repeat, using streaming de-duplication and a
+stream-stream join whose state holds the rows still waiting for their other
+half.  Every line is completed exactly once, so the daily sums over the
+completed lines equal the batch computation over the whole tables.
 
 ``stream_refund_ledger`` uses Spark's own streaming state: a de-duplication
 on ``refund_id`` and a running aggregate per month and product.
@@ -28,18 +27,17 @@ from marginflow.functions.columns import MONEY, MONEY_SUM, money_sum
 from marginflow.streaming.stores import BatchTable, path_exists
 from marginflow.streaming.upserts import _run, read_stream
 
-_LINE_FIELDS = ("order_item_id", "order_id", "quantity", "gross_revenue", "discounts", "net_revenue_before_refunds")
-_LINE_SCHEMA = StructType(
+_PAIR_SCHEMA = StructType(
     [
-        StructField("order_item_id", LongType()),
         StructField("order_id", LongType()),
+        StructField("order_item_id", LongType()),
         StructField("quantity", LongType()),
         StructField("gross_revenue", MONEY),
         StructField("discounts", DecimalType(13, 2)),
         StructField("net_revenue_before_refunds", MONEY),
+        StructField("order_date", DateType()),
     ]
 )
-_ORDER_SCHEMA = StructType([StructField("order_id", LongType()), StructField("order_date", DateType())])
 _LEDGER_SCHEMA = StructType(
     [
         StructField("refund_month", DateType()),
@@ -48,44 +46,6 @@ _LEDGER_SCHEMA = StructType(
         StructField("refund_amount", MONEY_SUM),
     ]
 )
-_DELTA_SCHEMA = StructType(
-    [
-        StructField("order_date", DateType()),
-        StructField("lines", LongType()),
-        StructField("orders", LongType()),
-        StructField("units", LongType()),
-        StructField("gross_revenue", MONEY_SUM),
-        StructField("discounts", MONEY_SUM),
-        StructField("net_revenue_before_refunds", MONEY_SUM),
-    ]
-)
-
-
-def _tagged_feeds(spark: SparkSession, lines_path: str, orders_path: str, max_files: int | None) -> DataFrame:
-    """Both feeds as one stream of ``(kind, ...)`` rows with a shared schema."""
-    lines = read_stream(spark, "fact_order_items", lines_path, max_files).select(
-        F.lit("line").alias("kind"),
-        "order_item_id",
-        "order_id",
-        F.lit(None).cast("date").alias("order_date"),
-        F.col("quantity").cast("bigint").alias("quantity"),
-        "gross_revenue",
-        (F.col("discount_amount") + F.coalesce(F.col("coupon_amount"), F.lit(0).cast(MONEY))).alias("discounts"),
-        "net_revenue_before_refunds",
-    )
-    orders = read_stream(spark, "fact_orders", orders_path, max_files).select(
-        F.lit("order").alias("kind"),
-        F.lit(None).cast("bigint").alias("order_item_id"),
-        "order_id",
-        "order_date",
-        F.lit(None).cast("bigint").alias("quantity"),
-        F.lit(None).cast(MONEY).alias("gross_revenue"),
-        F.lit(None).cast(DecimalType(13, 2)).alias("discounts"),
-        F.lit(None).cast(MONEY).alias("net_revenue_before_refunds"),
-    )
-    return lines.unionByName(orders)
-
-
 def stream_daily_sales(
     spark: SparkSession,
     lines_path: str,
@@ -94,69 +54,50 @@ def stream_daily_sales(
     checkpoint: str,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Daily lines, orders, units, gross, discounts and pre-refund net, kept current."""
-    lines_t = BatchTable(spark, f"{state_root}/lines", _LINE_SCHEMA)
-    orders_t = BatchTable(spark, f"{state_root}/orders", _ORDER_SCHEMA)
-    deltas = BatchTable(spark, f"{state_root}/daily_deltas", _DELTA_SCHEMA)
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        old_lines = lines_t.before(batch_id)
-        old_orders = orders_t.before(batch_id)
-        new_lines = (
-            batch.where(F.col("kind") == "line")
-            .select(*_LINE_FIELDS)
-            .where(F.col("order_item_id").isNotNull())
-            .dropDuplicates(["order_item_id"])
-            .join(old_lines.select("order_item_id"), "order_item_id", "left_anti")
-        )
-        new_orders = (
-            batch.where(F.col("kind") == "order")
-            .select("order_id", "order_date")
-            .where(F.col("order_id").isNotNull())
-            .dropDuplicates(["order_id"])
-            .join(old_orders.select("order_id"), "order_id", "left_anti")
-        )
-        lines_t.write(new_lines, batch_id)
-        orders_t.write(new_orders, batch_id)
-        new_lines_c = lines_t.at(batch_id)
-        new_orders_c = orders_t.at(batch_id)
-        completed = new_lines_c.join(old_orders.unionByName(new_orders_c), "order_id", "inner").unionByName(
-            old_lines.join(new_orders_c, "order_id", "inner")
-        )
-        # An order counts on its day once, when its first line/order pair
-        # completes: skip orders that already had a complete pair before.
-        counted_before = old_orders.join(old_lines.select("order_id").distinct(), "order_id", "left_semi")
-        first_time = (
-            completed.select("order_id", "order_date")
-            .distinct()
-            .join(counted_before.select("order_id"), "order_id", "left_anti")
-            .groupBy("order_date")
-            .agg(F.count(F.lit(1)).alias("orders"))
-        )
-        line_sums = completed.groupBy("order_date").agg(
-            F.count(F.lit(1)).alias("lines"),
-            F.sum("quantity").alias("units"),
-            money_sum("gross_revenue").alias("gross_revenue"),
-            money_sum("discounts").alias("discounts"),
-            money_sum("net_revenue_before_refunds").alias("net_revenue_before_refunds"),
-        )
-        delta = line_sums.join(first_time, "order_date", "left").select(
-            "order_date",
-            "lines",
-            F.coalesce(F.col("orders"), F.lit(0)).cast("bigint").alias("orders"),
-            F.col("units").cast("bigint").alias("units"),
+    """Daily lines, orders, units, gross, discounts and pre-refund net, kept current.
+
+    Each feed is de-duplicated on its id in streaming state, and the two are
+    joined with a stream-stream inner join on ``order_id``: Spark keeps the
+    unmatched rows of both sides in its state store, so a line that arrives
+    before its order waits for it, and each line is emitted exactly once,
+    with its order date, in the batch where the later half arrives.  Each
+    batch writes its completed lines to its own folder; the daily figures
+    are then summed over all completed lines.
+    """
+    pairs_t = BatchTable(spark, f"{state_root}/completed_lines", _PAIR_SCHEMA)
+    lines = (
+        read_stream(spark, "fact_order_items", lines_path, max_files_per_trigger)
+        .where(F.col("order_item_id").isNotNull())
+        .dropDuplicates(["order_item_id"])
+        .select(
+            "order_item_id",
+            "order_id",
+            F.col("quantity").cast("bigint").alias("quantity"),
             "gross_revenue",
-            "discounts",
+            (F.col("discount_amount") + F.coalesce(F.col("coupon_amount"), F.lit(0).cast(MONEY))).alias(
+                "discounts"
+            ),
             "net_revenue_before_refunds",
         )
-        deltas.write(delta, batch_id)
-        batch.unpersist()
-
-    _run(_tagged_feeds(spark, lines_path, orders_path, max_files_per_trigger), apply, checkpoint)
-    return deltas.read().groupBy("order_date").agg(
+    )
+    orders = (
+        read_stream(spark, "fact_orders", orders_path, max_files_per_trigger)
+        .where(F.col("order_id").isNotNull())
+        .dropDuplicates(["order_id"])
+        .select("order_id", "order_date")
+    )
+    completed = lines.join(orders, "order_id", "inner")
+    _run(completed, lambda batch, batch_id: pairs_t.write(batch, batch_id), checkpoint)
+    per_order = pairs_t.read().groupBy("order_date", "order_id").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.sum("quantity").alias("units"),
+        F.sum("gross_revenue").alias("gross_revenue"),
+        F.sum("discounts").alias("discounts"),
+        F.sum("net_revenue_before_refunds").alias("net_revenue_before_refunds"),
+    )
+    return per_order.groupBy("order_date").agg(
         F.sum("lines").cast("bigint").alias("lines"),
-        F.sum("orders").cast("bigint").alias("orders"),
+        F.count(F.lit(1)).alias("orders"),
         F.sum("units").cast("bigint").alias("units"),
         money_sum("gross_revenue").alias("gross_revenue"),
         money_sum("discounts").alias("discounts"),

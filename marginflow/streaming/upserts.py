@@ -46,19 +46,19 @@ def upsert_order_lines(
     """Merge delivered order lines into the current line table by ``order_item_id``.
 
     Copies of a line are identical, so a line is inserted the first time it
-    is seen and later deliveries add nothing.  Each batch writes only its new
-    lines, found with an anti-join against the lines of earlier batches, so
-    the table is never rewritten whole.
+    is seen and later deliveries add nothing.  The set of lines already seen
+    lives in the streaming de-duplication state, which Spark keeps
+    partitioned by ``order_item_id`` and checkpoints with the query, so each
+    batch does work in proportion to its own rows and writes only new lines.
     """
     schema = RAW_SCHEMAS["fact_order_items"]
     current = BatchTable(spark, target_root, schema)
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        incoming = batch.dropDuplicates(["order_item_id"]).where(F.col("order_item_id").isNotNull())
-        known = current.before(batch_id).select("order_item_id")
-        current.write(incoming.join(known, "order_item_id", "left_anti"), batch_id)
-
-    _run(read_stream(spark, "fact_order_items", source_path, max_files_per_trigger), merge, checkpoint)
+    first_seen = (
+        read_stream(spark, "fact_order_items", source_path, max_files_per_trigger)
+        .where(F.col("order_item_id").isNotNull())
+        .dropDuplicates(["order_item_id"])
+    )
+    _run(first_seen, lambda batch, batch_id: current.write(batch, batch_id), checkpoint)
     return current.read()
 
 
