@@ -71,20 +71,30 @@ def merge_ad_restatements(
 ) -> DataFrame:
     """Keep, per day, campaign and product, the ad row with the latest ``loaded_at``.
 
-    Each batch writes the rows that are newer than every earlier statement of
-    their key; the current table resolves the latest statement per key across
-    batches, which makes the result independent of batch sizes and order.
+    A streaming aggregation holds the latest statement of every key in its
+    state and, in update mode, emits only the keys a batch changed, with
+    their current row.  Each batch writes those rows to its own folder; the
+    current table takes, per key, the row of the latest batch that emitted
+    it, which is the latest statement.
     """
     schema = RAW_SCHEMAS["fact_ad_performance"]
+    others = [f.name for f in schema.fields if f.name not in AD_KEY]
     statements = BatchTable(spark, target_root, schema)
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        incoming = latest_by(batch, AD_KEY, "loaded_at")
-        earlier = statements.before(batch_id).groupBy(*AD_KEY).agg(F.max("loaded_at").alias("_seen"))
-        newer = incoming.join(earlier, list(AD_KEY), "left").where(
-            F.col("_seen").isNull() | (F.col("loaded_at") > F.col("_seen"))
-        )
-        statements.write(newer.drop("_seen"), batch_id)
-
-    _run(read_stream(spark, "fact_ad_performance", source_path, max_files_per_trigger), merge, checkpoint)
+    latest = (
+        read_stream(spark, "fact_ad_performance", source_path, max_files_per_trigger)
+        .groupBy(*AD_KEY)
+        .agg(F.max_by(F.struct(*others), F.col("loaded_at")).alias("_row"))
+        .select(*AD_KEY, *[F.col(f"_row.{c}").alias(c) for c in others])
+    )
+    query = (
+        latest.writeStream.outputMode("update")
+        .foreachBatch(lambda batch, batch_id: statements.write(batch, batch_id))
+        .option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True)
+        .start()
+    )
+    try:
+        query.awaitTermination()
+    finally:
+        query.stop()
     return latest_by(statements.read(), AD_KEY, "loaded_at")

@@ -112,3 +112,14 @@ def test_stream_refund_ledger_equals_batch(spark, odd_dir, feeds):
     # A restart with nothing new keeps the same result.
     again = sales.stream_refund_ledger(spark, feeds["fact_refunds"], f"{work}/ledger", f"{work}/cp", 1)
     assert_same_rows(again, odd_dir, REFUND_LEDGER_SQL)
+
+
+def test_merge_ad_restatements_replay_after_crash(spark, odd_dir, feeds):
+    work = tempfile.mkdtemp(prefix="ads-replay-")
+    args = (spark, feeds["fact_ad_performance"], f"{work}/current", f"{work}/cp")
+    upserts.merge_ad_restatements(*args, max_files_per_trigger=1)
+    _forget_last_commit(f"{work}/cp")
+    got = upserts.merge_ad_restatements(*args, max_files_per_trigger=1)
+    sql = """SELECT DISTINCT * FROM fact_ad_performance QUALIFY loaded_at = max(loaded_at)
+             OVER (PARTITION BY date_day, campaign_id, product_id)"""
+    assert_same_rows(got, odd_dir, sql)
