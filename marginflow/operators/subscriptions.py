@@ -137,28 +137,55 @@ def subscription_churn(
     )
 
 
-def subscription_rate(customers: DataFrame, subscriptions: DataFrame) -> DataFrame:
-    """Share of each first-order cohort month's customers who ever subscribed."""
+RATE_GROUPINGS = ("cohort_month", "acquisition_channel", "acquisition_campaign_id")
+
+
+def subscription_rate(
+    customers: DataFrame, subscriptions: DataFrame, by: tuple[str, ...] = ("cohort_month",)
+) -> DataFrame:
+    """Share of acquired customers who ever started a subscription, by
+    first-order cohort month (default), acquisition channel or campaign.
+
+    Subscribers are reduced to distinct customer ids (a map-side combined
+    aggregate) before the join, so a customer with several subscriptions
+    counts once.
+    """
+    unknown = set(by) - set(RATE_GROUPINGS)
+    if unknown:
+        raise ValueError(f"cannot group by {sorted(unknown)}; choose from {RATE_GROUPINGS}")
     subscribers = (
         subscriptions.select("customer_id")
         .where(F.col("customer_id").isNotNull())
         .dropDuplicates()
         .withColumn("_subscribed", F.lit(1))
     )
-    flagged = customers.select("customer_id", "first_order_date").join(
-        subscribers, "customer_id", "left"
-    )
-    return flagged.groupBy(F.trunc("first_order_date", "month").alias("cohort_month")).agg(
+    flagged = customers.join(subscribers, "customer_id", "left")
+    keys = [
+        F.trunc("first_order_date", "month").alias("cohort_month") if b == "cohort_month" else F.col(b)
+        for b in by
+    ]
+    return flagged.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("customers"),
         F.count("_subscribed").alias("subscribers"),
         ratio(F.count("_subscribed"), F.count(F.lit(1))).alias("subscription_rate"),
     )
 
 
-def subscription_revenue(v1: DataFrame) -> DataFrame:
-    """Net revenue and orders of subscription orders per month."""
-    per_order = order_grain(v1.where(F.col("is_subscription_order")), ["order_date"])
-    return per_order.groupBy(F.trunc("order_date", "month").alias("month")).agg(
+REVENUE_GROUPINGS = ("month", "order_date", "product_id")
+
+
+def subscription_revenue(v1: DataFrame, by: tuple[str, ...] = ("month",)) -> DataFrame:
+    """Net revenue (after refunds) and orders of subscription orders, by
+    month (default), day or product.  The order flag is trusted as given."""
+    unknown = set(by) - set(REVENUE_GROUPINGS)
+    if unknown:
+        raise ValueError(f"cannot group by {sorted(unknown)}; choose from {REVENUE_GROUPINGS}")
+    grain = [b for b in by if b != "month"]
+    if "month" in by and "order_date" not in grain:
+        grain.append("order_date")
+    per_order = order_grain(v1.where(F.col("is_subscription_order")), grain)
+    keys = [F.trunc("order_date", "month").alias("month") if b == "month" else F.col(b) for b in by]
+    return per_order.groupBy(*keys).agg(
         money_sum("net_revenue").alias("net_revenue"),
         F.count(F.lit(1)).alias("orders"),
     )

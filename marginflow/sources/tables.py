@@ -53,6 +53,20 @@ class Tables(Mapping):
         return len(RAW_SCHEMAS)
 
 
+def list_tables(spark: SparkSession, tables_dir: str) -> list[str]:
+    """Names of every ``*.parquet`` dataset in a folder (file or folder datasets)."""
+    jvm = spark.sparkContext._jvm
+    pattern = jvm.org.apache.hadoop.fs.Path(f"{tables_dir.rstrip('/')}/*.parquet")
+    fs = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    statuses = fs.globStatus(pattern) or []
+    return sorted(st.getPath().getName()[: -len(".parquet")] for st in statuses)
+
+
+def discover_tables(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
+    """Every ``*.parquet`` dataset of a folder as a table named after it."""
+    return {name: read_table(spark, tables_dir, name) for name in list_tables(spark, tables_dir)}
+
+
 def load_tables(
     spark: SparkSession, tables_dir: str, names: Iterable[str] | None = None
 ) -> dict[str, DataFrame]:
