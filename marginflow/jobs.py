@@ -573,3 +573,10 @@ def cancellation_reasons(spark, tables_dir):
     from marginflow.plans.reasons import cancellation_reasons as run
 
     return run(_t(spark, tables_dir).fact_subscriptions)
+
+
+def late_load_report(spark, tables_dir):
+    from marginflow.plans.loads import late_load_report as run
+
+    t = _t(spark, tables_dir)
+    return run(t.fact_orders, t.fact_order_items, t.fact_refunds, t.fact_ad_performance)

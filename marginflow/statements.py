@@ -11,7 +11,7 @@ from __future__ import annotations
 
 def statements() -> dict[str, str]:
     from marginflow.operators import acquisition, checks, cohorts, derive, economics, subscriptions
-    from marginflow.plans import insights, metrics, reasons, reports
+    from marginflow.plans import insights, loads, metrics, reasons, reports
 
     return {
         "order_item_economics": economics.ORDER_ITEM_ECONOMICS_SQL,
@@ -88,4 +88,5 @@ def statements() -> dict[str, str]:
         "flag_acquisition_cohorts": derive.FLAG_ACQUISITION_COHORTS_SQL,
         "refund_reason_mix": reasons.REFUND_REASON_MIX_SQL,
         "cancellation_reasons": reasons.CANCELLATION_REASONS_SQL,
+        "late_load_report": loads.LATE_LOAD_REPORT_SQL,
     }
