@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from marginflow.sources.schemas import RAW_SCHEMAS, RAW_TABLES
@@ -73,9 +74,19 @@ def read_typed_csv(spark: SparkSession, path: str, table: str, header: bool = Fa
     )
 
 
-def write_parquet(df: DataFrame, path: str) -> None:
-    """Overwrite ``path`` with the table as ZSTD Parquet; an empty table keeps its schema."""
-    df.write.mode("overwrite").option("compression", "zstd").parquet(path)
+def write_parquet(df: DataFrame, path: str, month_of: str | None = None) -> None:
+    """Overwrite ``path`` with the table as ZSTD Parquet; an empty table keeps its schema.
+
+    With ``month_of`` (a date column) the table is written partitioned by the
+    first day of that month, so filters on the month prune whole folders.
+    """
+    writer = df
+    if month_of is not None:
+        writer = df.withColumn("month", F.trunc(F.col(month_of), "month"))
+    out = writer.write.mode("overwrite").option("compression", "zstd")
+    if month_of is not None:
+        out = out.partitionBy("month")
+    out.parquet(path)
 
 
 _SUMMARY = StructType([StructField("table_name", StringType()), StructField("row_count", LongType())])

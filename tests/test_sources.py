@@ -84,3 +84,17 @@ def test_snapshot_is_one_json_document_with_explicit_nulls(spark, sf_small):
     assert [p["rank"] for p in parsed["products"]] == list(range(1, len(parsed["products"]) + 1))
     assert all("yoy_revenue_growth" in p for p in parsed["products"])
     assert isinstance(parsed["snapshot"]["gross_revenue"], float)
+
+
+def test_month_partitioned_write_prunes_folders(spark, sf_small):
+    from marginflow.sources.ingest import write_parquet
+
+    out = os.path.join(tempfile.mkdtemp(prefix="monthly-"), "fact_orders.parquet")
+    orders = read_table(spark, sf_small, "fact_orders")
+    write_parquet(orders, out, month_of="order_date")
+    back = spark.read.parquet(out)
+    assert back.count() == orders.count()
+    one_month = back.where(F.col("month") == "2024-03-01")
+    plan = one_month._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters" in plan
+    assert one_month.count() == orders.where(F.trunc("order_date", "month") == "2024-03-01").count()
