@@ -7,6 +7,8 @@ single-machine session for development and tests.
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import SparkSession
 
 ADAPTIVE_SETTINGS = {
@@ -63,15 +65,17 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints.
 
     Jobs that need reliable intermediate storage (streaming checkpoints,
-    checkpointed plans) write below it.  It is an error to run such a job
-    without one: a machine-local folder would not survive a lost executor.
+    written outputs of the jobs module) write below it.  On a cluster it must
+    be set: a machine-local folder would not survive a lost executor.  Only a
+    local session without one gets a fresh scratch folder of its own.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a shared folder "
-            "(for example an object-store prefix) before running this job"
-        )
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a shared folder "
+                "(for example an object-store prefix) before running this job"
+            )
+        root = tempfile.mkdtemp(prefix="marginflow-checkpoints-")
+        spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
