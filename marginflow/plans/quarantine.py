@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from marginflow.sources.schemas import FACT_PARENTS, FACTS
+from marginflow.sources.sinks import replace_output
 from marginflow.sources.tables import Tables
 
 REASONS = ("null_key", "duplicate", "orphan")
@@ -64,7 +65,9 @@ def quarantine_raw_rows(spark: SparkSession, tables_dir: str, out_dir: str) -> D
         child_col, parent_table, parent_col = FACT_PARENTS[table]
         tagged = tag_rows(tables[table], tables[parent_table], child_col, parent_col)
         path = f"{out_dir}/{table}"
-        tagged.write.mode("overwrite").partitionBy("reason").parquet(path)
+        replace_output(
+            spark, path, lambda: tagged.write.mode("overwrite").partitionBy("reason").parquet(path)
+        )
         written = spark.read.parquet(path)
         results.append(
             written.where(F.col("reason") != "clean")

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from marginflow.sources.schemas import RAW_SCHEMAS, RAW_TABLES
+from marginflow.sources.sinks import replace_output
 from marginflow.sources.tables import table_path
 
 
@@ -75,7 +76,9 @@ def read_typed_csv(spark: SparkSession, path: str, table: str, header: bool = Fa
 
 
 def write_parquet(df: DataFrame, path: str, month_of: str | None = None) -> None:
-    """Overwrite ``path`` with the table as ZSTD Parquet; an empty table keeps its schema.
+    """Replace ``path`` with the table as ZSTD Parquet; an empty table keeps its schema.
+
+    Only a missing path or an earlier output of this library is replaced.
 
     With ``month_of`` (a date column) the table is written partitioned by the
     first day of that month, so filters on the month prune whole folders.
@@ -86,7 +89,7 @@ def write_parquet(df: DataFrame, path: str, month_of: str | None = None) -> None
     out = writer.write.mode("overwrite").option("compression", "zstd")
     if month_of is not None:
         out = out.partitionBy("month")
-    out.parquet(path)
+    replace_output(df.sparkSession, path, lambda: out.parquet(path))
 
 
 _SUMMARY = StructType([StructField("table_name", StringType()), StructField("row_count", LongType())])

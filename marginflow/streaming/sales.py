@@ -24,6 +24,7 @@ from pyspark.sql.types import (
 )
 
 from marginflow.functions.columns import MONEY, MONEY_SUM, money_sum
+from marginflow.sources.sinks import replace_output
 from marginflow.streaming.stores import BatchTable, path_exists
 from marginflow.streaming.upserts import _run, read_stream
 
@@ -127,7 +128,7 @@ def stream_refund_ledger(
     )
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(result_path)
+        replace_output(spark, result_path, lambda: batch.write.mode("overwrite").parquet(result_path))
 
     query = (
         ledger.writeStream.outputMode("complete")

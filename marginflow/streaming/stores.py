@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from marginflow.sources.sinks import replace_output
+
 
 def _fs_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -54,9 +56,9 @@ class BatchTable:
         self._read_schema = StructType([*schema.fields, StructField("batch_id", LongType(), True)])
 
     def write(self, df: DataFrame, batch_id: int) -> None:
-        df.select(*[f.name for f in self.schema.fields]).write.mode("overwrite").parquet(
-            f"{self.root}/batch_id={batch_id}"
-        )
+        path = f"{self.root}/batch_id={batch_id}"
+        rows = df.select(*[f.name for f in self.schema.fields])
+        replace_output(self.spark, path, lambda: rows.write.mode("overwrite").parquet(path))
 
     def _all(self) -> DataFrame:
         if not path_exists(self.spark, self.root):

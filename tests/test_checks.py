@@ -1,5 +1,9 @@
 """Every integrity check is seen to fail on corrupted input, and the
-validation run reports every check."""
+validation run reports every check.
+
+The corrupted rows (repeated or NULL ids, orphan lines, a header off by a
+cent) are made on purpose for the tests.
+"""
 
 import datetime as dt
 from decimal import Decimal

@@ -31,6 +31,7 @@ LOADED = dt.datetime(2024, 6, 1)
 
 @pytest.fixture(scope="module")
 def case(spark):
+    # The customers, orders, ads and subscription below are made up for the test.
     customers = frame(spark, "dim_customers", [
         dict(customer_id=1, first_order_date=d(1, 31), acquisition_channel="Paid Search",
              acquisition_campaign_id="K1", customer_type="subscriber", subscription_status="cancelled"),

@@ -98,3 +98,21 @@ def test_month_partitioned_write_prunes_folders(spark, sf_small):
     plan = one_month._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters" in plan
     assert one_month.count() == orders.where(F.trunc("order_date", "month") == "2024-03-01").count()
+
+
+def test_outputs_never_replace_a_folder_they_did_not_write(spark, sf_small):
+    from marginflow.sources.ingest import write_parquet
+    from marginflow.sources.sinks import ForeignOutputError
+
+    folder = tempfile.mkdtemp(prefix="foreign-")
+    with open(os.path.join(folder, "notes.txt"), "w") as fh:
+        fh.write("someone else's file\n")
+    orders = read_table(spark, sf_small, "fact_orders")
+    with pytest.raises(ForeignOutputError):
+        write_parquet(orders, folder)
+    assert os.path.exists(os.path.join(folder, "notes.txt"))
+    # Our own output is replaced on a rerun.
+    ours = os.path.join(tempfile.mkdtemp(prefix="ours-"), "fact_orders.parquet")
+    write_parquet(orders, ours)
+    write_parquet(orders, ours)
+    assert spark.read.parquet(ours).count() == orders.count()
