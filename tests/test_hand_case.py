@@ -185,3 +185,33 @@ def test_empty_facts_keep_schemas(spark, case):
     v2 = econ.daily_business_metrics(v1, empty["fact_ad_performance"])
     assert v1.count() == 0 and v2.count() == 0
     assert v2.schema["gross_revenue"].dataType.simpleString() == "decimal(22,2)"
+
+
+def test_unallocated_spend_is_reported(case):
+    from marginflow.operators.checks import check_acquisition_allocation
+
+    row = check_acquisition_allocation(case["acquisition"], case["ads"]).collect()[0]
+    assert row["unallocated_spend"] == M("15.00") and row["allocated_days"] == 1 and row["passed"]
+
+
+def test_segment_lift_without_subscribers_is_undecided(case):
+    from marginflow.operators.checks import segment_ltv_lift
+
+    v4 = econ.customer_value(case["v1"], case["customers"], case["acquisition"])
+    row = segment_ltv_lift(v4.where("customer_type <> 'subscriber'")).collect()[0]
+    assert row["mean_a"] is None and row["passed"] is None
+
+
+def test_all_metric_views_keep_schemas_when_empty(spark):
+    from marginflow.plans.publish import metric_views
+
+    class Empty(dict):
+        def __getattr__(self, name):
+            return self[name]
+
+    tables = Empty({t: frame(spark, t, []) for t in RAW_SCHEMAS})
+    views = metric_views(tables)
+    assert len(views) == 9
+    for name, df in views.items():
+        assert df.count() == 0, name
+        assert len(df.schema.fields) > 0
