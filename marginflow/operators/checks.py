@@ -27,6 +27,7 @@ from marginflow.functions.columns import (
 )
 from marginflow.functions.dedupe import current_ads
 
+
 def _all():
     return Window.partitionBy()
 

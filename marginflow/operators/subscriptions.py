@@ -14,7 +14,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marginflow.functions.columns import date_lit, mean, money_sum, period_end, period_start, ratio, share
+from marginflow.functions.columns import date_lit, mean, money_sum, period_start, ratio, share
 from marginflow.operators.economics import order_grain
 
 

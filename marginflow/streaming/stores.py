@@ -4,8 +4,9 @@ Structured Streaming records which input files belong to each micro-batch,
 so after a stop the same batch id is replayed with the same rows.  Outputs
 written from ``foreachBatch`` are made idempotent by giving every batch its
 own folder, ``<root>/batch_id=<n>``, which a replay simply overwrites, and by
-letting batch ``n`` read only the folders of batches before ``n``.  A table is
-then the union of its batch folders, read with partition discovery.
+keeping the ids already seen in Spark's streaming state rather than in these
+folders.  A table is then the union of its batch folders, read with
+partition discovery.
 """
 
 from __future__ import annotations
@@ -65,12 +66,5 @@ class BatchTable:
             return self.spark.createDataFrame([], self._read_schema)
         return self.spark.read.schema(self._read_schema).parquet(self.root)
 
-    def before(self, batch_id: int) -> DataFrame:
-        """Rows committed by batches before ``batch_id``."""
-        return self._all().where(F.col("batch_id") < batch_id).drop("batch_id")
-
-    def at(self, batch_id: int) -> DataFrame:
-        return self._all().where(F.col("batch_id") == batch_id).drop("batch_id")
-
     def read(self) -> DataFrame:
         return self._all().drop("batch_id")
