@@ -580,3 +580,8 @@ def late_load_report(spark, tables_dir):
 
     t = _t(spark, tables_dir)
     return run(t.fact_orders, t.fact_order_items, t.fact_refunds, t.fact_ad_performance)
+
+
+def channel_cohort_economics(spark, tables_dir):
+    """Cohort economics per first-order month and acquisition channel."""
+    return cohorts.cohort_economics(v4_of(_t(spark, tables_dir)), by=("cohort_month", "acquisition_channel"))

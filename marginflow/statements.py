@@ -89,4 +89,5 @@ def statements() -> dict[str, str]:
         "refund_reason_mix": reasons.REFUND_REASON_MIX_SQL,
         "cancellation_reasons": reasons.CANCELLATION_REASONS_SQL,
         "late_load_report": loads.LATE_LOAD_REPORT_SQL,
+        "channel_cohort_economics": cohorts.CHANNEL_COHORT_ECONOMICS_SQL,
     }
