@@ -20,24 +20,22 @@ QUANTILE_ACCURACY = 10_000
 
 
 def daily_customer_sketches(orders: DataFrame, lg_k: int = HLL_LG_K) -> DataFrame:
-    """One mergeable HyperLogLog sketch of ordering customers per day."""
+    """One mergeable HyperLogLog sketch of ordering customers per day.
+
+    The sketch ignores NULL customers, so a day whose orders all lack one
+    still gets a (empty) sketch.
+    """
     return (
-        orders.where(F.col("customer_id").isNotNull())
+        orders.where(F.col("order_date").isNotNull())
         .groupBy("order_date")
         .agg(F.hll_sketch_agg("customer_id", lg_k).alias("customers_sketch"))
     )
 
 
 def approx_daily_customers(orders: DataFrame, lg_k: int = HLL_LG_K) -> DataFrame:
-    """Approximate distinct ordering customers per order date.
-
-    Days whose orders all lack a customer still get a row, with 0.
-    """
-    days = orders.select("order_date").where(F.col("order_date").isNotNull()).distinct()
-    sketches = daily_customer_sketches(orders, lg_k)
-    return days.join(sketches, "order_date", "left").select(
-        "order_date",
-        F.coalesce(F.hll_sketch_estimate("customers_sketch"), F.lit(0)).cast("bigint").alias("customers"),
+    """Approximate distinct ordering customers per order date, in one aggregate."""
+    return daily_customer_sketches(orders, lg_k).select(
+        "order_date", F.hll_sketch_estimate("customers_sketch").cast("bigint").alias("customers")
     )
 
 
