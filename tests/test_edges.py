@@ -84,3 +84,52 @@ def test_annual_growth_from_a_zero_base_is_zero(spark):
     assert rows[2024]["gross_growth"] is None and rows[2024]["profit_change"] is None
     assert rows[2025]["gross_growth"] == 0.0 and rows[2025]["orders_growth"] == 0.0
     assert rows[2025]["profit_change"] == M("20.00")
+
+
+def test_renewals_need_a_positive_frequency(spark):
+    from marginflow.operators.subscriptions import renewal_schedule
+    from marginflow.sources.schemas import RAW_SCHEMAS
+
+    names = [f.name for f in RAW_SCHEMAS["fact_subscriptions"].fields]
+
+    def sub(sid, freq, cancel=None):
+        row = dict(subscription_id=sid, customer_id=1, product_id="A", start_date=dt.date(2025, 11, 1),
+                   cancellation_date=cancel, status_at_end="active", billing_frequency_days=freq)
+        return tuple(row.get(n) for n in names)
+
+    subs = spark.createDataFrame(
+        [sub(1, None), sub(2, 0), sub(3, -30), sub(4, 30), sub(5, 30, dt.date(2025, 12, 1))],
+        RAW_SCHEMAS["fact_subscriptions"],
+    )
+    rows = sorted((r["subscription_id"], r["renewal_number"], r["billing_date"]) for r in renewal_schedule(subs).collect())
+    assert rows == [(4, 1, dt.date(2025, 12, 1)), (4, 2, dt.date(2025, 12, 31))]
+
+
+def test_calendar_is_empty_when_start_follows_end(spark, sf_small):
+    from marginflow.operators.derive import build_calendar
+    from marginflow.sources.tables import Tables
+
+    events = Tables(spark, sf_small).dim_events
+    assert build_calendar(spark, events, "2025-01-02", "2025-01-01").count() == 0
+    week = build_calendar(spark, events, "2024-01-01", "2024-01-07").orderBy("date_day").collect()
+    assert [r["day_of_week"] for r in week] == [1, 2, 3, 4, 5, 6, 7]
+    assert [r["is_weekend"] for r in week][-2:] == [True, True]
+    assert all(r["week_start"] == dt.date(2024, 1, 1) for r in week)
+
+
+def test_campaign_days_open_end_and_reversed_interval(spark):
+    from marginflow.operators.derive import active_campaign_days
+    from marginflow.sources.schemas import RAW_SCHEMAS
+
+    names = [f.name for f in RAW_SCHEMAS["dim_campaigns"].fields]
+
+    def campaign(cid, start, end):
+        row = dict(campaign_id=cid, start_date=start, end_date=end)
+        return tuple(row.get(n) for n in names)
+
+    campaigns = spark.createDataFrame(
+        [campaign("open", dt.date(2025, 12, 30), None), campaign("reversed", dt.date(2025, 5, 2), dt.date(2025, 5, 1))],
+        RAW_SCHEMAS["dim_campaigns"],
+    )
+    rows = sorted((r["campaign_id"], r["date_day"]) for r in active_campaign_days(campaigns).collect())
+    assert rows == [("open", dt.date(2025, 12, 30)), ("open", dt.date(2025, 12, 31))]
