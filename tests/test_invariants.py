@@ -54,3 +54,19 @@ def test_results_do_not_depend_on_partitions_or_time_zone(spark, sf_mid):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", old_parts)
         spark.conf.set("spark.sql.session.timeZone", old_zone)
+
+
+def test_weekly_churn_counts_each_cancellation_once(spark, sf_mid):
+    from marginflow.operators.subscriptions import subscription_churn
+
+    subscriptions = Tables(spark, sf_mid).fact_subscriptions
+    weekly = subscription_churn(spark, subscriptions, grain="week", start="2024-01-01", end="2025-12-28")
+    starts = [r["period_start"] for r in weekly.collect()]
+    assert all(d.weekday() == 0 for d in starts)
+    first, last = min(starts), max(starts)
+    import datetime as dt
+
+    expected = subscriptions.where(
+        F.col("cancellation_date").between(first, last + dt.timedelta(days=6))
+    ).count()
+    assert _total(weekly, "cancellations") == expected
