@@ -47,3 +47,20 @@ def test_commerce_metrics_by_product_counts_orders_per_product(spark, sf_mid):
     joined = got.join(expected, "product_id")
     assert joined.where(F.col("orders") != F.col("n")).count() == 0
     assert _sum(got, "net_revenue") == _sum(v1, "net_revenue")
+
+
+def test_other_grains_match_duckdb(spark, sf_mid):
+    from tests.compare import assert_same_rows
+
+    t = Tables(spark, sf_mid)
+    fees_sql = """
+    SELECT date_trunc('week', fee_date)::DATE AS period_start, product_id, fee_type,
+        count(*)::BIGINT AS fee_rows, sum(fee_amount)::DECIMAL(22,2) AS fee_amount
+    FROM (SELECT DISTINCT fee_id, fee_date, product_id, fee_type, fee_amount FROM fact_amazon_fees) GROUP BY ALL"""
+    assert_same_rows(metrics.fees_by_type(t.fact_amazon_fees, grain="week"), sf_mid, fees_sql)
+    refunds_sql = """
+    WITH r AS (SELECT DISTINCT refund_id, refund_date, refund_amount FROM fact_refunds)
+    SELECT 'cash' AS basis, date_trunc('year', refund_date)::DATE AS period_start, count(*)::BIGINT AS refunds,
+        sum(refund_amount)::DECIMAL(22,2) AS refund_amount FROM r GROUP BY ALL"""
+    got = metrics.refunds_by_basis(t.fact_refunds, t.fact_orders, grain="year").where("basis = 'cash'")
+    assert_same_rows(got, sf_mid, refunds_sql)
