@@ -37,7 +37,7 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 
 _BYTE_CODE = mix(np.arange(1, 257, dtype=np.uint64))
-_FOLDED_CODE = _BYTE_CODE[_FOLD]
+FOLDED_CODE = _BYTE_CODE[_FOLD]
 _powers: dict[str, np.ndarray] = {"up": np.ones(1, np.uint64), "down": np.ones(1, np.uint64)}
 
 
@@ -81,9 +81,14 @@ def slices(batch: pa.RecordBatch, column: str, size: int = SLICE_BYTES) -> Itera
         at = to
 
 
-def words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start, end and row of every run of bytes without ASCII white space."""
-    solid = ~_IS_SPACE[data]
+#: Bytes of letters: ASCII letters and everything beyond ASCII.
+LETTERS = np.arange(256) >= 128
+LETTERS[[*range(65, 91), *range(97, 123)]] = True
+
+
+def words(data: np.ndarray, offsets: np.ndarray, members: np.ndarray = ~_IS_SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start, end and row of every run of ``members`` (default: no ASCII white space)."""
+    solid = members[data]
     bounds = offsets[1:-1]
     bounds = bounds[bounds < len(data)]
     opens = solid.copy()
@@ -111,7 +116,7 @@ def span_hashes(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.n
 def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Hash and row of every word, with A-Z read as a-z."""
     starts, ends, rows = words(data, offsets)
-    return span_hashes(_FOLDED_CODE[data], starts, ends), rows
+    return span_hashes(FOLDED_CODE[data], starts, ends), rows
 
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
