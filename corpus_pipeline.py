@@ -49,7 +49,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     Every document stays; a character split by a cut is dropped.
     """
     cut = remove_repeated_passages(docs, length=100)
-    text = F.when(F.col("n_removed") == 0, F.col("text")).otherwise(F.translate(F.make_valid_utf8(F.col("kept").cast("string")), "\ufffd", ""))
+    text = F.translate(F.make_valid_utf8(F.col("kept").cast("string")), "\ufffd", "")
     return cut.withColumn("text", text).withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 

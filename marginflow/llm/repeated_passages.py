@@ -37,7 +37,8 @@ PART_BYTES = 12_000_000
 BLOCK_BYTES = 1_500_000
 
 _PLACE = np.uint64((1 << 28) - 1)
-_CELL = np.dtype([("anchor", "u8"), ("content", "u8"), ("doc", "i8"), ("row", "i8"), ("start", "u4"), ("end", "u4")])
+#: The anchor is kept as 32 bits within a part: a chance match only adds a comparison.
+_CELL = np.dtype([("anchor", "u4"), ("extra", "u1"), ("content", "u8"), ("doc", "i8"), ("row", "i8"), ("start", "u4")])
 _SPAN = np.dtype([("row", "i8"), ("start", "u4"), ("end", "u4")])
 
 
@@ -87,10 +88,10 @@ def _firsts(cells: np.ndarray) -> np.ndarray:
     return first
 
 
-def _spans(cells: np.ndarray) -> np.ndarray:
+def _spans(cells: np.ndarray, length: int) -> np.ndarray:
     out = np.empty(len(cells), _SPAN)
-    for name in _SPAN.names:
-        out[name] = cells[name]
+    out["row"], out["start"] = cells["row"], cells["start"]
+    out["end"] = cells["start"] + np.uint32(length) + cells["extra"]
     return out
 
 
@@ -174,9 +175,9 @@ def repeated_spans(documents: DataFrame, length: int, parts: int) -> DataFrame:
                 data, offsets = text_bytes(part.column("text"))
                 anchor, row, start, end = stretches(data, offsets, length)
                 cells = np.empty(len(anchor), _CELL)
-                cells["anchor"], cells["content"] = anchor, span_hashes(_BYTE_CODE[data], start, end)
+                cells["anchor"], cells["content"] = anchor >> np.uint64(16), span_hashes(_BYTE_CODE[data], start, end)
                 cells["doc"], cells["row"] = part.column("doc_id").to_numpy()[row], part.column("row").to_numpy()[row]
-                cells["start"], cells["end"] = start - offsets[row], end - offsets[row]
+                cells["start"], cells["extra"] = start - offsets[row], end - start - length
                 waiting.append(cells)
                 size += len(cells)
                 if size > 800_000:
@@ -187,26 +188,29 @@ def repeated_spans(documents: DataFrame, length: int, parts: int) -> DataFrame:
 
     def sent(cells: np.ndarray) -> pa.RecordBatch:
         first = _firsts(cells)
-        again = _spans(cells[~first])
-        rows = [(CELLS, *x) for x in _dealt(cells[first], cells["anchor"][first].copy(), parts)]
+        again = _spans(cells[~first], length)
+        rows = [(CELLS, *x) for x in _dealt(cells[first], cells["anchor"][first].astype(np.int64), parts)]
         return _batch(rows + [(REMOVED, *x) for x in _dealt(again, again["row"].copy(), parts)])
 
     def gather(table: pa.Table) -> pa.Table:
-        cells = _read(table.column("packed"), _CELL)
+        kind = table.column("kind").to_numpy()
+        removed = _read(table.column("packed").filter(pa.array(kind == REMOVED)), _SPAN)
+        cells = _read(table.column("packed").filter(pa.array(kind == CELLS)), _CELL)
         first = _firsts(cells)
-        again = _spans(cells[~first])
+        again = _spans(cells[~first], length)
         cells = np.sort(cells[first], order=["anchor", "content"])
         # Anchors around which at least two different stretches stand.
         changes = np.zeros(len(cells), bool)
         changes[1:] = (cells["anchor"][1:] == cells["anchor"][:-1]) & (cells["content"][1:] != cells["content"][:-1])
         anchors = np.unique(cells["anchor"][changes])
         asked = cells[np.isin(cells["anchor"], anchors)]
+        again = np.concatenate([again, removed])
         rows = [(REMOVED, *x) for x in _dealt(again, again["row"].copy(), parts)]
         rows += [(ASKED, *x) for x in _dealt(asked, asked["row"].copy(), parts)]
         return pa.Table.from_batches([_batch(rows)])
 
-    sent_cells = saved(documents.select("doc_id", "row", "text").mapInArrow(cut, _PACKED))
-    gathered = saved(sent_cells.where(f"kind = {CELLS}").groupBy("part").applyInArrow(gather, _PACKED))
+    sent_cells = documents.select("doc_id", "row", "text").mapInArrow(cut, _PACKED)
+    gathered = saved(sent_cells.groupBy("part").applyInArrow(gather, _PACKED))
 
     def fetch(texts: pa.Table, asked: pa.Table) -> pa.Table:
         """The stretches that a shard asked for, cut out of their texts."""
@@ -215,10 +219,11 @@ def repeated_spans(documents: DataFrame, length: int, parts: int) -> DataFrame:
         order = np.argsort(rows, kind="stable")
         at = order[np.minimum(np.searchsorted(rows[order], cells["row"]), max(len(order) - 1, 0))] if len(order) else np.empty(0, int)
         data, offsets = text_bytes(texts.column("text"))
-        found = [data[offsets[i] + s : offsets[i] + e].tobytes() for i, s, e in zip(at, cells["start"], cells["end"], strict=True)]
+        starts = offsets[at] + cells["start"]
+        found = [data[s:e].tobytes() for s, e in zip(starts, starts + length + cells["extra"], strict=True)]
         return pa.table({
-            "anchor": cells["anchor"].view(np.int64), "content": cells["content"].view(np.int64), "doc": cells["doc"],
-            "row": cells["row"], "start": cells["start"].astype(np.int64), "stretch": pa.array(found, pa.binary()),
+            "anchor": cells["anchor"].astype(np.int64), "content": cells["content"].astype(np.int64), "doc": cells["doc"].copy(),
+            "row": cells["row"].copy(), "start": cells["start"].astype(np.int64), "stretch": pa.array(found, pa.binary()),
         })
 
     dealt = documents.select("row", "text").withColumn("part", F.pmod("row", F.lit(parts)).cast("int"))
@@ -267,17 +272,15 @@ def repeated_spans(documents: DataFrame, length: int, parts: int) -> DataFrame:
         return pa.Table.from_batches([_batch([(REMOVED, *x) for x in _dealt(spans, spans["row"].copy(), parts)])])
 
     repeats = tasks.groupBy("shard", "one", "two").applyInArrow(compare, _PACKED)
-    return (
-        sent_cells.where(f"kind = {REMOVED}").unionByName(gathered.where(f"kind = {REMOVED}")).unionByName(repeats).select("part", "packed")
-    )
+    return gathered.where(f"kind = {REMOVED}").unionByName(repeats).select("part", "packed")
 
 
 
 def remove_repeated_passages(documents: DataFrame, length: int = 100) -> DataFrame:
     """Cut every byte out of the texts that a repeated string covers.
 
-    ``documents`` needs ``doc_id`` and ``text``; other columns are kept.  A
-    byte goes when some ``length``-byte string over it also starts earlier: in
+    ``documents`` needs ``doc_id`` and ``text``; all columns but ``text`` are
+    kept.  A byte goes when some ``length``-byte string over it also starts earlier: in
     a document with a smaller ``doc_id``, or earlier in the same one.  Strings
     lie within one text and are judged on the input.  A null text is empty,
     rows that share an id count as one document, and null ids come last.
@@ -285,7 +288,7 @@ def remove_repeated_passages(documents: DataFrame, length: int = 100) -> DataFra
     Adds ``n_bytes``, ``n_removed``, ``n_spans`` (runs removed) and ``kept``
     (the remaining bytes; a cut can split a character).
     """
-    names = documents.columns
+    names = [c for c in documents.columns if c != "text"]
     keyed = documents.select(
         F.struct(*(F.col(f"`{c}`") for c in names)).alias("given"),
         F.coalesce(F.col("doc_id").cast("long"), F.lit(2**63 - 1)).alias("doc_id"),
