@@ -30,7 +30,7 @@ from marginflow.llm.arrays import _BYTE_CODE, powers, slices, span_hashes, text_
 from marginflow.llm.components import saved
 from marginflow.llm.suffix_arrays import common_prefixes, suffix_array
 
-ANCHOR = 32
+ANCHOR = 28
 #: Text bytes per part that the corpus is dealt into.
 PART_BYTES = 12_000_000
 #: Bytes of a block of a shard; a task sorts one block or merges two.
@@ -39,6 +39,7 @@ BLOCK_BYTES = 1_500_000
 _PLACE = np.uint64((1 << 28) - 1)
 #: The anchor is kept as 32 bits within a part: a chance match only adds a comparison.
 _CELL = np.dtype([("anchor", "u4"), ("extra", "u1"), ("content", "u8"), ("doc", "i8"), ("row", "i8"), ("start", "u4")])
+_ASKED = np.dtype([*_CELL.descr, ("shard", "i4"), ("blocks", "i4")])
 _SPAN = np.dtype([("row", "i8"), ("start", "u4"), ("end", "u4")])
 
 
@@ -204,9 +205,16 @@ def repeated_spans(documents: DataFrame, length: int, parts: int) -> DataFrame:
         changes[1:] = (cells["anchor"][1:] == cells["anchor"][:-1]) & (cells["content"][1:] != cells["content"][:-1])
         anchors = np.unique(cells["anchor"][changes])
         asked = cells[np.isin(cells["anchor"], anchors)]
+        # The anchors of a part make up eight shards, each cut into blocks by its size.
+        shard = asked["anchor"].astype(np.int64) // parts % 8
+        sizes = np.bincount(shard, length + asked["extra"].astype(np.int64), minlength=8)
+        sized = np.empty(len(asked), _ASKED)
+        for name in _CELL.names:
+            sized[name] = asked[name]
+        sized["shard"], sized["blocks"] = 8 * table.column("part")[0].as_py() + shard, -(-sizes[shard] // BLOCK_BYTES)
         again = np.concatenate([again, removed])
         rows = [(REMOVED, *x) for x in _dealt(again, again["row"].copy(), parts)]
-        rows += [(ASKED, *x) for x in _dealt(asked, asked["row"].copy(), parts)]
+        rows += [(ASKED, *x) for x in _dealt(sized, sized["row"].copy(), parts)]
         return pa.Table.from_batches([_batch(rows)])
 
     sent_cells = documents.select("doc_id", "row", "text").mapInArrow(cut, _PACKED)
@@ -214,7 +222,7 @@ def repeated_spans(documents: DataFrame, length: int, parts: int) -> DataFrame:
 
     def fetch(texts: pa.Table, asked: pa.Table) -> pa.Table:
         """The stretches that a shard asked for, cut out of their texts."""
-        cells = _read(asked.column("packed"), _CELL)
+        cells = _read(asked.column("packed"), _ASKED)
         rows = texts.column("row").to_numpy()
         order = np.argsort(rows, kind="stable")
         at = order[np.minimum(np.searchsorted(rows[order], cells["row"]), max(len(order) - 1, 0))] if len(order) else np.empty(0, int)
@@ -222,21 +230,18 @@ def repeated_spans(documents: DataFrame, length: int, parts: int) -> DataFrame:
         starts = offsets[at] + cells["start"]
         found = [data[s:e].tobytes() for s, e in zip(starts, starts + length + cells["extra"], strict=True)]
         return pa.table({
-            "anchor": cells["anchor"].astype(np.int64), "content": cells["content"].astype(np.int64), "doc": cells["doc"].copy(),
+            "shard": cells["shard"].copy(), "blocks": cells["blocks"].copy(), "content": cells["content"].astype(np.int64), "doc": cells["doc"].copy(),
             "row": cells["row"].copy(), "start": cells["start"].astype(np.int64), "stretch": pa.array(found, pa.binary()),
         })
 
     dealt = documents.select("row", "text").withColumn("part", F.pmod("row", F.lit(parts)).cast("int"))
     asked = gathered.where(f"kind = {ASKED}")
-    fetched = saved(
+    fetched = (
         dealt.groupBy("part").cogroup(asked.groupBy("part"))
-        .applyInArrow(fetch, "anchor long, content long, doc long, row long, start long, stretch binary")
+        .applyInArrow(fetch, "shard int, blocks int, content long, doc long, row long, start long, stretch binary")
     )
-    shards = F.pmod(F.xxhash64("anchor"), F.lit(8 * parts)).cast("int")
-    fetched = fetched.withColumn("shard", shards)
-    blocks = fetched.groupBy("shard").agg(F.ceil(F.sum(F.octet_length("stretch")) / BLOCK_BYTES).cast("int").alias("blocks"))
     tasks = (
-        fetched.join(blocks, "shard")
+        fetched
         .withColumn("block", F.pmod(F.xxhash64("content", F.lit(3)), F.col("blocks")).cast("int"))
         .withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)")))
         .select("shard", F.least("block", "other").alias("one"), F.greatest("block", "other").alias("two"), "block", "doc", "row", "start", "stretch")
