@@ -585,3 +585,14 @@ def late_load_report(spark, tables_dir):
 def channel_cohort_economics(spark, tables_dir):
     """Cohort economics per first-order month and acquisition channel."""
     return cohorts.cohort_economics(v4_of(_t(spark, tables_dir)), by=("cohort_month", "acquisition_channel"))
+
+
+def margin_bridge(spark, tables_dir):
+    from marginflow.plans.bridge import margin_bridge as run
+
+    return run(v3_of(_t(spark, tables_dir)))
+
+
+def subscriber_order_cadence(spark, tables_dir):
+    t = _t(spark, tables_dir)
+    return subs.subscriber_order_cadence(t.fact_subscriptions, t.fact_orders, t.fact_order_items)

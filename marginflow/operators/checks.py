@@ -429,23 +429,19 @@ CHECK_ORDER_CUSTOMERS_SQL = _parents_sql(
 )
 
 CHECK_ORDER_RECONCILIATION_SQL = """
-WITH l AS (
-    SELECT order_id, sum(gross_revenue) AS g, sum(discount_amount) AS d, sum(coalesce(coupon_amount, 0)) AS c,
-        sum(net_revenue_before_refunds) AS n, sum(quantity) AS u
-    FROM (SELECT DISTINCT order_item_id, order_id, gross_revenue, discount_amount, coupon_amount,
-                 net_revenue_before_refunds, quantity FROM fact_order_items)
-    GROUP BY order_id),
-o AS (SELECT DISTINCT order_id, gross_revenue, discounts, coupons, net_revenue_before_refunds, units FROM fact_orders),
-j AS (SELECT o.*, l.order_id AS lid, l.g, l.d, l.c, l.n, l.u FROM o LEFT JOIN l ON l.order_id = o.order_id)
-SELECT count(*) FILTER (WHERE lid IS NOT NULL)::BIGINT AS checked_orders,
-    count(*) FILTER (WHERE lid IS NOT NULL AND (coalesce(gross_revenue <> g, false) OR coalesce(discounts <> d, false)
-        OR coalesce(coupons <> c, false) OR coalesce(units <> u, false)))::BIGINT AS mismatched_orders,
-    count(*) FILTER (WHERE lid IS NOT NULL AND coalesce(net_revenue_before_refunds <> n, false))::BIGINT
-        AS net_mismatched_orders,
-    count(*) FILTER (WHERE lid IS NULL)::BIGINT AS orders_without_lines,
-    count(*) FILTER (WHERE lid IS NOT NULL AND (coalesce(gross_revenue <> g, false) OR coalesce(discounts <> d, false)
-        OR coalesce(coupons <> c, false) OR coalesce(units <> u, false))) = 0 AS passed
-FROM j
+WITH differences AS (
+    SELECT count(order_item_id) = 0 AS empty,
+        any_value(h.gross_revenue) <> sum(i.gross_revenue) OR any_value(h.discounts) <> sum(discount_amount)
+            OR any_value(h.coupons) <> sum(coalesce(coupon_amount, 0)) OR any_value(units) <> sum(quantity) AS header_off,
+        any_value(h.net_revenue_before_refunds) <> sum(i.net_revenue_before_refunds) AS net_off
+    FROM (SELECT row_number() OVER () AS header, * FROM (
+        SELECT DISTINCT order_id, gross_revenue, discounts, coupons, net_revenue_before_refunds, units FROM fact_orders)) h
+    LEFT JOIN (SELECT DISTINCT * EXCLUDE (loaded_at, product_id, unit_price) FROM fact_order_items) i USING (order_id)
+    GROUP BY header)
+SELECT count_if(NOT empty)::BIGINT AS checked_orders, count_if(NOT empty AND header_off)::BIGINT AS mismatched_orders,
+    count_if(NOT empty AND net_off)::BIGINT AS net_mismatched_orders, count_if(empty)::BIGINT AS orders_without_lines,
+    count_if(NOT empty AND header_off) = 0 AS passed
+FROM differences
 """
 
 SEGMENT_LTV_LIFT_SQL = _with("v4", """

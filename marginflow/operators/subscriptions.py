@@ -211,6 +211,42 @@ def customer_subscription_status(customers: DataFrame, subscriptions: DataFrame)
     )
 
 
+def subscriber_order_cadence(
+    subscriptions: DataFrame, orders: DataFrame, items: DataFrame, as_of="2025-12-31", low: float = 0.5, high: float = 1.5
+) -> DataFrame:
+    """Gaps between each subscription's renewal orders, against its billing frequency.
+
+    A renewal is a subscription order of the customer with a line of the
+    subscribed product, after the start and before a cancellation.  One row
+    per renewal, and a last one for the time since.  A gap above ``high``
+    billing periods is ``skipped``, one below ``low`` is ``doubled``.
+    """
+    subs = (
+        subscriptions.where(F.col("start_date") <= date_lit(as_of)).dropDuplicates(["subscription_id"])
+        .select("subscription_id", "customer_id", "product_id", "start_date", "cancellation_date", "billing_frequency_days")
+    )
+    bought = items.select("order_id", "product_id").distinct()
+    renewals = (
+        orders.where("is_subscription_order").select("order_id", "customer_id", "order_date").distinct()
+        .join(bought, "order_id").join(subs, ["customer_id", "product_id"])
+        .where((F.col("order_date") > F.col("start_date")) & (F.col("order_date") <= date_lit(as_of)))
+        .where(F.col("cancellation_date").isNull() | (F.col("order_date") < F.col("cancellation_date")))
+    )
+    own = ["subscription_id", "start_date", "billing_frequency_days"]
+    since = subs.select(*own, F.lit(None).cast("long").alias("order_id"), F.least(date_lit(as_of), "cancellation_date").alias("to_date"), F.lit(True).alias("last"))
+    rows = renewals.select(*own, "order_id", F.col("order_date").alias("to_date"), F.lit(False).alias("last")).unionByName(since)
+    order = Window.partitionBy("subscription_id").orderBy("last", "to_date", "order_id")
+    rows = rows.withColumn("gap_number", F.row_number().over(order).cast("int")).withColumn(
+        "from_date", F.coalesce(F.lag("to_date").over(order), "start_date")
+    )
+    gap = F.datediff("to_date", "from_date")
+    status = (
+        F.when(gap > high * F.col("billing_frequency_days"), "skipped").when(F.col("last"), "open")
+        .when(gap < low * F.col("billing_frequency_days"), "doubled").otherwise("on_time")
+    )
+    return rows.select("subscription_id", "gap_number", "order_id", "from_date", "to_date", gap.alias("gap_days"), status.alias("status"))
+
+
 def renewal_schedule(subscriptions: DataFrame, end="2025-12-31") -> DataFrame:
     """Billing dates every ``billing_frequency_days`` after the start.
 

@@ -8,7 +8,6 @@ product, yearly product trends, analyst signals and question routing.
 
 from __future__ import annotations
 
-import re
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -227,9 +226,8 @@ def analyst_signals(
 
 
 # Analyst topics and the keywords that select them, tested in this order on
-# the lower-cased question; the first topic with any keyword wins.  Each
-# keyword is a plain substring except "one.?time", a regular expression for
-# "one", at most one character, then "time".
+# the lower-cased question; the first topic with any keyword wins.  Keywords
+# are patterns: "one.?time" allows one character between its words.
 QUESTION_TOPICS: tuple[tuple[str, tuple[str, ...]], ...] = (
     ("next_steps", ("next", "recommend", "action", "should", "priorit")),
     ("subscribers", ("subscriber", "subscribe", "one.?time", "retention")),
@@ -238,12 +236,6 @@ QUESTION_TOPICS: tuple[tuple[str, tuple[str, ...]], ...] = (
     ("best_product", ("sku", "product", "contribution profit", "most profit")),
 )
 DEFAULT_TOPIC = "margin_decline"
-_REGEX_KEYWORDS = {"one.?time"}
-
-
-def _topic_pattern(keywords: tuple[str, ...]) -> str:
-    parts = [k if k in _REGEX_KEYWORDS else re.escape(k) for k in keywords]
-    return "(?s)" + "|".join(parts)
 
 
 def topic_of(text: F.Column) -> F.Column:
@@ -251,7 +243,7 @@ def topic_of(text: F.Column) -> F.Column:
     lowered = F.lower(text)
     expr = None
     for topic, keywords in QUESTION_TOPICS:
-        cond = lowered.rlike(_topic_pattern(keywords))
+        cond = lowered.rlike("(?s)" + "|".join(keywords))
         expr = F.when(cond, F.lit(topic)) if expr is None else expr.when(cond, F.lit(topic))
     return F.coalesce(expr.otherwise(F.lit(DEFAULT_TOPIC)), F.lit(DEFAULT_TOPIC))
 
@@ -300,6 +292,11 @@ def analyst_answers(signals: DataFrame) -> DataFrame:
     def txt(c: str):
         return F.coalesce(F.col(c), F.lit("n/a"))
 
+    def moved(c: str, up: str, down: str, unit: str):
+        """The change in words that follow its sign."""
+        size = F.concat(F.format_number(F.abs(F.col(c)) * 100, 1), F.lit(unit))
+        return F.coalesce(F.concat(F.when(F.col(c) < 0, down).otherwise(up), size), F.lit(f"{up}n/a{unit}"))
+
     answers = [
         ("next_steps", F.concat(
             F.lit("Prioritise "), txt("best_campaign"), F.lit(" (LTP:CAC "), num("best_ltp_cac"),
@@ -311,18 +308,17 @@ def analyst_answers(signals: DataFrame) -> DataFrame:
             F.lit("% against "), pct("one_repeat"), F.lit("%."))),
         ("spend_curve", F.concat(
             F.lit("The most efficient campaign is "), txt("best_campaign"), F.lit(" at an LTP:CAC of "),
-            num("best_ltp_cac"), F.lit("; weekly CAC rises as spend climbs past the efficient band."))),
+            num("best_ltp_cac"), F.lit("."))),
         ("growth_risk", F.concat(
-            txt("hero"), F.lit(" grew revenue by "), pct("hero_growth"), F.lit("% while its margin moved "),
-            F.coalesce(F.format_number(F.col("hero_margin_change") * 100, 1), F.lit("n/a")),
-            F.lit(" points."))),
+            txt("hero"), moved("hero_growth", " grew revenue by ", " lost revenue of ", "%"),
+            F.lit(" and"), moved("hero_margin_change", " gained ", " lost ", " points of margin"), F.lit("."))),
         ("best_product", F.concat(
             txt("best_product"), F.lit(" made the most contribution profit: "), num("best_profit"),
             F.lit("."))),
         ("margin_decline", F.concat(
-            F.lit("Margin pressure comes from "), txt("hero"), F.lit(" (margin "), pct("hero_margin"),
-            F.lit("%, change "), F.coalesce(F.format_number(F.col("hero_margin_change") * 100, 1), F.lit("n/a")),
-            F.lit(" points) and refunds on "), txt("risk"), F.lit("."))),
+            txt("hero"), F.lit(" has a margin of "), pct("hero_margin"), F.lit("% and"),
+            moved("hero_margin_change", " gained ", " lost ", " points over the year"), F.lit("; "), txt("risk"),
+            F.lit(" has the highest refund rate, "), pct("risk_refund_rate"), F.lit("%."))),
     ]
     return figures.select(
         F.explode(

@@ -1,18 +1,14 @@
 """Quarantine of raw fact rows: NULL keys, repeated copies and orphans.
 
 A row is tagged with the first reason that applies: ``null_key`` (its id is
-NULL), ``duplicate`` (an exact copy of an earlier row; one copy of each set
-stays), ``orphan`` (its parent is unknown), else it is clean.  The keeper of a
-set of copies is its lowest row number, found with a map-side combined
-``min`` per distinct row, so a huge set of copies is reduced before any
-shuffle; tagging the copies is then an equi-join on the row's values, which
-adaptive execution splits when one set is very large.
+NULL), ``duplicate`` (an exact copy of another row; one copy of each set
+stays), ``orphan`` (its parent is unknown), else it is clean.  One aggregate
+per table counts the copies of each distinct row, combined before the
+shuffle; since copies are identical, any of them can be the one that stays.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
@@ -24,26 +20,23 @@ from marginflow.sources.tables import Tables
 REASONS = ("null_key", "duplicate", "orphan")
 
 
+#: Copies are written out again in lists of at most this length.
+_COPIES = 10_000
+
+
 def tag_rows(df: DataFrame, parents: DataFrame, child_col: str, parent_col: str) -> DataFrame:
     """``df`` with a ``reason`` column: a quarantine reason, or ``clean``."""
     cols = df.columns
-    key = cols[0]
-    numbered = df.withColumn("_row", F.monotonically_increasing_id())
-    keepers = numbered.groupBy(*cols).agg(F.min("_row").alias("_keeper"))
-    keepers = keepers.select(*[F.col(c).alias(f"_k{i}") for i, c in enumerate(cols)], "_keeper")
-    same = reduce(
-        lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"_k{i}")) for i, c in enumerate(cols)]
-    )
-    with_keeper = numbered.join(keepers, same, "left").select(*cols, "_row", "_keeper")
+    counted = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
     known = parents.select(F.col(parent_col).alias("_parent")).where(F.col("_parent").isNotNull()).distinct()
-    tagged = with_keeper.join(known, F.col(child_col) == F.col("_parent"), "left")
-    reason = (
-        F.when(F.col(key).isNull(), F.lit("null_key"))
-        .when(F.col("_row") != F.col("_keeper"), F.lit("duplicate"))
-        .when(F.col("_parent").isNull(), F.lit("orphan"))
-        .otherwise(F.lit("clean"))
+    tagged = counted.join(known, F.col(child_col) == F.col("_parent"), "left").withColumn(
+        "_first",
+        F.when(F.col(cols[0]).isNull(), "null_key").when(F.col("_parent").isNull(), "orphan").otherwise("clean"),
     )
-    return tagged.select(*cols, reason.alias("reason"))
+    lists = tagged.withColumn("_list", F.explode(F.expr(f"sequence(0L, (_copies - 1) div {_COPIES})")))
+    rows = lists.withColumn("_at", F.explode(F.expr(f"sequence(_list * {_COPIES}, least(_copies, (_list + 1) * {_COPIES}) - 1)")))
+    reason = F.when((F.col("_at") > 0) & (F.col("_first") != "null_key"), "duplicate").otherwise(F.col("_first"))
+    return rows.select(*cols, reason.alias("reason"))
 
 
 _COUNTS = StructType(
@@ -64,11 +57,13 @@ def quarantine_raw_rows(spark: SparkSession, tables_dir: str, out_dir: str) -> D
     for table in FACTS:
         child_col, parent_table, parent_col = FACT_PARENTS[table]
         tagged = tag_rows(tables[table], tables[parent_table], child_col, parent_col)
+        tagged = tagged.withColumn("table_name", F.lit(table))
         path = f"{out_dir}/{table}"
         replace_output(
             spark, path, lambda: tagged.write.mode("overwrite").partitionBy("reason").parquet(path)
         )
-        written = spark.read.parquet(path)
+        # With the schema given, a table without rows reads back as well.
+        written = spark.read.schema(tagged.schema).parquet(path)
         results.append(
             written.where(F.col("reason") != "clean")
             .groupBy("reason")

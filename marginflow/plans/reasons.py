@@ -17,12 +17,12 @@ from marginflow.functions.columns import money_sum, ratio
 
 def reason_code(col: Column) -> Column:
     """A reason folded to its code: lower case, trimmed, separators as ``_``."""
-    return F.regexp_replace(F.lower(F.trim(col)), r"[\s_\-]+", "_")
+    return F.trim(F.regexp_replace(F.lower(col), r"[\s_\-]+", "_"), F.lit("_"))
 
 
 def reason_text(col: Column) -> Column:
     """Free text folded for grouping: lower case, trimmed, single spaces."""
-    return F.regexp_replace(F.lower(F.trim(col)), r"\s+", " ")
+    return F.trim(F.regexp_replace(F.lower(col), r"\s+", " "))
 
 
 def refund_reason_mix(refunds: DataFrame) -> DataFrame:
@@ -63,7 +63,7 @@ REFUND_REASON_MIX_SQL = r"""
 WITH r AS (SELECT * FROM fact_refunds QUALIFY row_number() OVER (PARTITION BY refund_id) = 1),
 m AS (
     SELECT date_trunc('month', refund_date)::DATE AS refund_month, product_id,
-        regexp_replace(lower(trim(refund_reason)), '[\s_\-]+', '_', 'g') AS reason_code,
+        trim(regexp_replace(lower(refund_reason), '[\s_\-]+', '_', 'g'), '_') AS reason_code,
         count(*)::BIGINT AS refunds, sum(refund_amount)::DECIMAL(22,2) AS refund_amount
     FROM r GROUP BY ALL)
 SELECT *, refunds::DOUBLE / sum(refunds) OVER (PARTITION BY refund_month, product_id)::DOUBLE AS share FROM m
@@ -72,7 +72,7 @@ SELECT *, refunds::DOUBLE / sum(refunds) OVER (PARTITION BY refund_month, produc
 CANCELLATION_REASONS_SQL = r"""
 WITH c AS (
     SELECT date_trunc('month', cancellation_date)::DATE AS cancellation_month,
-        regexp_replace(lower(trim(cancellation_reason)), '\s+', ' ', 'g') AS reason,
+        trim(regexp_replace(lower(cancellation_reason), '\s+', ' ', 'g')) AS reason,
         count(*)::BIGINT AS cancellations
     FROM fact_subscriptions WHERE cancellation_date IS NOT NULL GROUP BY ALL)
 SELECT *, cancellations::DOUBLE / sum(cancellations) OVER (PARTITION BY cancellation_month)::DOUBLE AS share FROM c

@@ -16,6 +16,7 @@ import sys
 from collections.abc import Callable
 from dataclasses import dataclass, field
 
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StringType, StructField, StructType
@@ -69,17 +70,19 @@ MESSAGES = {
     "event_margin_compression": "Deep-discount event days have a lower margin than other fourth-quarter days.",
     "growth_with_margin_decline": "The named SKU grew revenue while its margin fell.",
     "coupon_economics": "The coupon campaign over-indexes on subscribers yet trails the benchmark's LTP.",
-    "cac_spike": "The named campaign week's CAC spikes above its neighbours.",
+    "cac_spike": "The named week of the campaign, or any week if none is named, has a CAC far above its neighbours.",
     "check_acquisition_allocation": "Allocated acquisition cost matches campaign-day spend.",
 }
 
 CHECK_NAMES = tuple(MESSAGES)
 
 
-def _verdict(df: DataFrame, subject: F.Column | None = None) -> DataFrame:
-    """One row: true only if the check yields rows and every verdict is true."""
+def _verdict(df: DataFrame, subject: F.Column | None = None, one_is_enough: bool = False) -> DataFrame:
+    """One row: true only if the check yields rows and every verdict (or at least one) is true."""
     if subject is not None:
         df = df.where(subject)
+    if one_is_enough:
+        return df.agg((F.count(F.when(F.col("passed"), F.lit(1))) > 0).alias("passed"))
     return df.agg(
         F.when(F.count(F.lit(1)) == 0, F.lit(False))
         .otherwise(F.count(F.when(F.col("passed"), F.lit(1))) == F.count(F.lit(1)))
@@ -152,7 +155,9 @@ def check_plans(tables: Tables, s: ValidationSubjects) -> dict[str, Callable[[],
             campaign(s.coupon_campaign),
         ),
         "cac_spike": lambda: _verdict(
-            checks.cac_spike(v8, th.get("radius_days", 21), th.get("spike_factor", 1.7)), spike_subject
+            checks.cac_spike(v8, th.get("radius_days", 21), th.get("spike_factor", 1.7)),
+            spike_subject,
+            one_is_enough=not s.spike_week,
         ),
         "check_acquisition_allocation": lambda: _verdict(
             checks.check_acquisition_allocation(t.fact_customer_acquisition, t.fact_ad_performance)
@@ -192,15 +197,15 @@ def run_data_validation(spark: SparkSession, tables: Tables, subjects: Validatio
     """
     try:
         rows = [tuple(r) for r in validation_verdicts(tables, subjects).collect()]
-    except Exception:
+    except PySparkException:
         rows = []
         for name, build in check_plans(tables, subjects).items():
             try:
                 verdict = build().collect()
-                passed = bool(verdict and verdict[0]["passed"])
-            except Exception:
-                passed = False
-            rows.append((name, passed, MESSAGES[name]))
+                rows.append((name, bool(verdict and verdict[0]["passed"]), MESSAGES[name]))
+            except PySparkException as error:
+                reason = (str(error).strip().splitlines() or [type(error).__name__])[0]
+                rows.append((name, False, f"{MESSAGES[name]} Could not be decided: {reason}"))
     return spark.createDataFrame(rows, _RESULT)
 
 

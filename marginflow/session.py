@@ -22,6 +22,9 @@ ADAPTIVE_SETTINGS = {
     # afterwards: the roll-ups after the joins combine map-side, so the extra
     # exchange is small, while an unsplit hot key would stall one task.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Streaming state grows with the ids seen; keep it on disk, not on the heap.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     # Business dates carry no time of day; pin the zone so timestamps such as
     # loaded_at never shift between machines.
     "spark.sql.session.timeZone": "UTC",

@@ -9,10 +9,11 @@ with an error that names the table: nothing is silently dropped or cast.
 from __future__ import annotations
 
 from collections.abc import Iterable
+from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.types import DecimalType, LongType, StringType, StructField, StructType
 
 from marginflow.sources.schemas import RAW_SCHEMAS, RAW_TABLES
 from marginflow.sources.sinks import replace_output
@@ -48,14 +49,22 @@ def _type_mismatches(table: str, found: StructType) -> list[str]:
 
 
 def read_typed_parquet(spark: SparkSession, path: str, table: str) -> DataFrame:
-    """A Parquet table whose file schema must equal the declared one."""
+    """A Parquet table, each of whose files must have the declared schema.
+
+    Reading takes one file's schema for the whole table, and a column that
+    another file lacks would turn into NULL; so every footer is compared,
+    several at a time.
+    """
     try:
         df = spark.read.parquet(path)
+        files = df.inputFiles()
+        with ThreadPoolExecutor(16) as pool:
+            schemas = list(pool.map(lambda file: spark.read.parquet(file).schema, files)) or [df.schema]
     except Exception as exc:
         raise IngestError(table, f"cannot read {path}: {exc}") from exc
-    problems = _type_mismatches(table, df.schema)
-    if problems:
-        raise IngestError(table, "; ".join(problems))
+    for file, schema in zip(files or [path], schemas, strict=True):
+        if problems := _type_mismatches(table, schema):
+            raise IngestError(table, f"{file}: " + "; ".join(problems))
     return df
 
 
@@ -63,9 +72,14 @@ def read_typed_csv(spark: SparkSession, path: str, table: str, header: bool = Fa
     """Headerless (by default) CSV read into the declared schema; empty fields are NULL.
 
     ``FAILFAST`` makes a malformed value fail the read instead of becoming NULL.
+    Money is read with more decimals than it may have, and a value that does
+    not fit its declared type fails the read instead of being rounded.
     """
-    return (
-        spark.read.schema(RAW_SCHEMAS[table])
+    declared = RAW_SCHEMAS[table]
+    money = {f.name: f.dataType for f in declared.fields if isinstance(f.dataType, DecimalType)}
+    wide = StructType([StructField(f.name, DecimalType(38, 12) if f.name in money else f.dataType) for f in declared.fields])
+    read = (
+        spark.read.schema(wide)
         .option("header", str(header).lower())
         .option("nullValue", "")
         .option("escape", '"')
@@ -74,6 +88,16 @@ def read_typed_csv(spark: SparkSession, path: str, table: str, header: bool = Fa
         .csv(path)
     )
 
+    def exact(name: str) -> Column:
+        if name not in money:
+            return F.col(name)
+        fitted = F.col(name).try_cast(money[name])
+        wrong = F.col(name).isNotNull() & (fitted.isNull() | (fitted != F.col(name)))
+        message = F.concat(F.lit(f"{table}.{name} does not fit {money[name].simpleString()}: "), F.col(name).cast("string"))
+        return F.when(wrong, F.raise_error(message).cast(money[name])).otherwise(fitted).alias(name)
+
+    return read.select(*(exact(f.name) for f in declared.fields))
+
 
 def write_parquet(df: DataFrame, path: str, month_of: str | None = None) -> None:
     """Replace ``path`` with the table as ZSTD Parquet; an empty table keeps its schema.

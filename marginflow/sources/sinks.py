@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 MARKER = "_MARGINFLOW_OUTPUT"
 
@@ -24,14 +24,49 @@ def _fs(spark: SparkSession, path: str):
     return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jvm
 
 
+def _pending(path: str) -> str:
+    """The note, beside an output, that this library is writing it."""
+    parent, _, name = path.rstrip("/").rpartition("/")
+    return f"{parent}/_{name.replace('=', '-')}.pending"
+
+
 def replace_output(spark: SparkSession, path: str, write: Callable[[], None]) -> None:
-    """Run ``write`` (an overwrite of ``path``) only if ``path`` is ours or absent."""
+    """Run ``write`` (an overwrite of ``path``) only if ``path`` is ours or absent.
+
+    Ownership is noted beside the folder before anything is written, so a
+    rerun after a stop recognises the half-written output as its own.  The
+    finished output carries the marker itself and the note goes.
+    """
     p, fs, jvm = _fs(spark, path)
-    if fs.exists(p):
-        marker = jvm.org.apache.hadoop.fs.Path(p, MARKER)
-        if fs.getFileStatus(p).isDirectory() and not fs.exists(marker) and len(fs.listStatus(p)) > 0:
-            raise ForeignOutputError(f"refusing to replace {path}: it was not written by marginflow")
+    marker, pending = jvm.org.apache.hadoop.fs.Path(p, MARKER), jvm.org.apache.hadoop.fs.Path(_pending(path))
+    if fs.exists(p) and not fs.exists(pending):
         if not fs.getFileStatus(p).isDirectory():
             raise ForeignOutputError(f"refusing to replace the file {path}")
+        if not fs.exists(marker) and len(fs.listStatus(p)) > 0:
+            raise ForeignOutputError(f"refusing to replace {path}: it was not written by marginflow")
+    fs.create(pending, True).close()
     write()
-    fs.create(jvm.org.apache.hadoop.fs.Path(p, MARKER), True).close()
+    fs.create(marker, True).close()
+    fs.delete(pending, False)
+
+
+def write_text_file(document: DataFrame, path: str) -> None:
+    """Write a one-row text DataFrame as a single file at ``path``.
+
+    Spark writes its part file into a folder beside it, whose content is then
+    streamed into the file.  Only a missing file or an earlier one of ours,
+    known by its folder of parts, is replaced.
+    """
+    spark = document.sparkSession
+    parent, _, name = path.rstrip("/").rpartition("/")
+    parts = f"{parent}/_{name}.parts"
+    p, fs, jvm = _fs(spark, path)
+    folder = jvm.org.apache.hadoop.fs.Path(parts)
+    if fs.exists(p) and not fs.exists(jvm.org.apache.hadoop.fs.Path(folder, MARKER)) and not fs.exists(jvm.org.apache.hadoop.fs.Path(_pending(parts))):
+        raise ForeignOutputError(f"refusing to replace {path}: it was not written by marginflow")
+    replace_output(spark, parts, lambda: document.coalesce(1).write.mode("overwrite").text(parts))
+    out = fs.create(p, True)
+    for status in fs.listStatus(folder):
+        if status.getPath().getName().startswith("part-"):
+            jvm.org.apache.hadoop.io.IOUtils.copyBytes(fs.open(status.getPath()), out, 65536, False)
+    out.close()

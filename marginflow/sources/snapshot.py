@@ -15,7 +15,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marginflow.sources.sinks import replace_output
+from marginflow.sources.sinks import write_text_file
 
 _JSON_OPTIONS = {"ignoreNullFields": "false", "dateFormat": "yyyy-MM-dd"}
 
@@ -90,4 +90,4 @@ def build_snapshot(
 
 def write_snapshot(document: DataFrame, path: str) -> None:
     """Write the one-row document as a single JSON text file, replacing earlier output."""
-    replace_output(document.sparkSession, path, lambda: document.coalesce(1).write.mode("overwrite").text(path))
+    write_text_file(document, path)

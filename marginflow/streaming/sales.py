@@ -47,6 +47,8 @@ _LEDGER_SCHEMA = StructType(
         StructField("refund_amount", MONEY_SUM),
     ]
 )
+
+
 def stream_daily_sales(
     spark: SparkSession,
     lines_path: str,
@@ -67,7 +69,7 @@ def stream_daily_sales(
     """
     pairs_t = BatchTable(spark, f"{state_root}/completed_lines", _PAIR_SCHEMA)
     lines = (
-        read_stream(spark, "fact_order_items", lines_path, max_files_per_trigger)
+        read_stream(spark, "fact_order_items", lines_path, f"{checkpoint}-landed", max_files_per_trigger)
         .where(F.col("order_item_id").isNotNull())
         .dropDuplicates(["order_item_id"])
         .select(
@@ -82,7 +84,7 @@ def stream_daily_sales(
         )
     )
     orders = (
-        read_stream(spark, "fact_orders", orders_path, max_files_per_trigger)
+        read_stream(spark, "fact_orders", orders_path, f"{checkpoint}-landed", max_files_per_trigger)
         .where(F.col("order_id").isNotNull())
         .dropDuplicates(["order_id"])
         .select("order_id", "order_date")
@@ -119,7 +121,7 @@ def stream_refund_ledger(
     (checkpointed with the query), and the aggregate per month and product is
     small, so each micro-batch rewrites the complete result.
     """
-    refunds = read_stream(spark, "fact_refunds", refunds_path, max_files_per_trigger)
+    refunds = read_stream(spark, "fact_refunds", refunds_path, f"{checkpoint}-landed", max_files_per_trigger)
     ledger = (
         refunds.where(F.col("refund_id").isNotNull())
         .dropDuplicates(["refund_id"])

@@ -11,11 +11,14 @@ partition discovery.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from marginflow.sources.sinks import replace_output
+from marginflow.sources.schemas import RAW_SCHEMAS
+from marginflow.sources.sinks import MARKER, replace_output
 
 
 def _fs_path(spark: SparkSession, path: str):
@@ -29,22 +32,29 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def is_directory(spark: SparkSession, path: str) -> bool:
-    p, fs = _fs_path(spark, path)
-    return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
-
-
-def stream_source_path(spark: SparkSession, path: str) -> str:
-    """A path the file stream source accepts for a table stored as a folder or one file.
+def land_deliveries(spark: SparkSession, table: str, path: str, landing: str) -> str:
+    """Copy every new or changed file of a table into ``landing``; returns the stream's folder.
 
-    The stream source lists a folder; a single-file table is addressed with a
-    glob that matches exactly that file.
+    A streaming source remembers files by name, and a replayed batch must see
+    the rows it saw before, though a nightly export replaces its files.  So
+    each version of a file, told by path, size and time, is landed once in a
+    folder of its own, which never changes afterwards.
     """
-    path = path.rstrip("/")
-    if is_directory(spark, path):
-        return path
-    parent, _, name = path.rpartition("/")
-    return f"{parent}/{{{name}}}"
+    folder = f"{landing.rstrip('/')}/{table}"
+    p, fs = _fs_path(spark, path)
+    jvm = spark.sparkContext._jvm
+    fs.mkdirs(jvm.org.apache.hadoop.fs.Path(folder))
+    files = fs.listStatus(p) if fs.exists(p) else []
+    for file in sorted(files, key=lambda f: (f.getModificationTime(), f.getPath().getName())):
+        if file.isDirectory() or file.getPath().getName().startswith(("_", ".")):
+            continue
+        name = str(file.getPath())
+        version = hashlib.sha256(f"{name} {file.getLen()} {file.getModificationTime()}".encode()).hexdigest()[:24]
+        landed = f"{folder}/{version}"
+        if not path_exists(spark, f"{landed}/{MARKER}"):
+            rows = spark.read.schema(RAW_SCHEMAS[table]).parquet(name)
+            replace_output(spark, landed, lambda rows=rows, landed=landed: rows.write.mode("overwrite").parquet(landed))
+    return folder
 
 
 class BatchTable:

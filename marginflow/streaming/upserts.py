@@ -3,7 +3,8 @@
 Both jobs run a Structured Streaming query over the raw table's files with
 ``foreachBatch``; the query's checkpoint records progress, so a restart
 resumes after the last committed batch and replays an unfinished one into
-the same output folder.
+the same output folder.  A file delivered again under its old name is a new
+delivery when its size or time has changed.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 
 from marginflow.functions.dedupe import AD_KEY, latest_by
 from marginflow.sources.schemas import RAW_SCHEMAS
-from marginflow.streaming.stores import BatchTable, stream_source_path
+from marginflow.streaming.stores import BatchTable, land_deliveries
 
 
 def _run(stream: DataFrame, handler, checkpoint: str) -> None:
@@ -29,11 +30,13 @@ def _run(stream: DataFrame, handler, checkpoint: str) -> None:
         query.stop()
 
 
-def read_stream(spark: SparkSession, table: str, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    reader = spark.readStream.schema(RAW_SCHEMAS[table])
+def read_stream(spark: SparkSession, table: str, path: str, landing: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The table's deliveries as a stream, from the folder where they are landed."""
+    landed = land_deliveries(spark, table, path, landing)
+    reader = spark.readStream.schema(RAW_SCHEMAS[table]).option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(stream_source_path(spark, path))
+    return reader.parquet(landed)
 
 
 def upsert_order_lines(
@@ -54,7 +57,7 @@ def upsert_order_lines(
     schema = RAW_SCHEMAS["fact_order_items"]
     current = BatchTable(spark, target_root, schema)
     first_seen = (
-        read_stream(spark, "fact_order_items", source_path, max_files_per_trigger)
+        read_stream(spark, "fact_order_items", source_path, f"{checkpoint}-landed", max_files_per_trigger)
         .where(F.col("order_item_id").isNotNull())
         .dropDuplicates(["order_item_id"])
     )
@@ -81,7 +84,7 @@ def merge_ad_restatements(
     others = [f.name for f in schema.fields if f.name not in AD_KEY]
     statements = BatchTable(spark, target_root, schema)
     latest = (
-        read_stream(spark, "fact_ad_performance", source_path, max_files_per_trigger)
+        read_stream(spark, "fact_ad_performance", source_path, f"{checkpoint}-landed", max_files_per_trigger)
         .groupBy(*AD_KEY)
         .agg(F.max_by(F.struct(*others), F.col("loaded_at")).alias("_row"))
         .select(*AD_KEY, *[F.col(f"_row.{c}").alias(c) for c in others])

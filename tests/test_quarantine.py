@@ -2,7 +2,7 @@
 
 import tempfile
 
-from marginflow.plans.quarantine import quarantine_raw_rows
+from marginflow.plans.quarantine import quarantine_raw_rows, tag_rows
 from marginflow.sources.schemas import FACT_PARENTS, FACTS
 from tests.compare import duckdb_rows
 
@@ -31,3 +31,11 @@ def test_quarantine_counts(spark, odd_dir):
     assert got == _expected(odd_dir)
     clean = spark.read.parquet(f"{out}/fact_orders").where("reason = 'clean'")
     assert clean.count() == clean.dropDuplicates(["order_id"]).count()
+
+
+def test_copies_and_empty_tables(spark):
+    parents = spark.createDataFrame([(1,)], "id long")
+    rows = spark.range(25_000).selectExpr("7L as fee_id", "1L as parent")
+    tagged = {r["reason"]: r["count"] for r in tag_rows(rows, parents, "parent", "id").groupBy("reason").count().collect()}
+    assert tagged == {"clean": 1, "duplicate": 24_999}
+    assert tag_rows(rows.limit(0), parents, "parent", "id").count() == 0

@@ -1,6 +1,5 @@
 """Typed ingestion, publishing and the dashboard snapshot."""
 
-import glob
 import json
 import os
 import tempfile
@@ -74,9 +73,8 @@ def test_snapshot_is_one_json_document_with_explicit_nulls(spark, sf_small):
     campaign = spark.read.parquet(f"{sf_small}/dim_campaigns.parquet").agg(F.min("campaign_id")).collect()[0][0]
     doc = export_dashboard_snapshot(spark, sf_small, out, campaign).collect()
     assert len(doc) == 1
-    files = [f for f in glob.glob(f"{out}/part-*") if os.path.getsize(f) > 0]
-    assert len(files) == 1
-    parsed = json.loads(open(files[0]).read())
+    assert os.path.isfile(out)
+    parsed = json.loads(open(out).read())
     assert set(parsed) == {"meta", "snapshot", "monthly", "products", "customerSegments", "channels",
                            "campaigns", "spendCurve", "cohorts", "events"}
     months = [m["month"] for m in parsed["monthly"]]
@@ -116,3 +114,43 @@ def test_outputs_never_replace_a_folder_they_did_not_write(spark, sf_small):
     write_parquet(orders, ours)
     write_parquet(orders, ours)
     assert spark.read.parquet(ours).count() == orders.count()
+
+
+def test_a_rerun_replaces_what_a_stopped_write_left(spark, sf_small):
+    from marginflow.sources.sinks import replace_output
+
+    out = os.path.join(tempfile.mkdtemp(prefix="stopped-"), "fact_orders.parquet")
+    orders = read_table(spark, sf_small, "fact_orders")
+
+    def stopped():
+        orders.limit(5).write.mode("overwrite").parquet(out)
+        raise KeyboardInterrupt
+
+    with pytest.raises(KeyboardInterrupt):
+        replace_output(spark, out, stopped)
+    replace_output(spark, out, lambda: orders.write.mode("overwrite").parquet(out))
+    assert spark.read.parquet(out).count() == orders.count()
+
+
+def test_ingest_compares_the_schema_of_every_file(spark, sf_small):
+    from marginflow.sources.ingest import read_typed_parquet
+
+    path = os.path.join(tempfile.mkdtemp(prefix="two-files-"), "dim_customers.parquet")
+    customers = read_table(spark, sf_small, "dim_customers")
+    customers.coalesce(1).write.parquet(path)
+    customers.limit(3).drop("customer_type", "acquisition_event").coalesce(1).write.mode("append").parquet(path)
+    with pytest.raises(IngestError, match="dim_customers.*missing column"):
+        read_typed_parquet(spark, path, "dim_customers")
+
+
+def test_csv_money_with_too_many_decimals_fails(spark):
+    path = os.path.join(tempfile.mkdtemp(prefix="money-"), "fact_amazon_fees.csv")
+    for amount, fits in (("12.34", True), ("12.349", False)):
+        with open(path, "w") as fh:
+            fh.write(f"1,2,3,P0001,2024-01-01,referral_fee,{amount}\n")
+        rows = read_typed_csv(spark, path, "fact_amazon_fees")
+        if fits:
+            assert str(rows.collect()[0]["fee_amount"]) == amount
+        else:
+            with pytest.raises(Exception, match="12.349"):
+                rows.collect()

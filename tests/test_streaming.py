@@ -123,3 +123,19 @@ def test_merge_ad_restatements_replay_after_crash(spark, odd_dir, feeds):
     sql = """SELECT DISTINCT * FROM fact_ad_performance QUALIFY loaded_at = max(loaded_at)
              OVER (PARTITION BY date_day, campaign_id, product_id)"""
     assert_same_rows(got, odd_dir, sql)
+
+
+def test_a_file_delivered_again_under_its_name_is_read(spark, odd_dir):
+    work = tempfile.mkdtemp(prefix="again-")
+    refunds = spark.read.schema(RAW_SCHEMAS["fact_refunds"]).parquet(f"{odd_dir}/fact_refunds.parquet")
+    args = (spark, f"{work}/fact_refunds.parquet", f"{work}/ledger", f"{work}/cp")
+
+    def deliver(rows, name):
+        rows.coalesce(1).write.parquet(f"{work}/{name}")
+        part = [f for f in os.listdir(f"{work}/{name}") if f.endswith(".parquet")][0]
+        os.replace(f"{work}/{name}/{part}", f"{work}/fact_refunds.parquet")
+
+    deliver(refunds.limit(20), "first")
+    sales.stream_refund_ledger(*args).collect()
+    deliver(refunds, "second")
+    assert_same_rows(sales.stream_refund_ledger(*args), odd_dir, REFUND_LEDGER_SQL)
