@@ -32,6 +32,8 @@ from marginflow.llm.components import saved
 STEP = 4
 #: Stop generating patterns when the plan is this close to the best possible.
 GAP = 0.001
+#: Patterns tried at most.  Every plan packs all items; further rounds only save padding.
+ROUNDS = 400
 #: Ranks are counted in so many parts of each length class, to split a hot class.
 PARTS = 64
 REMEMBERED = 500_000
@@ -103,7 +105,9 @@ def pack_histogram(needed: np.ndarray, capacity: int) -> list[tuple[np.ndarray,
     # New patterns are priced near the best known prices, which keeps them full.
     center = sizes[present] / capacity
     bound, pull = center @ needed[present], 0.9
-    while bound < amounts.sum() * (1 - GAP):
+    for _ in range(ROUNDS):
+        if bound >= amounts.sum() * (1 - GAP):
+            break
         prices = inverse.sum(0)
         values = np.zeros(len(needed))
         values[present] = np.maximum(pull * center + (1 - pull) * prices, 0)

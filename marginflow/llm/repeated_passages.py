@@ -291,9 +291,10 @@ def remove_repeated_passages(documents: DataFrame, length: int = 100) -> DataFra
     rows that share an id count as one document, and null ids come last.
 
     Adds ``n_bytes``, ``n_removed``, ``n_spans`` (runs removed) and ``kept``
-    (the remaining bytes; a cut can split a character).
+    (the remaining bytes; a cut can split a character); they replace given
+    columns of these names.
     """
-    names = [c for c in documents.columns if c != "text"]
+    names = [c for c in documents.columns if c not in ("text", "n_bytes", "n_removed", "n_spans", "kept")]
     keyed = documents.select(
         F.struct(*(F.col(f"`{c}`") for c in names)).alias("given"),
         F.coalesce(F.col("doc_id").cast("long"), F.lit(2**63 - 1)).alias("doc_id"),
