@@ -159,7 +159,9 @@ def test_patterns_pack_every_item_within_capacity():
     plan = packing.pack_histogram(needed, 128)
     sizes = np.arange(1, 129)
     assert (sum(p * n for p, n in plan) == needed).all() and all(p @ sizes <= 128 for p, _ in plan)
-    assert sum(n for _, n in plan) * 128 <= 1.03 * (needed @ sizes)
+    # No plan needs less than the volume, nor can two items above half the capacity share a sequence.
+    least = max(needed @ sizes / 128, needed[64:].sum() + needed[63] / 2)
+    assert sum(n for _, n in plan) <= 1.01 * least
 
 
 @pytest.mark.parametrize(
