@@ -5,9 +5,10 @@ text, the probabilities of the categories before it.  For training these are
 out-of-fold predictions, so a later model learns how far to trust an earlier
 one on texts it has not seen.
 
-The text enters as the presence of telling terms: words and word beginnings
-that are far more frequent in documents labelled toxic.  Beginnings catch the
-endings and compounds of inflected languages.
+The text enters as the presence of telling terms, and as their share of the
+text.  Telling terms are words and word beginnings that are far more frequent in
+documents labelled toxic.  Beginnings catch the endings and compounds of
+inflected languages; the share tells a chance hit in a long text from abuse.
 """
 
 from __future__ import annotations
@@ -31,6 +32,8 @@ FOLDS = 5
 #: In prediction order; :func:`category_labels` says what they mean.
 CATEGORIES = ("insistent", "dense", "toxic")
 _PREFIXES = (3, 4, 5, 6)
+#: Shares of telling terms are told apart from about one in this many terms.
+SHARE_SCALE = 200
 
 
 def term_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -48,8 +51,8 @@ def term_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
 class ToxicityChain:
     """The telling terms and the fitted models of all categories."""
 
-    def __init__(self, texts: list[np.ndarray], toxic: np.ndarray):
-        """``texts`` holds the distinct term hashes of each training text."""
+    def __init__(self, texts: list[np.ndarray], counts: list[np.ndarray], toxic: np.ndarray):
+        """``texts`` holds the distinct term hashes of each training text, ``counts`` how often each occurs there."""
         sizes = [len(t) for t in texts]
         every = np.concatenate([*texts, np.empty(0, np.uint64)])
         terms, ids = np.unique(every, return_inverse=True)
@@ -61,7 +64,7 @@ class ToxicityChain:
         self.terms = np.sort(terms[order[(in_toxic[order] >= 3) & (in_toxic[order] / bad > 8 * in_clean[order] / good)]])
         self.models: list[tuple[np.ndarray, float]] = []
         rows = np.repeat(np.arange(len(texts)), sizes)
-        x = self.presence(every, rows, len(texts))
+        x = self.features(every, np.concatenate([*counts, np.empty(0, np.uint32)]), rows, len(texts))
         fold = np.arange(len(texts)) % FOLDS
         for y in category_labels(x, toxic, np.array(sizes)):
             unseen = np.zeros(len(y))
@@ -71,9 +74,9 @@ class ToxicityChain:
             self.models.append(fit_lasso_logistic(x, y, PENALTY))
             x = np.column_stack([x, unseen])
 
-    def presence(self, hashes: np.ndarray, rows: np.ndarray, n: int) -> np.ndarray:
-        """Which telling terms occur in each of ``n`` texts."""
-        out = np.zeros((n, len(self.terms)))
+    def features(self, hashes: np.ndarray, counts: np.ndarray, rows: np.ndarray, n: int) -> np.ndarray:
+        """Which telling terms occur in each of ``n`` texts, and in the last column their share on a log scale."""
+        out = np.zeros((n, len(self.terms) + 1))
         if len(self.terms):
             # A small table rules most words out before the exact look-up.
             low = np.zeros(1 << 20, bool)
@@ -81,12 +84,16 @@ class ToxicityChain:
             maybe = np.flatnonzero(low[hashes & np.uint64((1 << 20) - 1)])
             at = np.minimum(np.searchsorted(self.terms, hashes[maybe]), len(self.terms) - 1)
             hit = self.terms[at] == hashes[maybe]
-            out[rows[maybe[hit]], at[hit]] = 1
+            found = maybe[hit]
+            out[rows[found], at[hit]] = 1
+            share = np.bincount(rows[found], counts[found], n) / np.maximum(np.bincount(rows, counts, n), 1)
+            out[:, -1] = np.log1p(SHARE_SCALE * share)
         return out
 
     def predict(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """Probability of each category for every text."""
-        x = self.presence(*term_hashes(data, offsets), len(offsets) - 1)
+        hashes, rows = term_hashes(data, offsets)
+        x = self.features(hashes, np.ones(len(hashes)), rows, len(offsets) - 1)
         found = []
         for weights, intercept in self.models:
             p = sigmoid(x @ weights + intercept)
@@ -101,7 +108,7 @@ def category_labels(x: np.ndarray, toxic: np.ndarray, sizes: np.ndarray) -> list
     A toxic text is insistent when it holds at least three telling terms, and
     dense when they make up one percent of its terms.
     """
-    hits = x.sum(1)
+    hits = x[:, :-1].sum(1)
     return [toxic * (hits >= 3), toxic * (100 * hits >= sizes), toxic]
 
 
@@ -116,14 +123,17 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame) -> ToxicityChain:
                 hashes, rows = term_hashes(*text_bytes(part.column("text")))
                 order = np.argsort(rows, kind="stable")
                 cut = np.split(hashes[order], np.cumsum(np.bincount(rows, minlength=part.num_rows))[:-1])
-                found = pa.array([np.unique(h).tobytes() for h in cut], pa.binary())
-                yield pa.RecordBatch.from_arrays([part.column("doc_id"), part.column("toxic"), found], ["doc_id", "toxic", "terms"])
+                found = [np.unique(h, return_counts=True) for h in cut]
+                distinct = pa.array([h.tobytes() for h, _ in found], pa.binary())
+                counts = pa.array([c.astype(np.uint32).tobytes() for _, c in found], pa.binary())
+                yield pa.RecordBatch.from_arrays([part.column("doc_id"), part.column("toxic"), distinct, counts], ["doc_id", "toxic", "terms", "counts"])
 
     known = documents.select(F.col("doc_id").cast("long"), "text").join(F.broadcast(sample), "doc_id")
     # Copies of one text would make its ordinary words look telling.
     known = known.groupBy(F.xxhash64("text").alias("copy")).agg(F.min_by("doc_id", "doc_id").alias("doc_id"), F.min_by("text", "doc_id").alias("text"), F.min_by("toxic", "doc_id").alias("toxic"))
-    rows = known.select("doc_id", "text", "toxic").mapInArrow(terms, "doc_id long, toxic int, terms binary").toPandas().sort_values("doc_id")
-    return ToxicityChain([np.frombuffer(t, np.uint64) for t in rows["terms"]], rows["toxic"].to_numpy(float))
+    rows = known.select("doc_id", "text", "toxic").mapInArrow(terms, "doc_id long, toxic int, terms binary, counts binary").toPandas().sort_values("doc_id")
+    terms_of, counts_of = ([np.frombuffer(b, kind) for b in rows[name]] for name, kind in (("terms", np.uint64), ("counts", np.uint32)))
+    return ToxicityChain(terms_of, counts_of, rows["toxic"].to_numpy(float))
 
 
 def score_toxicity(documents: DataFrame, labels: DataFrame) -> DataFrame:
