@@ -15,6 +15,8 @@ documents never pass through the driver.
 from __future__ import annotations
 
 import os
+import re
+import string
 import zlib
 from bisect import bisect_left
 from collections.abc import Iterator
@@ -23,7 +25,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
 from marginflow.llm.arrays import slices
 from marginflow.llm.components import saved
@@ -38,6 +40,10 @@ ROUNDS = 400
 PARTS = 64
 REMEMBERED = 500_000
 
+#: Letters of Latin-1, which have no other normal form and lower-case one by one, and marks that may end a word.
+LETTERS = "A-Za-zªµºÀ-ÖØ-öø-ÿ"
+MARKS = string.punctuation.replace("'", "")
+
 
 def best_pattern(values: np.ndarray, capacity: int) -> tuple[float, np.ndarray]:
     """The most valuable multiset of classes 1..n with total size within ``capacity``."""
@@ -158,31 +164,72 @@ def pack_histogram(needed: np.ndarray, capacity: int) -> list[tuple[np.ndarray,
     return plan + [(pattern, 1) for pattern in extra]
 
 
-class WordTokens:
-    """Ids of whole texts by a tokenizer that drops white space, with each distinct word encoded once."""
+class WordTokens(dict):
+    """Ids of whole texts by a tokenizer that drops white space.
+
+    As a mapping it gives the ids of a word, which is encoded when first asked for.
+    """
 
     def __init__(self, tokenizer_json: str):
+        super().__init__()
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.no_padding()
         self.tokenizer.no_truncation()
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.known: dict[str, bytes] = {}
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        ids = lambda found: np.array(found.ids, "<u4").tobytes()
-        cut = [text.split() for text in texts]
-        words = set().union(*cut)
-        if len(self.known) > REMEMBERED:
-            self.known.clear()
-        new = list(words.difference(self.known))
-        self.known.update(zip(new, map(ids, self.tokenizer.encode_batch(new, add_special_tokens=False)), strict=True))
+        self.merges = self.tokenizer.model
+        self.codes = [np.uint32(i).astype("<u4").tobytes() for i in range(max(self.tokenizer.get_vocab().values(), default=0) + 1)]
+        self.parts: dict[str, bytes] = {}
+        self.plain = re.compile(f"([{LETTERS}]+)([{re.escape(MARKS)}]*)")
+        as_bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        self.spelling = {c: as_bytes.pre_tokenize_str(chr(c))[0][0] for c in range(33, 256)}
+        self.direct = self._takes_plain_words()
+
+    def _takes_plain_words(self) -> bool:
+        """Whether the tokenizer lower-cases letters, splits off marks and spells both as bytes.
+
+        Such words can go straight to its merges, past its slower first steps.
+        """
+        letters = "".join(filter(self.plain.fullmatch, map(chr, range(256))))
+        first, then = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
+        if first is None or then is None or first.normalize_str(letters + MARKS) != letters.lower() + MARKS:
+            return False
+        split = [part for part, _ in then.pre_tokenize_str(letters.lower() + MARKS)]
+        return split == [letters.lower().translate(self.spelling), MARKS]
+
+    def _part(self, text: str) -> bytes:
+        """Ids of lower-case letters, or of marks."""
+        found = self.parts.get(text)
+        if found is None:
+            spelled = text if text.isascii() else text.translate(self.spelling)
+            found = self.parts[text] = b"".join([self.codes[t.id] for t in self.merges.tokenize(spelled)])
+        return found
+
+    def _whole(self, text: str) -> bytes:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+
+    def __missing__(self, word: str) -> bytes:
+        plain = self.plain.fullmatch(word) if self.direct else None
+        if plain:
+            letters, marks = plain.groups()
+            found = self._part(letters.lower())
+            if marks:
+                found += self._part(marks)
+        else:
+            found = self._whole(word)
+        self[word] = found
+        return found
+
+    def encode(self, text: str) -> bytes:
+        """Ids of a text as little-endian 32-bit integers."""
+        if len(self) > REMEMBERED:
+            self.clear()
+        if len(self.parts) > REMEMBERED:
+            self.parts.clear()
         # Separators U+001C to U+001F split words in Python but not in the tokenizer.
-        odd = [any(s in t for s in self.special) or any(c in t for c in "\x1c\x1d\x1e\x1f") for t in texts]
-        return [
-            ids(self.tokenizer.encode(text, add_special_tokens=False)) if whole else b"".join(map(self.known.__getitem__, words))
-            for text, words, whole in zip(texts, cut, odd, strict=True)
-        ]
+        if any(s in text for s in self.special) or any(c in text for c in "\x1c\x1d\x1e\x1f"):
+            return self._whole(text)
+        return b"".join(map(self.__getitem__, text.split()))
 
 
 _tokens: dict[int, WordTokens] = {}
@@ -194,14 +241,15 @@ def document_pieces(documents: DataFrame, tokenizer_json: str, length: int, end_
     end = np.array([end_id], "<u4").tobytes()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = _tokens.setdefault(hash(shared.value), None) or WordTokens(shared.value)
-        _tokens[hash(shared.value)] = tokenizer
+        key = zlib.crc32(shared.value.encode())
+        if key not in _tokens:
+            _tokens[key] = WordTokens(shared.value)
+        tokenizer = _tokens[key]
         for batch in batches:
             for part in slices(batch, "text"):
                 rows = []
-                ids = part.column("doc_id").to_pylist()
-                for doc_id, raw in zip(ids, tokenizer.encode([t or "" for t in part.column("text").to_pylist()]), strict=True):
-                    raw += end
+                for doc_id, text in zip(part.column("doc_id").to_pylist(), part.column("text").to_pylist(), strict=True):
+                    raw = tokenizer.encode(text or "") + end
                     for at in range(0, len(raw), 4 * length):
                         piece = raw[at : at + 4 * length]
                         rows.append((doc_id, at // 4, len(piece) // 4, zlib.crc32(piece), len(raw) // 4))
