@@ -95,6 +95,18 @@ def greedy_patterns(needed: np.ndarray, sizes: np.ndarray, capacity: int) -> tup
     return columns, amounts
 
 
+def _product(matrix: np.ndarray, column: np.ndarray) -> np.ndarray:
+    """Matrix times vector without the threads of the linear algebra library, which can hang beside a JVM."""
+    return np.einsum("ij,j->i", matrix, column)
+
+
+def _exchange(inverse: np.ndarray, change: np.ndarray, out: int) -> None:
+    """Update the inverse in place for a new column ``out``, given as its product with the inverse."""
+    pivot = inverse[out] / change[out]
+    inverse -= np.outer(change, pivot)
+    inverse[out] = pivot
+
+
 def pack_histogram(needed: np.ndarray, capacity: int) -> list[tuple[np.ndarray, int]]:
     """Patterns and how often to use each, so that every item is packed exactly once.
 
@@ -106,7 +118,10 @@ def pack_histogram(needed: np.ndarray, capacity: int) -> list[tuple[np.ndarray,
     if not len(present):
         return []
     columns, amounts = greedy_patterns(needed[present], sizes[present], capacity)
-    inverse = np.linalg.inv(columns)
+    # The columns are triangular in the order in which their sizes ran out, so no pivot is zero.
+    inverse = np.eye(len(present))
+    for i in range(len(present)):
+        _exchange(inverse, _product(inverse, columns[:, i]), i)
     # Prices proportional to size are feasible, and their bound is the plain volume.
     # New patterns are priced near the best known prices, which keeps them full.
     center = sizes[present] / capacity
@@ -127,7 +142,7 @@ def pack_histogram(needed: np.ndarray, capacity: int) -> list[tuple[np.ndarray,
             continue
         pull = 0.9
         entering = pattern[present].astype(float)
-        change = inverse @ entering
+        change = _product(inverse, entering)
         usable = change > 1e-9
         ratios = np.full(len(present), np.inf)
         ratios[usable] = amounts[usable] / change[usable]
@@ -135,9 +150,7 @@ def pack_histogram(needed: np.ndarray, capacity: int) -> list[tuple[np.ndarray,
         step = ratios[out]
         amounts = amounts - step * change
         amounts[out] = step
-        pivot = inverse[out] / change[out]
-        inverse -= np.outer(change, pivot)
-        inverse[out] = pivot
+        _exchange(inverse, change, out)
         columns[:, out] = entering
     plan, left = [], needed.copy()
     for i in np.argsort(-amounts):
