@@ -112,7 +112,10 @@ def plain_spans(text: str) -> list[tuple[int, int, int]]:
 
 
 def disguised_spans(text: str, plain: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
-    """Identifiers that show only on the normalised text and overlap no plain one of their kind."""
+    """Identifiers that show only on the normalised text and lie within no plain one of their kind.
+
+    One can reach beyond a plain identifier, whose disguised part the plain pattern misses.
+    """
     lower = text.lower()
     spelled = sum(word in lower for word in _DIGIT_WORDS) >= 2
     if not (spelled or "dot" in lower or _BRACKETED.search(lower) or (not text.isascii() and _STRANGE.search(text))):
@@ -123,7 +126,7 @@ def disguised_spans(text: str, plain: list[tuple[int, int, int]]) -> list[tuple[
     found = []
     for start, kind, end in plain_spans(reading):
         span = int(starts[start]), kind, int(ends[end - 1])
-        if text[span[0] : span[2]] != reading[start:end] and not any(k == kind and s < span[2] and span[0] < e for s, k, e in plain):
+        if text[span[0] : span[2]] != reading[start:end] and not any(k == kind and s <= span[0] and span[2] <= e for s, k, e in plain):
             found.append(span)
     return found
 

@@ -169,6 +169,8 @@ def test_patterns_pack_every_item_within_capacity():
     [
         ("mail ann@site.example now", ["ann@site.example"], []),
         ("mail ann [at] site [dot] example", [], ["ann [at] site [dot] example"]),
+        ("mail jоhn@site.example now", ["hn@site.example"], ["jоhn@site.example"]),
+        ("mail ann@mail.site [dot] example", ["ann@mail.site"], ["ann@mail.site [dot] example"]),
         ("４５３９ １４８８ ０３４３ ６４６７", [], ["４５３９ １４８８ ０３４３ ６４６７"]),
         ("host 10.0.0.1 and 999.0.0.1", ["10.0.0.1"], []),
         ("meet at noon", [], []),
@@ -182,9 +184,10 @@ def test_personal_data_is_found_at_its_source(text, plain, disguised):
 
 
 def test_personal_data_is_masked_with_all_columns_kept(spark, documents, empty):
-    rows = spark.createDataFrame([(1, "to ann@site.example!", "en", None), (2, None, None, "z")], DOCUMENT)
+    texts = ["to ann@site.example!", None, "to jоhn@site.example!", "to ann@mail.site [dot] example!"]
+    rows = spark.createDataFrame([(i, text, "en", None) for i, text in enumerate(texts)], DOCUMENT)
     got = personal_data.without_personal_data(rows).orderBy("doc_id").collect()
-    assert [tuple(r) for r in got] == [(1, "to <EMAIL>!", "en", None), (2, None, None, "z")]
+    assert [tuple(r) for r in got] == [(i, text and "to <EMAIL>!", "en", None) for i, text in enumerate(texts)]
     assert personal_data.personal_data_report(documents).count() == len(_texts())
     assert personal_data.personal_data_report(empty).count() == 0
 
