@@ -11,6 +11,7 @@ place in the text as given.
 from __future__ import annotations
 
 import re
+import sys
 import unicodedata
 from collections.abc import Iterator
 
@@ -29,53 +30,76 @@ CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _DIGIT = re.compile(r"[0-9]")
 
-#: Cyrillic, Greek and other letters that look like the ASCII letters below them.
-_LOOK_ALIKES = dict(
+#: ASCII characters by those that stand for them: full-width forms, decimal digits
+#: of any script, and Cyrillic, Greek and other letters of the same look.
+_LOOK_ALIKES = {chr(c): chr(c - 0xFEE0) for c in range(ord("！"), ord("～") + 1)}
+_LOOK_ALIKES |= {c: str(unicodedata.decimal(c)) for c in re.findall(r"\d", "".join(map(chr, range(0x80, sys.maxunicode + 1))))}
+_LOOK_ALIKES |= dict(
     zip(
         "авекмнорстухіјѕԁɡһӏԛԝАВЕКМНОРСТУХІЈЅαειοκνρτυχΑΒΕΖΗΙΚΜΝΟΡΤΥΧ＠．․。",
         "abekmhopctyxijsdghlqwABEKMHOPCTYXIJSaeiokvptuxABEZHIKMNOPTYX@...",
         strict=True,
     )
 )
+_TO_ASCII = str.maketrans(_LOOK_ALIKES)
 _DIGIT_WORDS = {
     "zero": "0", "one": "1", "two": "2", "three": "3", "four": "4",
     "five": "5", "six": "6", "seven": "7", "eight": "8", "nine": "9",
 }
 _ANY_DIGIT = "|".join(_DIGIT_WORDS)
-#: Each group is one rewriting: to "@", to ".", to "+", to a digit.
+_DIGIT_WORD = re.compile(_ANY_DIGIT, re.I)
+#: A domain as it is usually written; the last label tells it from a time or an amount.
+_DOMAIN = r"(?:[a-z0-9-]+\.)+(?-i:[a-z]{2,}|[A-Z]{2,})\b"
+#: Words before "at" that point to a website rather than name a mailbox.
+_POINTERS = "".join(rf"(?<!\b{word})" for word in ("us", "me", "them", "look", "more", "online", "available"))
+#: Each group is one rewriting: to "@", to ".", to "+", to digits.
 _DISGUISES = re.compile(
-    r"(\s*[\[({<]\s*(?:at|@)\s*[\])}>]\s*|\s+at\s+(?=[a-z0-9-]+(?:\s+dot\s+|\s*[\[({<]\s*(?:dot|\.)\s*[\])}>]\s*)[a-z0-9]))"
+    r"(\s*[\[({<]\s*(?:at|@)\s*[\])}>]\s*|\s+at\s+(?=[a-z0-9-]+(?:\s+dot\s+|\s*[\[({<]\s*(?:dot|\.)\s*[\])}>]\s*)[a-z0-9])"
+    rf"|(?=\s+at\s+{_DOMAIN})(?<=[a-z0-9]){_POINTERS}\s+at\s+)"
     r"|(\s*[\[({<]\s*(?:dot|\.)\s*[\])}>]\s*|(?<=[a-z0-9])\s+dot\s+(?=[a-z0-9]))"
     rf"|(\bplus\s+(?=(?:{_ANY_DIGIT})\b))"
-    rf"|(\b(?:{_ANY_DIGIT})\b)",
+    rf"|(\b(?:{_ANY_DIGIT})(?:\s+(?:{_ANY_DIGIT}))*\b)",
     re.I,
 )
 _BRACKETED = re.compile(r"[\[({<]\s*(?:at|@|dot|\.)\s*[\])}>]", re.I)
+_AT_DOMAIN = re.compile(rf"at\s+{_DOMAIN}")
+_DOT_NEXT = re.compile(r"\s*[\[({<]\s*(?:dot|\.)\s*[\])}>]|\s+dot\s|\.", re.I)
 
 
-def _look_alike(character: str) -> str:
-    """The ASCII character that ``character`` stands for, or itself."""
-    if "！" <= character <= "～":
-        return chr(ord(character) - 0xFEE0)
-    digit = unicodedata.decimal(character, -1)
-    return str(digit) if digit >= 0 else _LOOK_ALIKES.get(character, character)
+def _strange(text: str) -> bool:
+    """Whether some character of ``text`` stands for an ASCII one."""
+    return not text.isascii() and not _LOOK_ALIKES.keys().isdisjoint(text)
 
 
-_STRANGE = re.compile("[" + re.escape("".join(_LOOK_ALIKES)) + "！-～٠-٩۰-۹०-९]")
+def _spelled(run: str, after_dot: bool, before_dot: bool) -> Iterator[tuple[str, int, int]]:
+    """The digits of a run of digit words and the spaces between them, with their places.
+
+    Up to three digits beside a dot are one number of an address, without spaces.
+    """
+    words = list(_DIGIT_WORD.finditer(run))
+    for i, word in enumerate(words):
+        if i and not (after_dot and i < 3 or before_dot and i > len(words) - 3):
+            yield " ", words[i - 1].end(), word.start()
+        yield _DIGIT_WORDS[word[0].lower()], word.start(), word.end()
 
 
 def normalised(text: str) -> tuple[str, np.ndarray, np.ndarray]:
     """The text as a reader would undo its disguises, and the source range of every character."""
-    plain = "".join(c if c < "\x80" else _look_alike(c) for c in text) if _STRANGE.search(text) else text
+    plain = text.translate(_TO_ASCII) if _strange(text) else text
     out, starts, ends, at = [], [], [], 0
     for found in _DISGUISES.finditer(plain):
         out.append(plain[at : found.start()])
         starts.append(np.arange(at, found.start()))
         ends.append(np.arange(at, found.start()) + 1)
-        written = "@.+"[found.lastindex - 1] if found.lastindex < 4 else _DIGIT_WORDS[found[4].lower()]
-        out.append(written)
-        starts.append(np.array([found.start()]))
-        ends.append(np.array([found.end()]))
+        if found.lastindex < 4:
+            written = [("@.+"[found.lastindex - 1], 0, len(found[0]))]
+        else:
+            before = out[-1] or "".join(out[-2:-1])
+            written = list(_spelled(found[0], before.endswith("."), bool(_DOT_NEXT.match(plain, found.end()))))
+        characters, first, last = zip(*written, strict=True)
+        out.append("".join(characters))
+        starts.append(np.array(first) + found.start())
+        ends.append(np.array(last) + found.start())
         at = found.end()
     out.append(plain[at:])
     starts.append(np.arange(at, len(plain)))
@@ -118,7 +142,7 @@ def disguised_spans(text: str, plain: list[tuple[int, int, int]]) -> list[tuple[
     """
     lower = text.lower()
     spelled = sum(word in lower for word in _DIGIT_WORDS) >= 2
-    if not (spelled or "dot" in lower or _BRACKETED.search(lower) or (not text.isascii() and _STRANGE.search(text))):
+    if not (spelled or "dot" in lower or _BRACKETED.search(lower) or _AT_DOMAIN.search(lower) or _strange(text)):
         return []
     reading, starts, ends = normalised(text)
     if reading == text:

@@ -172,6 +172,11 @@ def test_patterns_pack_every_item_within_capacity():
         ("mail jоhn@site.example now", ["hn@site.example"], ["jоhn@site.example"]),
         ("mail ann@mail.site [dot] example", ["ann@mail.site"], ["ann@mail.site [dot] example"]),
         ("４５３９ １４８８ ０３４３ ６４６７", [], ["４５３９ １４８８ ０３４３ ６４６７"]),
+        ("৪৫৩৯ ১৪৮৮ ০৩৪৩ ৬৪৬৭", [], ["৪৫৩৯ ১৪৮৮ ০৩৪৩ ৬৪৬৭"]),
+        ("𝟒𝟓𝟑𝟗 𝟏𝟒𝟖𝟖 𝟎𝟑𝟒𝟑 𝟔𝟒𝟔𝟕", [], ["𝟒𝟓𝟑𝟗 𝟏𝟒𝟖𝟖 𝟎𝟑𝟒𝟑 𝟔𝟒𝟔𝟕"]),
+        ("on one nine two dot one six eight dot zero dot one now", [], ["one nine two dot one six eight dot zero dot one"]),
+        ("mail ann at site.example now", [], ["ann at site.example"]),
+        ("see us at site.example at 10.30", [], []),
         ("host 10.0.0.1 and 999.0.0.1", ["10.0.0.1"], []),
         ("meet at noon", [], []),
         ("", [], []),
