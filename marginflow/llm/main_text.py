@@ -37,6 +37,9 @@ EXAMPLES = (
     (2, 0.0, 6, 1.0, 1, 0.0, ARTICLE, 1),
     (5, 1.0, 30, 0.0, 25, 0.0, ARTICLE, 1),
     (300, 0.0, 12, 0.0, 4, 1.0, ARTICLE, 1),
+    (2, 0.0, 1, 1.0, 2, 1.0, ARTICLE, 1),
+    (3, 1.0, 2, 1.0, 4, 1.0, ARTICLE, 1),
+    (1, 1.0, 40, 0.0, 1, 1.0, ARTICLE, 1),
     # Text without an article element around it.
     (70, 0.0, 8, 0.0, 50, 0.0, OPEN, 1),
     (50, 0.1, 70, 0.0, 65, 0.0, OPEN, 1),
@@ -46,6 +49,21 @@ EXAMPLES = (
     (120, 0.2, 1, 1.0, 3, 1.0, OPEN, 1),
     (14, 0.0, 1, 0.0, 1, 0.0, OPEN, 1),
     (9, 0.0, 3, 0.0, 0, 0.0, OPEN, 1),
+    # Headings, list items and short paragraphs beside such text.
+    (1, 0.0, 60, 0.0, 80, 0.0, OPEN, 1),
+    (2, 0.0, 1, 1.0, 70, 0.0, OPEN, 1),
+    (1, 0.0, 0, 0.0, 90, 0.0, OPEN, 1),
+    (2, 0.0, 40, 0.0, 3, 0.0, OPEN, 1),
+    (3, 0.0, 2, 0.0, 2, 0.0, OPEN, 1),
+    (2, 0.0, 3, 0.0, 50, 0.0, OPEN, 1),
+    (3, 0.0, 70, 0.0, 0, 0.0, OPEN, 1),
+    (2, 0.0, 65, 0.0, 1, 1.0, OPEN, 1),
+    # Sentences between or before loose links.
+    (5, 0.0, 2, 1.0, 1, 1.0, OPEN, 1),
+    (12, 0.0, 3, 0.0, 2, 1.0, OPEN, 1),
+    (30, 0.0, 1, 1.0, 1, 1.0, OPEN, 1),
+    (45, 0.1, 2, 0.0, 3, 1.0, OPEN, 1),
+    (60, 0.0, 1, 1.0, 2, 1.0, OPEN, 1),
     # Loose links between other links.
     (1, 1.0, 1, 1.0, 1, 1.0, OPEN, 0),
     (2, 1.0, 0, 0.0, 1, 1.0, OPEN, 0),
@@ -153,7 +171,7 @@ def text_blocks(page: str) -> list[tuple[str, float, float]]:
 def train_block_tree():
     """The decision tree of EXAMPLES."""
     table = np.array(EXAMPLES, float)
-    return fit_tree(table[:, :-1], table[:, -1], depth=4, least=1)
+    return fit_tree(table[:, :-1], table[:, -1], depth=6, least=1)
 
 
 def main_text(page: str, tree) -> str:

@@ -221,6 +221,13 @@ def test_main_text_leaves_page_furniture_out(spark):
     assert got == {1: "Name\n\nFirst & bold line\n\nEnd", 2: "", 3: ""}
 
 
+def test_main_text_keeps_short_blocks_without_an_article():
+    long = "This paragraph tells at some length what was measured and how it was done."
+    kept = ["Results", long, "Gold", "Old silver", "Tin", long, "Thank you"]
+    page = "<ul><li><a href='/'>Home</a><li>or<li><a href='/b'>Blog</a></ul><div>" + "".join(f"<p>{text}</p>" for text in kept) + "</div>"
+    assert main_text.main_text(page, main_text.train_block_tree()).split("\n\n") == kept
+
+
 def test_classifiers_on_held_out_documents(spark, sf_mid):
     documents, labels = (spark.read.parquet(f"{sf_mid}/{name}.parquet") for name in ("documents", "labels"))
     scored = quality.held_out_quality(documents, labels).where("held_out").join(labels, "doc_id").where("quality is not null")
