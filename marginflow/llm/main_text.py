@@ -99,23 +99,42 @@ _INLINE = frozenset(
 )
 #: Elements that can hold blocks, and so decide where a block stands.
 _CONTAINERS = frozenset("article aside body details dialog div dl fieldset figure footer form header html li main menu nav ol section table ul".split())
-_FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav fieldset".split())
+_FURNITURE_TAGS = frozenset("aside dialog footer header menu nav fieldset".split())
 _NAMED = re.compile(r"\b(?:class|id|role|aria-label)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
-#: Words in class and id names of page furniture.
-_FURNITURE_NAMES = re.compile(
-    r"(?:^|[^a-z])(?:ads?|advert\w*|adsense|banner|breadcrumbs?|byline-links|comments?|commentlist|complementary|consent|cookies?|disqus"
-    r"|discussion|footer|gdpr|header|masthead|menu|modal|nav|navbar|navigation|newsletter|notices?|pager|pagination|popup|promo\w*|recommended|related"
-    r"|repl(?:y|ies)|respond|search|share|sharing|sidebar|signup|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[^a-z])"
+_COMMENTS = r"comments?|commentlist|disqus|repl(?:y|ies)|respond"
+_FURNITURE_WORDS = (
+    rf"(?:{_COMMENTS}|ads?|advert\w*|adsense|banner|breadcrumbs?|byline-links|complementary|consent|cookies?"
+    r"|footer|gdpr|header|masthead|menu|modal|nav|navbar|navigation|newsletter|notices?|pager|pagination|popup|promo\w*|recommended|related"
+    r"|search|share|sharing|sidebar|signup|social|sponsor\w*|subscribe|toolbar|widget)"
 )
+_BESIDE = r"(?:site|page|main|global|top|bottom|left|right|primary|secondary|post|article|entry|blog|user|reader)"
+_PART = r"(?:list|section|area|wrapper|container|box|bar|block|slot|unit|links|buttons|icons|items?|form|inner|content|body|thread|posts|articles|\d+)"
+#: Whole class and id names of page furniture, such as "site-footer"; "has-sidebar" names what surrounds one.
+_FURNITURE_NAME = re.compile(rf"(?:{_BESIDE}[-_]+)*{_FURNITURE_WORDS}(?:[-_]+(?:{_FURNITURE_WORDS}|{_BESIDE}|{_PART}))*")
+_COMMENTS_NAME = re.compile(rf"(?:{_BESIDE}[-_]+)*(?:{_COMMENTS})(?:[-_]+\w+)*|discussion")
+_FORM_END = re.compile(r"</form\b", re.I)
+_FIELD = re.compile(r"<(?:input\b(?![^>]*\btype\s*=\s*[\"']?hidden)|select\b|textarea\b|button\b)", re.I)
+_ARTICLE_TAG = re.compile(r"<(?:article|main)\b", re.I)
+#: A form with more words for each of its fields is a wrapper around text.
+_WORDS_PER_FIELD = 15
+
+
+def _wraps_text(form: str) -> bool:
+    """Whether a form holds a page's text rather than fields and their labels."""
+    if _ARTICLE_TAG.search(form):
+        return True
+    return len(_TAG.sub(" ", form).split()) >= _WORDS_PER_FIELD * (len(_FIELD.findall(form)) + 1)
 
 
 def text_blocks(page: str) -> list[tuple[str, float, float]]:
     """Text, link density and place of every block that has text."""
     blocks: list[tuple[str, float, float]] = []
-    stack: list[tuple[str, float]] = []
+    stack: list[tuple[str, float, bool]] = []
     parts: list[str] = []
     linked = in_link = 0
     place = OPEN
+    form_end = 0
+    article_seen = False
 
     def close() -> None:
         nonlocal linked
@@ -148,20 +167,29 @@ def text_blocks(page: str) -> list[tuple[str, float, float]]:
         if name not in _CONTAINERS:
             continue
         if ends:
-            open_ = [i for i, (n, _) in enumerate(stack) if n == name]
+            open_ = [i for i, (n, *_) in enumerate(stack) if n == name]
             if open_:
                 del stack[open_[-1] :]
         else:
-            inside = stack[-1][1] if stack else OPEN
-            if name in ("article", "main"):
-                inside = ARTICLE if inside != FURNITURE else inside
-            elif name not in ("html", "body") and inside != FURNITURE:
-                names = " ".join(_NAMED.findall(tag[4])).lower()
+            _, inside, wrapper = stack[-1] if stack else ("", OPEN, True)
+            names = {n for value in _NAMED.findall(tag[4]) for n in value.strip("\"'").lower().split()}
+            if inside == ARTICLE or name == "section":
+                # Chapters of a text, and the part that carries its title.
+                names = {n for n in names if n != "discussion" and not n.endswith("header")}
+            comments = any(map(_COMMENTS_NAME.fullmatch, names))
+            if name == "main" or (name == "article" and not comments and (inside != FURNITURE or wrapper)):
+                inside, wrapper, article_seen = ARTICLE, True, True
+            elif name not in ("html", "body") and (inside != FURNITURE or wrapper):
                 # A header or list inside an article usually carries its title or points.
                 own = name in _FURNITURE_TAGS and not (name == "header" and inside == ARTICLE)
-                if own or (names and _FURNITURE_NAMES.search(names)):
-                    inside = FURNITURE
-            stack.append((name, inside))
+                if name == "form" and tag.end() >= form_end:
+                    end = _FORM_END.search(page, at)
+                    form_end = end.start() if end else len(page)
+                    own = not _wraps_text(page[at:form_end])
+                if own or comments or any(map(_FURNITURE_NAME.fullmatch, names)):
+                    # What stands around the page's first article wraps it, whatever its name.
+                    inside, wrapper = FURNITURE, not (own or comments or article_seen)
+            stack.append((name, inside, wrapper))
         place = stack[-1][1] if stack else OPEN
     parts.append(page[at:])
     close()

@@ -228,6 +228,25 @@ def test_main_text_keeps_short_blocks_without_an_article():
     assert main_text.main_text(page, main_text.train_block_tree()).split("\n\n") == kept
 
 
+@pytest.mark.parametrize(
+    ("page", "kept"),
+    [
+        ("<form><input type=hidden><div><p>{0}<p>{0}</div></form>", 2),
+        ("<form><input name=q><article><p>{0}</article></form>", 1),
+        ("<form>Your name <input> Your address <input> <p>We answer soon</form>", 0),
+        ("<div class='has-sidebar'><p>{0}</div><div class='no-sidebar'><p>{0}</div>", 2),
+        ("<div class='page sidebar'><article><p>{0}</article></div>", 1),
+        ("<article><section id='discussion' class='part'><p>{0}</section></article>", 1),
+        ("<div class='sidebar'><article><p>{0}</article><div id='comments'><article><p>{0}</article></div></div>", 1),
+        ("<article><p>{0}</article><div class='comment-list'><article><p>{0}</article></div>", 1),
+        ("<div class='site-footer'><p>{0}</div><div id=cookie-banner><p>{0}</div>", 0),
+    ],
+)
+def test_main_text_tells_wrappers_from_furniture(page, kept):
+    long = "This paragraph tells at some length what was measured and how it was done."
+    assert main_text.main_text(page.format(long), main_text.train_block_tree()) == "\n\n".join([long] * kept)
+
+
 def test_classifiers_on_held_out_documents(spark, sf_mid):
     documents, labels = (spark.read.parquet(f"{sf_mid}/{name}.parquet") for name in ("documents", "labels"))
     scored = quality.held_out_quality(documents, labels).where("held_out").join(labels, "doc_id").where("quality is not null")
