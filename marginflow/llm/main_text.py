@@ -86,12 +86,12 @@ EXAMPLES = (
     (60, 0.0, 0, 0.0, 8, 0.0, FURNITURE, 0),
 )
 
-_SKIPPED = "script|style|noscript|template|iframe|svg|head|textarea|select|button|object|canvas"
-_TAG = re.compile(
-    rf"<!--.*?(?:-->|$)|<({_SKIPPED})\b[^>]*>.*?(?:</\1\s*>|(?=<body\b)|$)"
-    r"|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>",
-    re.S | re.I,
-)
+#: Elements whose content is no text of the page.
+_SKIPPED = "noscript|template|iframe|svg|head|title|textarea|select|button|object|canvas"
+_UNREAD = r"<!--.*?(?:-->|$)|<(script|style)(?=[\s/>])[^>]*>.*?(?:</\1\s*>|$)"
+_TAG = re.compile(rf"{_UNREAD}|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.S | re.I)
+_SKIPPED_TAG = re.compile(rf"{_UNREAD}|<(/?)({_SKIPPED}|body)(?=[\s/>])(?:[^>\"']|\"[^\"]*\"|'[^']*')*>", re.S | re.I)
+_SKIPPED_NAMES = frozenset(_SKIPPED.split("|"))
 #: Elements that run on within a line of text.
 _INLINE = frozenset(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img input ins kbd label mark q rp rt ruby s samp small"
@@ -123,7 +123,28 @@ def _wraps_text(form: str) -> bool:
     """Whether a form holds a page's text rather than fields and their labels."""
     if _ARTICLE_TAG.search(form):
         return True
-    return len(_TAG.sub(" ", form).split()) >= _WORDS_PER_FIELD * (len(_FIELD.findall(form)) + 1)
+    parts, at = [], 0
+    for start, end in sorted(_skipped(form).items()):
+        parts.append(form[at:start])
+        at = max(at, end)
+    return len(_TAG.sub(" ", " ".join([*parts, form[at:]])).split()) >= _WORDS_PER_FIELD * (len(_FIELD.findall(form)) + 1)
+
+
+def _skipped(page: str) -> dict[int, int]:
+    """Start and end of every skipped element that has an end tag; a head also ends at the body."""
+    ends: dict[int, int] = {}
+    open_: dict[str, list[int]] = {name: [] for name in _SKIPPED_NAMES}
+    for tag in _SKIPPED_TAG.finditer(page):
+        name = (tag[3] or "").lower()
+        if name == "body":
+            if not tag[2] and open_["head"]:
+                ends[open_["head"].pop()] = tag.start()
+        elif name and tag[2]:
+            if open_[name]:
+                ends[open_[name].pop()] = tag.end()
+        elif name and not (name == "svg" and tag[0].endswith("/>")):
+            open_[name].append(tag.start())
+    return ends
 
 
 def text_blocks(page: str) -> list[tuple[str, float, float]]:
@@ -144,8 +165,9 @@ def text_blocks(page: str) -> list[tuple[str, float, float]]:
         parts.clear()
         linked = 0
 
+    skipped = _skipped(page)
     at = 0
-    for tag in _TAG.finditer(page):
+    while tag := _TAG.search(page, at):
         text = page[at : tag.start()]
         at = tag.end()
         if text:
@@ -153,9 +175,11 @@ def text_blocks(page: str) -> list[tuple[str, float, float]]:
             if in_link:
                 linked += len(text.strip())
         name = (tag[3] or "").lower()
-        if not name:
-            continue
         ends = bool(tag[2])
+        if name in _SKIPPED_NAMES and not ends:
+            at = skipped.get(tag.start(), at)
+        if not name or name in _SKIPPED_NAMES:
+            continue
         if name == "a":
             in_link = 0 if ends else 1
         if name in _INLINE:

@@ -234,6 +234,7 @@ def test_main_text_keeps_short_blocks_without_an_article():
         ("<form><input type=hidden><div><p>{0}<p>{0}</div></form>", 2),
         ("<form><input name=q><article><p>{0}</article></form>", 1),
         ("<form>Your name <input> Your address <input> <p>We answer soon</form>", 0),
+        ("<form>Your country <select>" + "<option>Some country" * 90 + "</select></form>", 0),
         ("<div class='has-sidebar'><p>{0}</div><div class='no-sidebar'><p>{0}</div>", 2),
         ("<div class='page sidebar'><article><p>{0}</article></div>", 1),
         ("<article><section id='discussion' class='part'><p>{0}</section></article>", 1),
@@ -247,6 +248,21 @@ def test_main_text_tells_wrappers_from_furniture(page, kept):
     assert main_text.main_text(page.format(long), main_text.train_block_tree()) == "\n\n".join([long] * kept)
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        "<svg class='icon'/><article><p>Text</article>",
+        "<svg><svg><text>a</text></svg><text>b</text></svg><article><p>Text</article>",
+        "<button><article><p>Text</article><button>Send</button>",
+        "<head><title>T</title><body><article><p>Text</article>",
+        "<head><title>T</title><article><p>Text</article>",
+        "<article><p>Text</article><script>var a = '<body><article>no</article>'",
+    ],
+)
+def test_main_text_skips_no_more_than_an_element(page):
+    assert main_text.main_text(page, main_text.train_block_tree()) == "Text"
+
+
 def test_classifiers_on_held_out_documents(spark, sf_mid):
     documents, labels = (spark.read.parquet(f"{sf_mid}/{name}.parquet") for name in ("documents", "labels"))
     scored = quality.held_out_quality(documents, labels).where("held_out").join(labels, "doc_id").where("quality is not null")
