@@ -4,7 +4,7 @@ A substring of K bytes is chosen when its smallest S-byte part, by hash, lies
 at its start or end.  The choice depends on the substring alone, so an edit
 elsewhere never changes it, and equal passages give equal anchors in any
 document.  A fingerprint keeps one anchor per slot, with its position; two
-fingerprints are alike as far as their anchors agree at a common shift.
+fingerprints are alike as far as they have the same anchors in the same order.
 """
 
 from __future__ import annotations
@@ -22,8 +22,7 @@ from marginflow.llm.arrays import _BYTE_CODE, slices, span_hashes, text_bytes
 
 K, S = 16, 6
 SLOTS = 64
-#: Positions are kept in steps of so many bytes.
-POSITION_STEP = 16
+_LOW = np.uint64(0xFFFFFFFF)
 
 
 def syncmers(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -49,7 +48,7 @@ def syncmers(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndar
 
 
 def fingerprints(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """One row of SLOTS anchors per text: 16 bits of hash above 16 bits of position.
+    """One row of SLOTS anchors per text: 32 bits of hash above 32 bits of position, in bytes.
 
     An empty text has no anchors; one too short for a syncmer has one, for the
     whole text.
@@ -60,38 +59,42 @@ def fingerprints(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     bare = np.flatnonzero((np.bincount(rows, minlength=n) == 0) & (np.diff(offsets) > 0))
     whole = span_hashes(_BYTE_CODE[data], offsets[bare], offsets[bare + 1])
     hashes, starts, rows = np.concatenate([hashes, whole]), np.concatenate([starts, offsets[bare]]), np.concatenate([rows, bare])
-    places = np.minimum((starts - offsets[rows]) // POSITION_STEP, 0xFFFF).astype(np.uint64)
-    slot = rows.astype(np.uint64) * np.uint64(SLOTS) + hashes % np.uint64(SLOTS)
-    # Sorted, the first anchor of a slot has its smallest hash, then its first position.
-    keys = np.sort((slot << np.uint64(44)) | ((hashes >> np.uint64(36)) << np.uint64(16)) | places)
-    slot = keys >> np.uint64(44)
-    first = np.ones(len(keys), bool)
-    first[1:] = slot[1:] != slot[:-1]
-    out = np.zeros(n * SLOTS, np.uint32)
-    anchor = np.maximum(keys[first] >> np.uint64(16) & np.uint64(0xFFFF), np.uint64(1)) << np.uint64(16)
-    out[slot[first].astype(np.int64)] = anchor | keys[first] & np.uint64(0xFFFF)
+    slot = rows * SLOTS + (hashes % np.uint64(SLOTS)).astype(np.int64)
+    least = np.full(n * SLOTS, np.iinfo(np.uint64).max)
+    np.minimum.at(least, slot, hashes)
+    chosen = np.flatnonzero(hashes == least[slot])
+    # A slot keeps the first place of its smallest hash: assigned from the end, the first one stays.
+    chosen = chosen[::-1]
+    anchor = np.maximum(hashes[chosen] >> np.uint64(16) & _LOW, np.uint64(1))
+    out = np.zeros(n * SLOTS, np.uint64)
+    out[slot[chosen]] = anchor << np.uint64(32) | (starts - offsets[rows])[chosen].astype(np.uint64)
     return out.reshape(n, SLOTS)
 
 
 def likeness(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """Share of common content, 0 to 1, of fingerprints row by row.
 
-    Anchors count when their hashes agree and their positions differ by the
-    row's usual shift.  Two texts without anchors are alike.
+    The longest run of equal anchors that stand in the same order in both texts
+    counts, whatever lies between them.  Two texts without anchors are alike.
     """
     either = ((a > 0) | (b > 0)).sum(1)
-    same = (a > 0) & (a >> 16 == b >> 16)
-    shift = (a & 0xFFFF).astype(np.int64) - (b & 0xFFFF)
-    count = same.sum(1)
-    ordered = np.sort(np.where(same, shift, np.iinfo(np.int64).max), axis=1)
-    usual = ordered[np.arange(len(a)), np.maximum(count - 1, 0) // 2]
-    agreed = (same & (np.abs(np.where(same, shift - usual[:, None], 99)) <= 2)).sum(1)
-    common = agreed / np.maximum(either, 1)
+    same = (a > 0) & (a >> np.uint64(32) == b >> np.uint64(32))
+    none = np.int64(2**62)
+    order = np.argsort(np.where(same, (a & _LOW).astype(np.int64), none), axis=1)
+    there = np.take_along_axis(np.where(same, (b & _LOW).astype(np.int64), none), order, axis=1)
+    # lasts[:, i] is the smallest position at which a rising run of i + 1 anchors ends.
+    lasts = np.full(a.shape, none)
+    row = np.arange(len(a))
+    for i in range(int(same.sum(1).max(initial=0))):
+        place = there[:, i]
+        at = np.minimum((lasts < place[:, None]).sum(1), a.shape[1] - 1)
+        lasts[row, at] = np.minimum(lasts[row, at], place)
+    common = (lasts < none).sum(1) / np.maximum(either, 1)
     return np.where(either == 0, 1.0, 2 * common / (1 + common))
 
 
 def _of(texts: list[str]) -> np.ndarray:
-    parts = [np.empty((0, SLOTS), np.uint32)]
+    parts = [np.empty((0, SLOTS), np.uint64)]
     batch = pa.RecordBatch.from_arrays([pa.array(texts, pa.large_string())], ["text"])
     for part in slices(batch, "text"):
         parts.append(fingerprints(*text_bytes(part.column("text"))))

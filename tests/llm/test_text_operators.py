@@ -210,6 +210,19 @@ def test_fingerprints_follow_shared_content(documents, empty):
     assert fingerprints.compare_with_next(empty).count() == 0
 
 
+def test_likeness_withstands_passages_added_and_dropped():
+    random.seed(6)
+    words = [f"{random.choice('abcdefgh')}{random.randrange(10**6)}" for _ in range(230_000)]
+    long, short = " ".join(words), words[:4000]
+    edited = short[:1000] + words[5000:5080] + short[1000:2000] + short[2060:3000] + words[6000:6050] + short[3000:]
+    texts = [" ".join(short), " ".join(edited), long, "Added in front of it. " + long, " ".join(words[9000:13000])]
+    assert len(long) > 2**20
+    a, b, c, d, other = fingerprints._of(texts)
+    assert (fingerprints.likeness(np.array([a, c]), np.array([b, d])) > 0.9).all()
+    assert fingerprints.likeness(np.array([a]), np.array([other]))[0] < 0.05
+    assert len({int(anchor) & 0xFFFFFFFF for anchor in c}) == fingerprints.SLOTS
+
+
 def test_main_text_leaves_page_furniture_out(spark):
     page = (
         "<html><head><title>T</title></head><body><nav><a href='/'>Home</a></nav><div class='ad'>Buy now</div><article><h1>Name</h1>"
