@@ -48,8 +48,8 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     Every document stays; a character split by a cut is dropped.
     """
-    cut = remove_repeated_passages(docs, length=100)
-    text = F.translate(F.make_valid_utf8(F.col("kept").cast("string")), "\ufffd", "")
+    cut = remove_repeated_passages(docs, length=100, whole_characters=True)
+    text = F.make_valid_utf8(F.col("kept").cast("string"))
     return cut.withColumn("text", text).withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 

@@ -280,8 +280,25 @@ def repeated_spans(documents: DataFrame, length: int, parts: int) -> DataFrame:
     return gathered.where(f"kind = {REMOVED}").unionByName(repeats).select("part", "packed")
 
 
-
-def remove_repeated_passages(documents: DataFrame, length: int = 100) -> DataFrame:
+def _with_split_characters(data: np.ndarray, gone: np.ndarray) -> np.ndarray:
+    """``gone``, widened at its edges to whole UTF-8 characters."""
+    wider = gone.copy()
+    follows = lambda at: (data[at] & 0xC0) == 0x80
+    edges = np.flatnonzero(gone[1:] != gone[:-1]) + 1
+    split = edges[follows(edges)]
+    at = split
+    while len(at):
+        wider[at] = True
+        at = at[at + 1 < len(data)] + 1
+        at = at[follows(at)]
+    at = split - 1
+    while len(at):
+        wider[at] = True
+        at = at[(at > 0) & follows(at)] - 1
+    return wider
+
+
+def remove_repeated_passages(documents: DataFrame, length: int = 100, whole_characters: bool = False) -> DataFrame:
     """Cut every byte out of the texts that a repeated string covers.
 
     ``documents`` needs ``doc_id`` and ``text``; all columns but ``text`` are
@@ -291,8 +308,8 @@ def remove_repeated_passages(documents: DataFrame, length: int = 100) -> DataFra
     rows that share an id count as one document, and null ids come last.
 
     Adds ``n_bytes``, ``n_removed``, ``n_spans`` (runs removed) and ``kept``
-    (the remaining bytes; a cut can split a character); they replace given
-    columns of these names.
+    (the remaining bytes; a cut can split a character, whose rest goes as well
+    with ``whole_characters``); they replace given columns of these names.
     """
     names = [c for c in documents.columns if c not in ("text", "n_bytes", "n_removed", "n_spans", "kept")]
     keyed = documents.select(
@@ -323,8 +340,9 @@ def remove_repeated_passages(documents: DataFrame, length: int = 100) -> DataFra
         opens[bounds] = gone[bounds]
         count = lambda flags: np.diff(np.concatenate([[0], np.cumsum(flags)])[offsets])
         n_removed = count(gone)
-        kept = np.concatenate([[0], np.cumsum(np.diff(offsets) - n_removed)]).astype(np.int32)
-        left = pa.Array.from_buffers(pa.binary(), len(rows), [None, pa.py_buffer(kept.tobytes()), pa.py_buffer(data[~gone].tobytes())])
+        dropped = _with_split_characters(data, gone) if whole_characters else gone
+        kept = np.concatenate([[0], np.cumsum(np.diff(offsets) - (count(dropped) if whole_characters else n_removed))]).astype(np.int32)
+        left = pa.Array.from_buffers(pa.binary(), len(rows), [None, pa.py_buffer(kept.tobytes()), pa.py_buffer(data[~dropped].tobytes())])
         return pa.table({
             "given": texts.column("given"), "n_bytes": np.diff(offsets), "n_removed": n_removed, "n_spans": count(opens), "kept": left,
         })

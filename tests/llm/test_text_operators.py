@@ -15,6 +15,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from marginflow.llm import byte_pairs, fingerprints, main_text, near_duplicates, packing, personal_data
 from marginflow.llm import quality, repeated_passages, similar_vectors, toxicity
 from marginflow.llm.suffix_arrays import common_prefixes, suffix_array
@@ -93,6 +94,15 @@ def test_repeated_passages_equal_brute_force(documents, empty, monkeypatch):
     assert repeated_passages.remove_repeated_passages(empty).count() == 0
 
 
+def test_cuts_drop_split_characters_only(spark):
+    passage = " ".join(map(str, range(100, 140)))
+    # "é" and "ũ" share their last byte, which the cut takes from the second text.
+    texts = ["é" + passage, "\ufffd ũ" + passage + "!", "clean \ufffd"]
+    rows = spark.createDataFrame([(i, text, len(text)) for i, text in enumerate(texts)], "doc_id long, text string, n_chars long")
+    got = corpus_pipeline.cut_repeated_passages(spark, rows, "").orderBy("doc_id").collect()
+    assert [tuple(r) for r in got] == [(0, texts[0], len(texts[0])), (1, "\ufffd !", 3), (2, texts[2], 7)]
+
+
 @pytest.mark.parametrize("text", [b"", b"a", b"banana", b"\0\0a\0", b"abab" * 9])
 def test_suffix_array_and_prefixes(text):
     order = suffix_array(np.frombuffer(text, np.uint8))
