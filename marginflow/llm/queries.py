@@ -13,8 +13,8 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marginflow.llm import byte_pairs, fingerprints, main_text, near_duplicates, packing, personal_data, quality
-from marginflow.llm import repeated_passages, similar_vectors, toxicity
+from marginflow.llm import byte_pairs, fingerprints, main_text, manifest, near_duplicates, packing, personal_data, quality
+from marginflow.llm import repeated_passages, similar_vectors, token_alignment, toxicity
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -84,3 +84,14 @@ def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def token_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Digests of the token ids of every document and of the text they decode to."""
     return byte_pairs.encoding_digests(table(spark, tables_dir, "documents"), tokenizer("byte_bpe_50k.json"))
+
+
+def aligned_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How a byte-level and a piece tokenizer cut every document."""
+    pieces = (Path(os.environ["TOKENIZER_DIR"]) / "piece_bpe_32k.model").read_bytes()
+    return token_alignment.alignment_report(table(spark, tables_dir, "documents"), tokenizer("byte_bpe_50k.json"), pieces)
+
+
+def document_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merkle manifest of the documents, checked against a partly altered copy."""
+    return manifest.tamper_report(table(spark, tables_dir, "documents"))
