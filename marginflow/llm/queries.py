@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marginflow.llm import byte_pairs, fingerprints, main_text, manifest, near_duplicates, packing, personal_data, quality
-from marginflow.llm import repeated_passages, similar_vectors, token_alignment, toxicity
+from marginflow.llm import repeated_passages, similar_vectors, token_alignment, toxicity, word_repeats
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -86,6 +86,12 @@ def token_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
     return byte_pairs.encoding_digests(table(spark, tables_dir, "documents"), tokenizer("byte_bpe_50k.json"))
 
 
+def repeated_words(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What remains of every document without passages of 50 words that earlier documents hold."""
+    cut = word_repeats.remove_repeated_words(table(spark, tables_dir, "documents").select("doc_id", "text"), length=50)
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def aligned_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How a byte-level and a piece tokenizer cut every document."""
     pieces = (Path(os.environ["TOKENIZER_DIR"]) / "piece_bpe_32k.model").read_bytes()

@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import hashlib
 import json
+from array import array
 from collections.abc import Iterator
 from itertools import chain
 
@@ -34,6 +35,10 @@ from marginflow.llm.byte_pairs import PIECES, byte_letters
 from marginflow.llm.components import saved
 
 COMMON = 1e-5
+#: Neighbouring searches that start at the same place.
+RUN = 32
+#: Words remembered by a task before it starts afresh.
+REMEMBERED = 300_000
 #: Links counted at a time.
 COUNTED = 4_000_000
 #: White space that a pattern with look-ahead should not run over.
@@ -70,65 +75,112 @@ class TokenizerPair:
         for token, i in ranks.items():
             known[i] = token
         self.a = _Tokens(known)
-        self.b = _Tokens([self._piece(i) for i in range(self._pieces.get_piece_size())])
+        pieces = range(self._pieces.get_piece_size())
+        self.b = _Tokens([self._piece(i) for i in pieces])
+        self._by_word = not any("▁" in self._pieces.id_to_piece(i).lstrip("▁") for i in pieces)
+        self.words: dict[str, tuple[bytes, bytes]] = {}
 
     def _piece(self, i: int) -> bytes:
         piece = self._pieces.id_to_piece(i)
         return bytes([int(piece[3:5], 16)]) if self._pieces.is_byte(i) else piece.replace("▁", " ").encode()
 
-    def encode_a(self, text: str) -> list[int]:
-        if len(text) > 5000 and _LONG_SPACE.search(text):
-            return self._sturdy.encode(text, add_special_tokens=False).ids
-        return self._fast.encode_ordinary(text)
-
-    def encode_b(self, texts: list[str]) -> list[list[int]]:
-        return self._pieces.encode(texts, num_threads=1)
-
-
-def gallop(sought: np.ndarray, values: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
-    """Place of each sought value in ``values``, or -1.
-
-    ``values`` is sorted between the places ``first`` and ``last``, given per
-    sought value; ``last`` is excluded and each range holds at least one value.
+    def _whole(self, texts: list[str]) -> list[tuple[bytes, bytes]]:
+        """Ids of texts, each after a space, as 32-bit integers."""
+        out = []
+        for text, b in zip(texts, self._pieces.encode(texts, num_threads=1), strict=True):
+            if len(text) > 5000 and _LONG_SPACE.search(text):
+                a = self._sturdy.encode(" " + text, add_special_tokens=False).ids
+            else:
+                a = self._fast.encode_ordinary(" " + text)
+            out.append((array("i", a).tobytes(), array("i", b).tobytes()))
+        return out
+
+    def encode(self, texts: list[str]) -> tuple[list[bytes], list[bytes]]:
+        """Ids of both tokenizers for each text after a space; empty texts have none.
+
+        Both end a token before a single space that a solid character follows,
+        so words between such spaces are encoded once and remembered.
+        """
+        if len(self.words) > REMEMBERED:
+            self.words.clear()
+        cut = [t.split(" ") if self._by_word else [""] for t in texts]
+        new = [w for w in set().union(*cut).difference(self.words) if w and not w[0].isspace()]
+        self.words.update(zip(new, self._whole(new), strict=True))
+        a, b = [], []
+        for text, words in zip(texts, cut, strict=True):
+            try:
+                found = list(map(self.words.__getitem__, words))
+            except KeyError:
+                found = self._whole([text]) if text else []
+            a.append(b"".join([ids for ids, _ in found]))
+            b.append(b"".join([ids for _, ids in found]))
+        return a, b
+
+
+def gallop(sought: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """Place of the last of ``values`` that is not above each sought one, 0 if there is none.
+
+    Both are sorted.  Every search starts where the one at the head of its run ended.
     """
-    step = np.ones(len(sought), np.int64)
-    moving = np.arange(len(sought))
-    while len(moving):
-        ahead = first[moving] + step[moving]
-        inside = ahead < last[moving]
-        moving = moving[inside][values[ahead[inside]] <= sought[moving[inside]]]
-        step[moving] *= 2
-    # The value lies before first + step, and not before half that step.
-    low, high = first + np.where(step > 1, step // 2, 0), np.minimum(first + step, last)
-    while (wide := high - low > 1).any():
-        middle = (low + high) // 2
-        right = wide & (values[np.minimum(middle, len(values) - 1)] <= sought)
-        low, high = np.where(right, middle, low), np.where(wide & ~right, middle, high)
-    return np.where(values[low] == sought, low, -1)
-
-
-def common_ends(a: np.ndarray, b: np.ndarray, a_bounds: np.ndarray, b_bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Places of equal ends in ``a`` and ``b``, in order; the shorter list of each text drives."""
-    a_counts, b_counts = np.diff(a_bounds), np.diff(b_bounds)
-    found = []
-    for driver, bounds, counts, other, other_bounds, drives in (
-        (a, a_bounds, a_counts, b, b_bounds, a_counts <= b_counts),
-        (b, b_bounds, b_counts, a, a_bounds, a_counts > b_counts),
-    ):
-        at = np.flatnonzero(np.repeat(drives, counts))
-        text = np.repeat(np.arange(len(counts)), counts)[at]
-        place = gallop(driver[at], other, other_bounds[text], other_bounds[text + 1])
-        hit = place >= 0
-        found.append((at[hit], place[hit]))
-    left = np.concatenate([found[0][0], found[1][1]])
-    right = np.concatenate([found[0][1], found[1][0]])
-    order = np.argsort(left, kind="stable")
-    return left[order], right[order]
-
-
-def _flat(ids: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
-    bounds = np.concatenate([[0], np.cumsum([len(i) for i in ids])]).astype(np.int64)
-    return np.fromiter(chain.from_iterable(ids), np.int64, int(bounds[-1])), bounds
+    if not len(sought):
+        return np.empty(0, np.int64)
+    low = np.zeros(len(sought), np.int64)
+    if len(sought) > RUN:
+        low = np.repeat(gallop(sought[::RUN], values), RUN)[: len(sought)]
+    high = low + 1
+    moving, step = np.arange(len(sought)), 1
+    while True:
+        ahead = high[moving]
+        inside = ahead < len(values)
+        moving, ahead = moving[inside], ahead[inside]
+        beyond = values[ahead] <= sought[moving]
+        moving, ahead = moving[beyond], ahead[beyond]
+        if not len(moving):
+            break
+        low[moving] = ahead
+        step *= 2
+        high[moving] = ahead + step
+    high = np.minimum(high, len(values))
+    wide = np.flatnonzero(high - low > 1)
+    while len(wide):
+        middle = (low[wide] + high[wide]) // 2
+        right = values[middle] <= sought[wide]
+        low[wide[right]] = middle[right]
+        high[wide[~right]] = middle[~right]
+        wide = wide[high[wide] - low[wide] > 1]
+    return low
+
+
+def common_ends(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places in ``a`` and ``b``, both sorted, of the values that stand in both."""
+    if len(a) > len(b):
+        right, left = common_ends(b, a)
+        return left, right
+    if not len(a):
+        return np.empty(0, np.int64), np.empty(0, np.int64)
+    place = gallop(a, b)
+    hit = np.flatnonzero(b[place] == a)
+    return hit, place[hit]
+
+
+class _Side:
+    """Ids of all texts in one array, with their bounds and byte lengths."""
+
+    def __init__(self, tokens: _Tokens, ids: list[bytes]):
+        self.tokens = tokens
+        self.counts = np.array([len(i) // 4 for i in ids], np.int64)
+        self.ids = np.frombuffer(b"".join(ids), np.int32).astype(np.int64)
+
+    def keep(self, usable: np.ndarray) -> None:
+        """Empty the texts that are not usable."""
+        self.ids = self.ids[np.repeat(usable, self.counts)]
+        self.counts = np.where(usable, self.counts, 0)
+
+    def bounds(self) -> np.ndarray:
+        return np.concatenate([[0], np.cumsum(self.counts)])
+
+    def ends(self) -> np.ndarray:
+        return np.cumsum(self.tokens.lengths[self.ids])
 
 
 class Alignment:
@@ -139,28 +191,25 @@ class Alignment:
     """
 
     def __init__(self, pair: TokenizerPair, texts: list[str | None]):
-        spaced = [" " + t if t else "" for t in texts]
-        a = [pair.encode_a(t) if t else [] for t in spaced]
-        b = pair.encode_b([t or "" for t in texts])
-        sizes = np.array([len(t.encode()) for t in spaced], np.int64)
+        raw = [(" " + t).encode() if t else b"" for t in texts]
+        sizes = np.array([len(r) for r in raw], np.int64)
+        a, b = pair.encode([t or "" for t in texts])
+        sides = _Side(pair.a, a), _Side(pair.b, b)
         usable = np.ones(len(texts), bool)
-        # First the lengths must agree, then the bytes.
-        for exact in (False, True):
-            for tokens, ids in ((pair.a, a), (pair.b, b)):
-                flat, bounds = _flat([i if ok else [] for i, ok in zip(ids, usable, strict=True)])
-                if not exact:
-                    lengths = np.concatenate([[0], np.cumsum(tokens.lengths[flat])])
-                    usable = usable & (lengths[bounds[1:]] - lengths[bounds[:-1]] == sizes)
-                    continue
-                expected = np.frombuffer(b"".join(t.encode() for t, ok in zip(spaced, usable, strict=True) if ok), np.uint8)
-                wrong = np.flatnonzero(tokens.joined(flat) != expected)
-                usable[np.searchsorted(np.cumsum(np.where(usable, sizes, 0)), wrong, "right")] = False
-        self.a, self.a_bounds = _flat([i if ok else [] for i, ok in zip(a, usable, strict=True)])
-        self.b, self.b_bounds = _flat([i if ok else [] for i, ok in zip(b, usable, strict=True)])
+        for side in sides:
+            before = np.concatenate([[0], side.ends()])[side.bounds()]
+            usable &= np.diff(before) == sizes
+        expected = np.frombuffer(b"".join(r for r, ok in zip(raw, usable, strict=True) if ok), np.uint8)
+        ends = np.cumsum(np.where(usable, sizes, 0))
+        for side in sides:
+            side.keep(usable)
+            wrong = np.flatnonzero(side.tokens.joined(side.ids) != expected)
+            usable[np.searchsorted(ends, wrong, "right")] = False
+        for side in sides:
+            side.keep(usable)
+        (self.a, self.a_bounds), (self.b, self.b_bounds) = ((side.ids, side.bounds()) for side in sides)
         # Offsets run on over all texts, so they are sorted as a whole.
-        self.a_last, self.b_last = common_ends(
-            np.cumsum(pair.a.lengths[self.a]), np.cumsum(pair.b.lengths[self.b]), self.a_bounds, self.b_bounds
-        )
+        self.a_last, self.b_last = common_ends(*(side.ends() for side in sides))
         self.group_bounds = np.searchsorted(self.a_last, self.a_bounds)
 
     def shown(self, a_names: np.ndarray, b_names: np.ndarray) -> list[bytes]:
@@ -216,6 +265,7 @@ def token_groups(documents: DataFrame, byte_level_json: str, piece_model: bytes)
                     inner = pa.ListArray.from_arrays(pa.array(np.r_[0, last + 1], pa.int32()), pa.array(ids, pa.int32()))
                     sides.append(pa.ListArray.from_arrays(pa.array(found.group_bounds, pa.int32()), inner))
                 yield pa.RecordBatch.from_arrays([part.column("doc_id").cast(pa.int64()), *sides], ["doc_id", "a", "b"])
+        _pair(shared).words.clear()
 
     return documents.select("doc_id", "text").mapInArrow(align, "doc_id long, a array<array<int>>, b array<array<int>>")
 
@@ -251,6 +301,7 @@ def alignment_report(documents: DataFrame, byte_level_json: str, piece_model: by
                     pa.array(groups), pa.array(digests),
                     pa.Array.from_buffers(pa.binary(), len(groups), [None, bytes_at, pa.py_buffer(links.tobytes())]),
                 ], ["doc_id", "n_a", "n_b", "n_groups", "groups_sha256", "links"])
+        pair.words.clear()
 
     aligned = saved(documents.select("doc_id", "text").mapInArrow(
         align, "doc_id long, n_a long, n_b long, n_groups long, groups_sha256 string, links binary"

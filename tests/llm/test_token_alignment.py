@@ -32,7 +32,7 @@ def tokenizers(files):
 
 def _texts():
     random.seed(3)
-    words = ["tokenizer", "Überfluss", "an", "example", "of", "alignment", "12345", "naïve", "日本語", "\n\n", "  ", "don't", "<|endoftext|>", "<s>", "🙂"]
+    words = ["tokenizer", "Überfluss", "an", "example", "of", "alignment", "12345", "naïve", "日本語", "\n\n", "  ", "don't", "<|endoftext|>", "<s>", "🙂", "line\n", "a\n\nb", "\u0085x"]
     texts = [" ".join(random.choices(words, k=random.randrange(1, 60))) for _ in range(60)]
     texts += ["", None, " ", "x", "a ▁ b", " " * 6000 + "end", "word " * 30_000, "\u0000", "é", texts[0]]
     return [(None if i == 7 else i, t, "clash", None) for i, t in enumerate(texts)] + [(3, texts[3], None, None)]
@@ -51,10 +51,10 @@ def _aligned(tokenizers, text):
     b_bytes = [bytes([int(p[3:5], 16)]) if b_tokens.is_byte(i) else p.replace("▁", " ").encode() for i, p in ((i, b_tokens.id_to_piece(i)) for i in b)]
     if b"".join(a_bytes) != raw or b"".join(b_bytes) != raw:
         return [], 0, 0
-    groups, at_a, at_b, i, j = [([], [])], 0, 0, 0, 0
+    ids, groups, at_a, at_b, i, j = a.ids, [([], [])], 0, 0, 0, 0
     while i < len(a_bytes) or j < len(b_bytes):
         if at_a <= at_b:
-            groups[-1][0].append(a.ids[i])
+            groups[-1][0].append(ids[i])
             at_a, i = at_a + len(a_bytes[i]), i + 1
         else:
             groups[-1][1].append(b[j])
@@ -96,14 +96,8 @@ def test_no_documents_give_no_rows(spark, files):
 
 def test_common_ends_equal_set_intersection():
     random.seed(5)
-    for _ in range(50):
-        sides, bounds, start = ([], []), ([0], [0]), 0
-        for _ in range(random.randrange(1, 6)):
-            end = start + random.randrange(1, 200)
-            for side, bound in zip(sides, bounds):
-                side += sorted({*random.sample(range(start + 1, end + 1), random.randrange(0, end - start)), end})
-                bound.append(len(side))
-            start = end
-        a, b = (np.array(s) for s in sides)
-        left, right = common_ends(a, b, *(np.array(x) for x in bounds))
-        assert a[left].tolist() == b[right].tolist() == sorted(set(sides[0]) & set(sides[1]))
+    for size in (1, 5, 100, 5000):
+        for _ in range(20):
+            a, b = (np.array(sorted(random.sample(range(2 * size), random.randrange(0, size + 1))), np.int64) for _ in range(2))
+            left, right = common_ends(a, b)
+            assert a[left].tolist() == b[right].tolist() == sorted(set(a.tolist()) & set(b.tolist()))
