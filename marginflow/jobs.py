@@ -596,3 +596,66 @@ def margin_bridge(spark, tables_dir):
 def subscriber_order_cadence(spark, tables_dir):
     t = _t(spark, tables_dir)
     return subs.subscriber_order_cadence(t.fact_subscriptions, t.fact_orders, t.fact_order_items)
+
+
+# Attribution, forecasts and plans
+
+
+def attribute_ad_orders(spark, tables_dir):
+    from marginflow.plans.attribution import attribute_ad_orders as run
+
+    t = _t(spark, tables_dir)
+    return run(t.fact_orders, t.fact_touchpoints)
+
+
+def basket_affinity(spark, tables_dir):
+    from marginflow.plans.baskets import basket_affinity as run
+
+    t = _t(spark, tables_dir)
+    return run(t.fact_order_items, t.fact_orders)
+
+
+def restate_closed_months(spark, tables_dir):
+    from marginflow.plans.restatements import restate_closed_months as run
+
+    t = _t(spark, tables_dir)
+    return run(t.fact_order_items, t.fact_orders, t.fact_refunds, t.fact_ad_performance)
+
+
+def reconcile_subscription_billing(spark, tables_dir):
+    """Also writes every case that does not match, below the job's work folder."""
+    from marginflow.plans.billing import reconcile_subscription_billing as run
+
+    t = _t(spark, tables_dir)
+    out = work_dir(spark, "reconcile_subscription_billing", tables_dir) + "/mismatches"
+    return run(t.fact_orders, t.fact_subscription_charges, out)
+
+
+def cac_payback_curve(spark, tables_dir):
+    from marginflow.plans.payback import cac_payback_curve as run
+
+    t = _t(spark, tables_dir)
+    return run(v1_of(t), t.fact_customer_acquisition)
+
+
+def event_lift(spark, tables_dir):
+    from marginflow.plans.lift import event_lift as run
+
+    t = _t(spark, tables_dir)
+    return run(v2_of(t), t.dim_events)
+
+
+def campaign_daily_pacing(spark, tables_dir):
+    from marginflow.plans.pacing import campaign_daily_pacing as run
+
+    t = _t(spark, tables_dir)
+    return run(t.dim_campaigns, t.fact_ad_performance)
+
+
+def forecast_customer_ltv(spark, tables_dir):
+    """Also writes the error on customers held out from learning, below the job's work folder."""
+    from marginflow.plans.forecast import forecast_customer_ltv as run
+
+    t = _t(spark, tables_dir)
+    out = work_dir(spark, "forecast_customer_ltv", tables_dir) + "/errors"
+    return run(t.dim_customers, t.fact_orders, t.fact_order_items, t.fact_refunds, t.fact_subscriptions, out)

@@ -89,6 +89,18 @@ RAW_SCHEMAS: dict[str, StructType] = {
     ),
 }
 
+#: Logs with their time of day, which come beside the raw tables.
+LOG_SCHEMAS: dict[str, StructType] = {
+    "fact_touchpoints": _schema(
+        ("touch_id", _L), ("touched_at", _T), ("touch_type", _S), ("customer_id", _L),
+        ("campaign_id", _S), ("order_id", _L),
+    ),
+    "fact_subscription_charges": _schema(
+        ("charge_id", _L), ("subscription_id", _L), ("order_id", _L), ("charged_at", _T),
+        ("amount", _MONEY), ("charge_status", _S),
+    ),
+}
+
 RAW_TABLES: tuple[str, ...] = tuple(RAW_SCHEMAS)
 
 DIMENSIONS = ("dim_products", "dim_events", "dim_campaigns", "dim_customers")

@@ -12,7 +12,7 @@ from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marginflow.sources.schemas import RAW_SCHEMAS
+from marginflow.sources.schemas import LOG_SCHEMAS, RAW_SCHEMAS
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -20,9 +20,9 @@ def table_path(tables_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """One raw table; declared schema for the twelve known tables, file schema otherwise."""
+    """One raw table; declared schema for the raw tables and logs, file schema otherwise."""
     reader = spark.read
-    schema = RAW_SCHEMAS.get(name)
+    schema = RAW_SCHEMAS.get(name) or LOG_SCHEMAS.get(name)
     if schema is not None:
         reader = reader.schema(schema)
     return reader.parquet(table_path(tables_dir, name))

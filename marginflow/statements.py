@@ -11,7 +11,7 @@ from __future__ import annotations
 
 def statements() -> dict[str, str]:
     from marginflow.operators import acquisition, checks, cohorts, derive, economics, subscriptions
-    from marginflow.plans import insights, loads, metrics, reasons, reports
+    from marginflow.plans import attribution, baskets, billing, insights, loads, metrics, pacing, reasons, reports, restatements
 
     return {
         "order_item_economics": economics.ORDER_ITEM_ECONOMICS_SQL,
@@ -89,5 +89,10 @@ def statements() -> dict[str, str]:
         "refund_reason_mix": reasons.REFUND_REASON_MIX_SQL,
         "cancellation_reasons": reasons.CANCELLATION_REASONS_SQL,
         "late_load_report": loads.LATE_LOAD_REPORT_SQL,
+        "attribute_ad_orders": attribution.LAST_AD_BEFORE_CHECKOUT_SQL,
+        "basket_affinity": baskets.PRODUCT_PAIR_LIFT_SQL,
+        "restate_closed_months": restatements.MONTHS_AT_CLOSE_AND_NOW_SQL,
+        "reconcile_subscription_billing": billing.BILLED_AGAINST_ORDERED_SQL,
+        "campaign_daily_pacing": pacing.SPEND_AGAINST_PLAN_SQL,
         "channel_cohort_economics": cohorts.CHANNEL_COHORT_ECONOMICS_SQL,
     }

@@ -16,7 +16,8 @@ def test_query_matches_statement(spark, sf_mid, name):
 
 
 @pytest.mark.parametrize(
-    "name", ["order_item_economics", "customer_value", "subscription_summary", "cohort_monthly_retention"]
+    "name", ["order_item_economics", "customer_value", "subscription_summary", "cohort_monthly_retention", "attribute_ad_orders", "basket_affinity",
+     "restate_closed_months", "reconcile_subscription_billing", "campaign_daily_pacing"]
 )
 def test_query_matches_statement_on_odd_rows(spark, odd_dir, name):
     df = getattr(jobs, name)(spark, odd_dir)
