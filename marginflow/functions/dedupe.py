@@ -44,3 +44,19 @@ def current_ads(ads: DataFrame, columns: Sequence[str] | None = None) -> DataFra
         keep = list(dict.fromkeys([*AD_KEY, *columns, "loaded_at"]))
         ads = ads.select(*keep)
     return latest_by(ads, AD_KEY, "loaded_at")
+
+
+#: Order ids sent to every task at most; more are joined by shuffle.
+SENT_ORDERS = 5_000_000
+
+
+def of_orders(orders: DataFrame, *facts: DataFrame) -> list[DataFrame]:
+    """Rows of ``facts`` that belong to the given orders, by ``order_id``.
+
+    A few orders, such as one month's, are counted first and then sent to the
+    scans of the facts, so only matching rows are ever shuffled.
+    """
+    ids = orders.select("order_id")
+    if ids.limit(SENT_ORDERS + 1).count() <= SENT_ORDERS:
+        ids = F.broadcast(ids)
+    return [fact.join(ids, "order_id", "left_semi") for fact in facts]

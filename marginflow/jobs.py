@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marginflow.functions.columns import date_lit
+from marginflow.functions.dedupe import of_orders
 from marginflow.operators import acquisition as acq
 from marginflow.operators import checks
 from marginflow.operators import cohorts
@@ -183,9 +185,13 @@ def kpi_snapshot(spark, tables_dir):
     return reports.kpi_snapshot(v2_of(_t(spark, tables_dir)))
 
 
-def top_product_in_period(spark, tables_dir):
+def top_product_in_period(spark, tables_dir, start="2025-12-01", end="2026-01-01", k=1):
+    """Only lines, refunds, fees and costs of the period's orders are read beyond their scans."""
     t = _t(spark, tables_dir)
-    return reports.top_product_in_period(v3_of(t), t.dim_products)
+    orders = t.fact_orders.where((F.col("order_date") >= date_lit(start)) & (F.col("order_date") < date_lit(end)))
+    items, refunds, fees, cogs = of_orders(orders, t.fact_order_items, t.fact_refunds, t.fact_amazon_fees, t.fact_cogs)
+    v1 = econ.order_item_economics(items, orders, refunds, fees, cogs)
+    return reports.top_product_in_period(v3_of(t, v1), t.dim_products, start, end, k)
 
 
 # Dashboard and analyst figures

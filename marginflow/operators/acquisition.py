@@ -85,9 +85,7 @@ FROM v4 WHERE {where} GROUP BY ALL
 
 
 def _with_v4(sql: str) -> str:
-    from marginflow.operators.economics import CUSTOMER_VALUE_SQL
-
-    return f"WITH v4 AS ({CUSTOMER_VALUE_SQL}) {sql}"
+    return f"WITH v4 AS (SELECT * FROM customer_value) {sql}"
 
 
 ACQUISITION_CHANNEL_METRICS_SQL = _with_v4(

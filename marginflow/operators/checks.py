@@ -377,10 +377,10 @@ def _sql_sources():
     from marginflow.operators import acquisition, economics
 
     return {
-        "v1": economics.ORDER_ITEM_ECONOMICS_SQL,
-        "v2": economics.DAILY_BUSINESS_METRICS_SQL,
-        "v3": economics.PRODUCT_DAILY_METRICS_SQL,
-        "v4": economics.CUSTOMER_VALUE_SQL,
+        "v1": "SELECT * FROM order_item_economics",
+        "v2": "SELECT * FROM daily_business_metrics",
+        "v3": "SELECT * FROM product_daily_metrics",
+        "v4": "SELECT * FROM customer_value",
         "v6": acquisition.ACQUISITION_CAMPAIGN_METRICS_SQL,
         "v8": acquisition.CAMPAIGN_WEEKLY_METRICS_SQL,
         "ads": economics.CURRENT_ADS_SQL,

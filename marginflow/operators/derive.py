@@ -145,6 +145,16 @@ def _known_lines(items: DataFrame, orders: DataFrame, products: DataFrame, produ
     )
 
 
+def _coupon_orders(orders: DataFrame, customers: DataFrame, campaigns: DataFrame) -> DataFrame:
+    """First orders (by date, then id) of customers whom a coupon campaign won."""
+    won = customers.select("customer_id", F.col("acquisition_campaign_id").alias("campaign_id")).join(
+        campaigns.where(F.col("objective") == COUPON_OBJECTIVE).select("campaign_id"), "campaign_id", "left_semi"
+    )
+    # Copies of an order don't change the first one, so they may stay.
+    firsts = orders.groupBy("customer_id").agg(F.min(F.struct("order_date", "order_id")).alias("first"))
+    return firsts.join(won, "customer_id", "left_semi").select("first.order_id", F.lit(True).alias("_coupon"))
+
+
 def price_order_lines(
     items: DataFrame,
     orders: DataFrame,
@@ -154,7 +164,11 @@ def price_order_lines(
     campaigns: DataFrame,
     promo_product_ids: Sequence[str] = (),
 ) -> DataFrame:
-    """List-price gross, capped discount and first-order coupon per line."""
+    """List-price gross, capped discount and first-order coupon per line.
+
+    What a line needs from customers is settled per order, so the lines
+    themselves move only once after their copies are gone, by order.
+    """
     lines = _known_lines(items, orders, products, ["list_price"])
     lines = tag_with_event(lines, "order_date", events, ("event_name",))
     event_rate = F.lit(0).cast(RATE)
@@ -172,21 +186,9 @@ def price_order_lines(
     )
     rate = F.least(raw_rate, _rate(DISCOUNT_CAP)).cast(DecimalType(4, 2))
 
-    first_orders = classify_first_orders(orders).where(F.col("new_vs_returning") == "new").select(
-        "order_id", F.lit(True).alias("_first_order")
-    )
-    coupon_customers = (
-        customers.select("customer_id", F.col("acquisition_campaign_id").alias("campaign_id"))
-        .join(
-            campaigns.where(F.col("objective") == COUPON_OBJECTIVE).select("campaign_id").distinct(),
-            "campaign_id",
-            "left_semi",
-        )
-        .select("customer_id", F.lit(True).alias("_coupon_customer"))
-    )
-    priced = lines.join(first_orders, "order_id", "left").join(coupon_customers, "customer_id", "left")
+    priced = lines.join(_coupon_orders(orders, customers, campaigns), "order_id", "left")
     gross = (F.col("list_price") * F.col("quantity")).cast(MONEY)
-    gets_coupon = F.col("_first_order").isNotNull() & F.col("_coupon_customer").isNotNull()
+    gets_coupon = F.col("_coupon").isNotNull()
     discount = round_half_up_cents(gross * rate)
     coupon = F.when(gets_coupon, round_half_up_cents(gross * _rate(FIRST_ORDER_COUPON))).otherwise(
         F.lit(0).cast(MONEY)

@@ -303,9 +303,7 @@ FROM pairs GROUP BY ALL
 
 
 def _subscription_summary_sql() -> str:
-    from marginflow.operators.economics import ORDER_ITEM_ECONOMICS_SQL
-
-    return _SUBSCRIPTION_SUMMARY_TEMPLATE.format(v1=ORDER_ITEM_ECONOMICS_SQL)
+    return _SUBSCRIPTION_SUMMARY_TEMPLATE.format(v1="SELECT * FROM order_item_economics")
 
 
 SUBSCRIPTION_SUMMARY_SQL = _subscription_summary_sql()

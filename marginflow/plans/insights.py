@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from marginflow.functions.columns import money_sum, ratio
 from marginflow.operators.acquisition import CAMPAIGN_WEEKLY_METRICS_SQL
 from marginflow.operators.cohorts import COHORT_WINDOW_SQL
-from marginflow.operators.economics import PRODUCT_DAILY_METRICS_SQL
 from marginflow.plans.reports import CAMPAIGN_RANKING_SQL, MONTHLY_PERFORMANCE_SQL, PRODUCT_SCORECARD_SQL
 
 
@@ -318,7 +317,7 @@ def analyst_answers(signals: DataFrame) -> DataFrame:
         ("margin_decline", F.concat(
             txt("hero"), F.lit(" has a margin of "), pct("hero_margin"), F.lit("% and"),
             moved("hero_margin_change", " gained ", " lost ", " points over the year"), F.lit("; "), txt("risk"),
-            F.lit(" has the highest refund rate, "), pct("risk_refund_rate"), F.lit("%."))),
+            F.lit(" has a refund rate of "), pct("risk_refund_rate"), F.lit("%."))),
     ]
     return figures.select(
         F.explode(
@@ -341,7 +340,6 @@ def answer_analyst_questions(conversations: DataFrame, signals: DataFrame) -> Da
 
 # DuckDB statements of the same results.
 
-_V3 = "({})".format(PRODUCT_DAILY_METRICS_SQL)
 
 ANNUAL_KPIS_SQL = f"""
 WITH r1 AS ({MONTHLY_PERFORMANCE_SQL}),
@@ -396,7 +394,7 @@ PRODUCT_RISK_SQL = f"""
 WITH p AS (
     SELECT product_id, sum(contribution_profit)::DOUBLE / nullif(sum(net_revenue)::DOUBLE, 0) AS margin,
         sum(refunds)::DOUBLE / nullif(sum(gross_revenue)::DOUBLE, 0) AS refund_rate
-    FROM {_V3} GROUP BY product_id)
+    FROM product_daily_metrics GROUP BY product_id)
 SELECT row_number() OVER (ORDER BY margin ASC NULLS LAST, product_id)::INT AS rank, product_id, margin, refund_rate
 FROM p ORDER BY rank
 """
@@ -406,7 +404,7 @@ WITH p AS (
     SELECT product_id, sum(gross_revenue) AS revenue,
         sum(contribution_profit)::DOUBLE / nullif(sum(net_revenue)::DOUBLE, 0) AS margin,
         sum(ad_spend)::DOUBLE / nullif(sum(gross_revenue)::DOUBLE, 0) AS tacos
-    FROM {_V3} GROUP BY product_id)
+    FROM product_daily_metrics GROUP BY product_id)
 SELECT row_number() OVER (ORDER BY revenue DESC, product_id)::INT AS rank, product_id,
     revenue::DECIMAL(22,2) AS revenue, margin, tacos
 FROM p ORDER BY rank
@@ -415,14 +413,14 @@ FROM p ORDER BY rank
 BEST_PROFIT_PRODUCT_SQL = f"""
 SELECT d.product_name, sum(v3.contribution_profit)::DECIMAL(22,2) AS contribution_profit,
     sum(v3.contribution_profit)::DOUBLE / nullif(sum(v3.net_revenue)::DOUBLE, 0) AS contribution_margin
-FROM {_V3} v3 JOIN dim_products d ON d.product_id = v3.product_id
+FROM product_daily_metrics v3 JOIN dim_products d ON d.product_id = v3.product_id
 GROUP BY d.product_name ORDER BY contribution_profit DESC, d.product_name LIMIT 1
 """
 
 PRODUCT_YEARLY_TREND_SQL = f"""
 SELECT product_id, year(date_day)::INT AS year, sum(gross_revenue)::DECIMAL(22,2) AS gross_revenue,
     sum(contribution_profit)::DOUBLE / nullif(sum(net_revenue)::DOUBLE, 0) AS contribution_margin
-FROM {_V3} GROUP BY ALL
+FROM product_daily_metrics GROUP BY ALL
 """
 
 ROUTE_QUESTIONS_SQL = """

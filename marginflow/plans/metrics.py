@@ -19,8 +19,6 @@ from marginflow.functions.columns import (
     ratio,
 )
 from marginflow.functions.dedupe import current_ads
-from marginflow.operators.economics import DAILY_BUSINESS_METRICS_SQL as _V2_SQL
-from marginflow.operators.economics import ORDER_ITEM_ECONOMICS_SQL as _V1_SQL
 from marginflow.operators.economics import order_grain
 
 COMMERCE_GRAINS = ("order_date", "product_id", "customer_id", "event_name")
@@ -176,7 +174,7 @@ SELECT event_name, sum(gross_revenue)::DECIMAL(22,2) AS gross_revenue,
     sum(net_revenue)::DECIMAL(22,2) AS net_revenue, count(DISTINCT order_id)::BIGINT AS orders,
     sum(units)::BIGINT AS units,
     sum(net_revenue)::DOUBLE / nullif(count(DISTINCT order_id)::DOUBLE, 0) AS average_order_value
-FROM ({_V1_SQL}) GROUP BY event_name
+FROM order_item_economics GROUP BY event_name
 """
 
 REFUNDS_BY_BASIS_SQL = """
@@ -215,13 +213,13 @@ FROM ads LEFT JOIN dim_campaigns c ON c.campaign_id = ads.campaign_id GROUP BY c
 SUBSCRIPTION_REVENUE_SQL = f"""
 SELECT date_trunc('month', order_date)::DATE AS month, sum(net_revenue)::DECIMAL(22,2) AS net_revenue,
     count(DISTINCT order_id)::BIGINT AS orders
-FROM ({_V1_SQL}) WHERE is_subscription_order GROUP BY ALL
+FROM order_item_economics WHERE is_subscription_order GROUP BY ALL
 """
 
 PERIOD_OVER_PERIOD_SQL = f"""
 WITH m AS (
     SELECT date_trunc('month', date_day)::DATE AS period_start, sum(net_revenue) AS current
-    FROM ({_V2_SQL})
+    FROM daily_business_metrics
     WHERE date_trunc('month', date_day) >= DATE '2024-01-01'
       AND last_day(date_trunc('month', date_day)) <= DATE '2025-12-31'
     GROUP BY ALL)

@@ -18,11 +18,6 @@ from marginflow.operators.acquisition import (
     ACQUISITION_CHANNEL_METRICS_SQL as _V5_SQL,
     CAMPAIGN_WEEKLY_METRICS_SQL as _V8_SQL,
 )
-from marginflow.operators.economics import (
-    CUSTOMER_VALUE_SQL as _V4_SQL,
-    DAILY_BUSINESS_METRICS_SQL as _V2_SQL,
-    PRODUCT_DAILY_METRICS_SQL as _V3_SQL,
-)
 
 
 def monthly_performance(v2: DataFrame) -> DataFrame:
@@ -224,7 +219,7 @@ def top_product_in_period(
 
 
 MONTHLY_PERFORMANCE_SQL = f"""
-WITH v2 AS ({_V2_SQL})
+WITH v2 AS (SELECT * FROM daily_business_metrics)
 SELECT date_trunc('month', date_day)::DATE AS month, year(date_day)::INT AS year,
     sum(gross_revenue)::DECIMAL(22,2) AS gross_revenue, sum(net_revenue)::DECIMAL(22,2) AS net_revenue,
     sum(contribution_profit)::DECIMAL(22,2) AS contribution_profit,
@@ -239,7 +234,7 @@ FROM v2 GROUP BY ALL ORDER BY month
 
 def product_scorecard_sql(base_year: int = 2024, year: int = 2025) -> str:
     return f"""
-WITH v3 AS ({_V3_SQL}),
+WITH v3 AS (SELECT * FROM product_daily_metrics),
 p AS (
     SELECT product_id, sum(gross_revenue) AS g, sum(net_revenue) AS n,
         sum(contribution_profit) AS cp, sum(refunds) AS r, sum(ad_spend) AS a,
@@ -267,7 +262,7 @@ ORDER BY rank
 PRODUCT_SCORECARD_SQL = product_scorecard_sql()
 
 CUSTOMER_SEGMENTS_SQL = f"""
-WITH v4 AS ({_V4_SQL})
+WITH v4 AS (SELECT * FROM customer_value)
 SELECT customer_type, count(*)::BIGINT AS customers, avg(ltv_90d::DOUBLE) AS ltv_90d,
     avg(lifetime_profit::DOUBLE) AS ltp, avg(lifetime_orders::DOUBLE) AS average_orders,
     avg(is_repeat_customer::INT::DOUBLE) AS repeat_rate
@@ -303,7 +298,7 @@ FROM dim_events ORDER BY position
 """
 
 KPI_SNAPSHOT_SQL = f"""
-WITH v2 AS ({_V2_SQL})
+WITH v2 AS (SELECT * FROM daily_business_metrics)
 SELECT sum(gross_revenue)::DECIMAL(22,2) AS gross_revenue, sum(net_revenue)::DECIMAL(22,2) AS net_revenue,
     sum(contribution_profit)::DECIMAL(22,2) AS contribution_profit,
     sum(contribution_profit)::DOUBLE / nullif(sum(net_revenue)::DOUBLE, 0) AS contribution_margin,
@@ -314,7 +309,7 @@ FROM v2 WHERE date_day >= DATE '2025-01-01'
 """
 
 TOP_PRODUCT_IN_PERIOD_SQL = f"""
-WITH v3 AS ({_V3_SQL}),
+WITH v3 AS (SELECT * FROM product_daily_metrics),
 p AS (
     SELECT v3.product_id, d.sku, d.product_name, sum(v3.contribution_profit) AS cp
     FROM v3 JOIN dim_products d ON d.product_id = v3.product_id

@@ -13,7 +13,7 @@ prints the verdicts and exits with status 1 when any check failed.
 from __future__ import annotations
 
 import sys
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.errors import PySparkException
@@ -48,6 +48,10 @@ class ValidationSubjects:
     spike_week: str | None = None
     base_year: int = 2024
     year: int = 2025
+    peak_months: Sequence[int] = (6, 7, 8)
+    base_months: Sequence[int] = (1, 2, 3)
+    deal_events: Sequence[str] = ("Black Friday", "Cyber Monday")
+    deal_months: Sequence[int] = (10, 11, 12)
     thresholds: dict = field(default_factory=dict)
 
 
@@ -143,9 +147,11 @@ def check_plans(tables: Tables, s: ValidationSubjects) -> dict[str, Callable[[],
             checks.cheap_cac_poor_quality(v6, s.cheap_campaign, s.premium_campaign)
         ),
         "premium_ltp": lambda: _verdict(checks.premium_ltp(v6, s.cheap_campaign, s.premium_campaign)),
-        "seasonality_lift": lambda: _verdict(checks.seasonality_lift(v3, products)),
+        "seasonality_lift": lambda: _verdict(
+            checks.seasonality_lift(v3, products, s.peak_months, s.base_months, th.get("seasonality_factor", 1.45))
+        ),
         "event_margin_compression": lambda: _verdict(
-            checks.event_margin_compression(v2, checks.event_dates(t.dim_events))
+            checks.event_margin_compression(v2, checks.event_dates(t.dim_events, s.deal_events), s.deal_months)
         ),
         "growth_with_margin_decline": lambda: _verdict(
             checks.growth_with_margin_decline(v3, s.base_year, s.year), F.col("product_id") == F.lit(s.hero_product)

@@ -65,8 +65,15 @@ def write_text_file(document: DataFrame, path: str) -> None:
     if fs.exists(p) and not fs.exists(jvm.org.apache.hadoop.fs.Path(folder, MARKER)) and not fs.exists(jvm.org.apache.hadoop.fs.Path(_pending(parts))):
         raise ForeignOutputError(f"refusing to replace {path}: it was not written by marginflow")
     replace_output(spark, parts, lambda: document.coalesce(1).write.mode("overwrite").text(parts))
-    out = fs.create(p, True)
+    written = jvm.org.apache.hadoop.fs.Path(f"{parent}/_{name}.new")
+    out = fs.create(written, True)
     for status in fs.listStatus(folder):
         if status.getPath().getName().startswith("part-"):
             jvm.org.apache.hadoop.io.IOUtils.copyBytes(fs.open(status.getPath()), out, 65536, False)
     out.close()
+    # Readers never see half a document: the finished file takes the old one's place at once.
+    rename = jvm.org.apache.hadoop.fs.Options.Rename
+    options = spark.sparkContext._gateway.new_array(rename, 1)
+    options[0] = rename.OVERWRITE
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    jvm.org.apache.hadoop.fs.FileContext.getFileContext(fs.getUri(), conf).rename(written, p, options)

@@ -1,23 +1,28 @@
 """DuckDB statements of query results, by query name.
 
-Each statement computes, over the raw tables registered as views under their
-own names, the same rows as the Spark query of that name.  They are an
-independent second statement of each definition, used to test the Spark
-plans; the statements themselves live beside the code of their query.
+Each statement computes the same rows as the Spark query of that name, over
+the raw tables registered as views under their own names.  Statements of
+results on top of the metric layer also read the METRIC_VIEWS, which hold
+what the Spark queries of these names return.  They are an independent second
+statement of each definition, used to test the Spark plans; the statements
+themselves live beside the code of their query.
 """
 
 from __future__ import annotations
 
+METRIC_VIEWS = ("order_item_economics", "daily_business_metrics", "product_daily_metrics", "customer_value")
+
+
+def table_statements() -> dict[str, str]:
+    """The statements that need nothing but the raw tables."""
+    return {name: sql for name, sql in statements().items() if not any(view in sql for view in METRIC_VIEWS)}
+
 
 def statements() -> dict[str, str]:
-    from marginflow.operators import acquisition, checks, cohorts, derive, economics, subscriptions
+    from marginflow.operators import acquisition, checks, cohorts, derive, subscriptions
     from marginflow.plans import attribution, baskets, billing, insights, loads, metrics, pacing, reasons, reports, restatements
 
     return {
-        "order_item_economics": economics.ORDER_ITEM_ECONOMICS_SQL,
-        "daily_business_metrics": economics.DAILY_BUSINESS_METRICS_SQL,
-        "product_daily_metrics": economics.PRODUCT_DAILY_METRICS_SQL,
-        "customer_value": economics.CUSTOMER_VALUE_SQL,
         "acquisition_channel_metrics": acquisition.ACQUISITION_CHANNEL_METRICS_SQL,
         "acquisition_campaign_metrics": acquisition.ACQUISITION_CAMPAIGN_METRICS_SQL,
         "campaign_weekly_metrics": acquisition.CAMPAIGN_WEEKLY_METRICS_SQL,

@@ -32,6 +32,20 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def _data_files(fs, path) -> list:
+    """Files of a table, in the folders of its partitions as well."""
+    if not fs.exists(path):
+        return []
+    found = []
+    for status in fs.listStatus(path):
+        hidden = status.getPath().getName().startswith(("_", "."))
+        if status.isDirectory() and not hidden:
+            found += _data_files(fs, status.getPath())
+        elif not hidden:
+            found.append(status)
+    return found
+
+
 def land_deliveries(spark: SparkSession, table: str, path: str, landing: str) -> str:
     """Copy every new or changed file of a table into ``landing``; returns the stream's folder.
 
@@ -44,15 +58,14 @@ def land_deliveries(spark: SparkSession, table: str, path: str, landing: str) ->
     p, fs = _fs_path(spark, path)
     jvm = spark.sparkContext._jvm
     fs.mkdirs(jvm.org.apache.hadoop.fs.Path(folder))
-    files = fs.listStatus(p) if fs.exists(p) else []
-    for file in sorted(files, key=lambda f: (f.getModificationTime(), f.getPath().getName())):
-        if file.isDirectory() or file.getPath().getName().startswith(("_", ".")):
-            continue
+    for file in sorted(_data_files(fs, p), key=lambda f: (f.getModificationTime(), str(f.getPath()))):
         name = str(file.getPath())
         version = hashlib.sha256(f"{name} {file.getLen()} {file.getModificationTime()}".encode()).hexdigest()[:24]
         landed = f"{folder}/{version}"
         if not path_exists(spark, f"{landed}/{MARKER}"):
-            rows = spark.read.schema(RAW_SCHEMAS[table]).parquet(name)
+            # Below the table's folder, columns that it is partitioned by come from the file's path.
+            base = path if fs.getFileStatus(p).isDirectory() else str(p.getParent())
+            rows = spark.read.schema(RAW_SCHEMAS[table]).option("basePath", base).parquet(name)
             replace_output(spark, landed, lambda rows=rows, landed=landed: rows.write.mode("overwrite").parquet(landed))
     return folder
 

@@ -10,11 +10,14 @@ import os
 import duckdb
 
 
-def duckdb_rows(tables_dir: str, sql: str, params: dict | None = None):
+def duckdb_rows(tables_dir: str, sql: str, params: dict | None = None, views_dir: str | None = None):
     con = duckdb.connect()
-    for path in glob.glob(os.path.join(tables_dir, "*.parquet")):
+    paths = glob.glob(os.path.join(tables_dir, "*.parquet"))
+    if views_dir:
+        paths += glob.glob(os.path.join(views_dir, "*.parquet"))
+    for path in paths:
         name = os.path.splitext(os.path.basename(path))[0]
-        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}{'/*.parquet' if os.path.isdir(path) else ''}')")
     cur = con.execute(sql, params or {})
     cols = [d[0] for d in cur.description]
     return cols, cur.fetchall()
@@ -43,9 +46,9 @@ def _sort_key(row):
     return tuple((v is None, str(type(_norm(v))), _norm(v) if v is not None else 0) for v in row)
 
 
-def assert_same_rows(df, tables_dir: str, sql: str, ordered: bool = False, rel=1e-9):
+def assert_same_rows(df, tables_dir: str, sql: str, ordered: bool = False, rel=1e-9, views_dir: str | None = None):
     """The DataFrame's rows equal the statement's rows, in order when ``ordered``."""
-    cols, expected = duckdb_rows(tables_dir, sql)
+    cols, expected = duckdb_rows(tables_dir, sql, views_dir=views_dir)
     assert [c.lower() for c in df.columns] == [c.lower() for c in cols], (df.columns, cols)
     got = [tuple(r) for r in df.collect()]
     assert len(got) == len(expected), (len(got), len(expected))

@@ -11,7 +11,7 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from marginflow.operators import checks
-from marginflow.plans.validation import CHECK_NAMES, ValidationSubjects, run_data_validation
+from marginflow.plans.validation import CHECK_NAMES, ValidationSubjects, check_plans, run_data_validation
 from marginflow.sources.tables import Tables
 
 
@@ -87,3 +87,16 @@ def test_missing_subject_is_a_failed_verdict(spark, sf_small):
     t = Tables(spark, sf_small)
     rows = run_data_validation(spark, t, ValidationSubjects(refund_product="NO-SUCH-SKU")).collect()
     assert {r["check_name"]: r["passed"] for r in rows}["refund_outliers"] is False
+
+
+def test_months_and_factor_of_the_caller_decide(spark, sf_mid):
+    """Peak and base months swapped turn the verdict on the season; other deal days turn that on the margin."""
+    t = Tables(spark, sf_mid)
+    verdict = lambda name, **given: check_plans(t, ValidationSubjects(**given))[name]().first()["passed"]
+    low = {"thresholds": {"seasonality_factor": 1.0}}
+    usual, swapped = verdict("seasonality_lift", **low), verdict("seasonality_lift", peak_months=(1, 2, 3), base_months=(6, 7, 8), **low)
+    assert usual != swapped
+    assert not verdict("seasonality_lift", thresholds={"seasonality_factor": 100.0})
+    assert verdict("event_margin_compression") is True
+    assert verdict("event_margin_compression", deal_events=("No such event",)) is False
+    assert verdict("event_margin_compression", deal_months=()) is False

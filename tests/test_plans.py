@@ -14,7 +14,7 @@ from marginflow import jobs
 WRITING_JOBS = {
     "ingest_raw_tables", "publish_metric_layer", "export_dashboard_snapshot", "run_data_validation",
     "quarantine_raw_rows", "merge_ad_restatements", "upsert_order_lines", "stream_daily_sales",
-    "stream_refund_ledger",
+    "stream_refund_ledger", "reconcile_subscription_billing", "forecast_customer_ltv",
 }
 FORBIDDEN = ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin")
 
@@ -23,7 +23,7 @@ def _read_only_jobs():
     for name, fn in inspect.getmembers(jobs, inspect.isfunction):
         if fn.__module__ != jobs.__name__ or name.startswith("_") or name in WRITING_JOBS:
             continue
-        if list(inspect.signature(fn).parameters) == ["spark", "tables_dir"]:
+        if list(inspect.signature(fn).parameters)[:2] == ["spark", "tables_dir"]:
             yield name
 
 
@@ -41,3 +41,31 @@ def test_scans_read_only_needed_columns(spark, sf_small):
     assert "refund_reason" not in plan and "fee_type" not in plan
     filtered = jobs.top_product_in_period(spark, sf_small)
     assert "PushedFilters" in filtered._jdf.queryExecution().executedPlan().toString()
+
+
+def _below(plan, node):
+    """The plan parts under every operator whose text holds ``node``."""
+    lines = [line for line in plan.splitlines() if line.strip()]
+    depth = lambda line: len(line) - len(line.lstrip(" :+-*()0123456789"))
+    for at, line in enumerate(lines):
+        if node in line:
+            end = next((i for i in range(at + 1, len(lines)) if depth(lines[i]) <= depth(line)), len(lines))
+            yield "\n".join(lines[at + 1 : end])
+
+
+def test_one_month_moves_only_its_own_rows(spark, sf_small):
+    """Lines, refunds, fees and costs meet the month's orders before any exchange."""
+    plan = jobs.top_product_in_period(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
+    for amount in ("net_revenue_before_refunds", "refund_amount", "fee_amount", "cogs_amount"):
+        moved = [part for part in _below(plan, "Exchange hashpartitioning(order_item_id") if f"{amount}#" in part]
+        assert moved and all("LeftSemi, BuildRight" in part for part in moved)
+
+
+def test_priced_lines_never_move_by_customer(spark, sf_small):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = jobs.price_order_lines(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    by_customer = list(_below(plan, "Exchange hashpartitioning(customer_id"))
+    assert by_customer and not any("order_item_id" in part for part in by_customer)

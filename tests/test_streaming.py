@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from marginflow.sources.schemas import RAW_SCHEMAS
+from marginflow.sources.ingest import write_parquet
 from marginflow.streaming import sales, upserts
 from tests.compare import assert_same_rows
 
@@ -139,3 +140,23 @@ def test_a_file_delivered_again_under_its_name_is_read(spark, odd_dir):
     sales.stream_refund_ledger(*args).collect()
     deliver(refunds, "second")
     assert_same_rows(sales.stream_refund_ledger(*args), odd_dir, REFUND_LEDGER_SQL)
+
+
+def test_tables_partitioned_by_month_are_read_whole(spark, odd_dir):
+    work = tempfile.mkdtemp(prefix="monthly-")
+    given = spark.read.schema(RAW_SCHEMAS["fact_refunds"]).parquet(f"{odd_dir}/fact_refunds.parquet")
+    write_parquet(given, f"{work}/refunds", month_of="refund_date")
+    got = sales.stream_refund_ledger(spark, f"{work}/refunds", f"{work}/ledger", f"{work}/cp")
+    expected = (
+        "SELECT date_trunc('month', refund_date)::DATE AS refund_month, product_id, count(*) AS refunds, sum(refund_amount)::DECIMAL(22,2) AS refund_amount "
+        "FROM (SELECT DISTINCT * FROM fact_refunds WHERE refund_id IS NOT NULL) GROUP BY ALL"
+    )
+    assert_same_rows(got, odd_dir, expected)
+
+
+def test_columns_that_partition_a_table_are_restored(spark, odd_dir):
+    work = tempfile.mkdtemp(prefix="by-quantity-")
+    given = spark.read.schema(RAW_SCHEMAS["fact_order_items"]).parquet(f"{odd_dir}/fact_order_items.parquet")
+    given.write.partitionBy("quantity").parquet(f"{work}/lines")
+    got = upserts.upsert_order_lines(spark, f"{work}/lines", f"{work}/current", f"{work}/cp")
+    assert_same_rows(got, odd_dir, "SELECT DISTINCT * FROM fact_order_items")
