@@ -8,11 +8,22 @@ bytes with :func:`slices`, which bounds the size of every temporary array.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 
+_trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+
+
+def release_memory() -> None:
+    """Give freed memory back to the machine: a worker that waits for its next task keeps it otherwise."""
+    pa.default_memory_pool().release_unused()
+    if _trim:
+        _trim(0)
+
+
 SLICE_BYTES = 2_000_000
 #: Rows of a slice, so that a row number fits into ROW_BITS of a 64-bit key.
 SLICE_ROWS = 4096

@@ -14,6 +14,7 @@ only and is remembered per pair.
 
 from __future__ import annotations
 
+import hashlib
 import json
 from array import array
 from collections.abc import Iterator
@@ -32,6 +33,8 @@ PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p
 REMEMBERED = 400_000
 #: Stands for the last token of an empty prefix; larger than any id.
 START = 1 << 30
+#: Stands for the last token of a prefix that has no encoding, as it ends within a character.
+NONE = -1
 
 
 def byte_letters() -> dict[str, int]:
@@ -63,7 +66,6 @@ class PrefixEncoder:
             self.rank.setdefault(pair, at)
             self.parts.setdefault(whole, pair)
             self.made.setdefault(whole, at)
-        self.beside: dict[int, bool] = {}
         # A token that its own two parts cannot form is never produced.
         self._build({as_bytes(t): i for t, i in vocabulary.items() if t not in self.special and (i not in self.parts or self._forms(i))})
         self.pieces: dict[str, bytes] = {}
@@ -72,23 +74,27 @@ class PrefixEncoder:
     def _build(self, tokens: dict[bytes, int]) -> None:
         """The automaton of longest suffixes: a state per token prefix.
 
-        ``ends[state]`` lists the tokens that end there, longest first.
+        ``moves[state]`` gives the state after each byte.  ``ends[state]`` lists the tokens that end there,
+        longest first, each with its length and the tokens known to stand before it or not.
         """
-        self.moves: dict[int, int] = {}
+        self.moves: list[dict[int, int]] = [{}]
         self.ends: list[tuple] = [()]
+        self.length_of = [0] * (max(tokens.values(), default=0) + 1)
         by_depth: list[list[tuple[int, int, int]]] = []
         for raw, token in tokens.items():
             state = 0
             for depth, byte in enumerate(raw):
-                after = self.moves.get(state << 8 | byte)
+                after = self.moves[state].get(byte)
                 if after is None:
-                    after = self.moves[state << 8 | byte] = len(self.ends)
+                    after = self.moves[state][byte] = len(self.ends)
                     self.ends.append(())
+                    self.moves.append({})
                     while len(by_depth) <= depth:
                         by_depth.append([])
                     by_depth[depth].append((state, byte, after))
                 state = after
-            self.ends[state] = ((token, len(raw)),)
+            self.length_of[token] = len(raw)
+            self.ends[state] = ((token, len(raw), {START: True, NONE: False}),)
         self.shorter = [0] * len(self.ends)
         for level in by_depth:
             for state, byte, after in level:
@@ -98,7 +104,7 @@ class PrefixEncoder:
 
     def _fall(self, state: int, byte: int) -> int:
         """State after ``byte``, from the longest suffix that can be continued."""
-        while (after := self.moves.get(state << 8 | byte)) is None:
+        while (after := self.moves[state].get(byte)) is None:
             if not state:
                 return 0
             state = self.shorter[state]
@@ -128,48 +134,45 @@ class PrefixEncoder:
                 return True
             left_gone, left = self.made[left], self.parts[left][1]
 
-    def encode_pieces(self, pieces: list[str]) -> dict[str, bytes]:
+    def encode_pieces(self, pieces: set[str]) -> dict[str, bytes]:
         """Ids of each piece as little-endian 32-bit integers.
 
         Pieces are taken in sorted order: what is stored for a prefix holds
         for all pieces that begin with it.
         """
         out = {}
-        moves, ends, beside = self.moves, self.ends, self.beside
-        states, last, lengths, previous = [0], [START], [0], b""
+        moves, ends, length_of, never = self.moves, self.ends, self.length_of, len(self.rank) + 1
+        states, last, previous = [0], [START], b""
         for raw, piece in sorted((p.encode("utf-8"), p) for p in pieces):
             at = 0
             for x, y in zip(raw, previous):
                 if x != y:
                     break
                 at += 1
-            del states[at + 1 :], last[at + 1 :], lengths[at + 1 :]
+            del states[at + 1 :], last[at + 1 :]
             state = states[at]
             for byte in raw[at:]:
                 at += 1
-                after = moves.get(state << 8 | byte)
-                if after is None:
-                    after = moves[state << 8 | byte] = self._fall(state, byte)
-                state = after
-                for token, length in ends[state]:
+                step = moves[state]
+                if byte in step:
+                    state = step[byte]
+                else:
+                    state = step[byte] = self._fall(state, byte)
+                for token, length, beside in ends[state]:
                     before = last[at - length]
-                    if before < 0:
-                        continue
-                    pair = before << 32 | token
-                    fits = beside.get(pair)
-                    if fits is None:
-                        fits = beside[pair] = before == START or self._apart(before, token, len(self.rank) + 1)
-                    if fits:
+                    if before not in beside:
+                        beside[before] = self._apart(before, token, never)
+                    if beside[before]:
                         break
                 else:
-                    token, length = -1, 0
+                    token = NONE
                 states.append(state)
                 last.append(token)
-                lengths.append(length)
             ids = []
             while at:
-                ids.append(last[at])
-                at -= lengths[at]
+                token = last[at]
+                ids.append(token)
+                at -= length_of[token]
             ids.reverse()
             out[piece] = array("i", ids).tobytes()
             previous = raw
@@ -183,17 +186,23 @@ class PrefixEncoder:
 
     def _learn(self, words: set[str]) -> None:
         """Remember the ids of words that follow a single space."""
-        cut = {}
+        cut, plain = {}, []
         for word in words:
             if word.isalpha():
-                cut[word] = [" " + word]
+                plain.append(" " + word)
             elif word[-1:] in (",", ".") and word[:-1].isalpha():
                 cut[word] = [" " + word[:-1], word[-1]]
             elif word and not word[0].isspace():
                 cut[word] = PIECES.findall(" " + word)
-        self.pieces.update(self.encode_pieces(set().union(*cut.values()).difference(self.pieces)))
-        for word, pieces in cut.items():
-            self.words[word] = self.pieces[pieces[0]] if len(pieces) == 1 else b"".join(map(self.pieces.__getitem__, pieces))
+        known = self.pieces
+        known.update(self.encode_pieces(set(plain).union(*cut.values()).difference(known)))
+        self.words.update({piece[1:]: known[piece] for piece in plain})
+        self.words.update({word: b"".join(map(known.__getitem__, pieces)) for word, pieces in cut.items()})
+
+    def forget(self) -> None:
+        """Drop what is remembered of words, which grows with the texts."""
+        self.pieces.clear()
+        self.words.clear()
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of whole texts.
@@ -205,10 +214,8 @@ class PrefixEncoder:
         """
         cut = [text.split(" ") for text in texts]
         new = set().union(*(words[1:] for words in cut))
-        if len(self.pieces) > REMEMBERED:
-            self.pieces.clear()
-        if len(self.words) > REMEMBERED:
-            self.words.clear()
+        if max(len(self.pieces), len(self.words)) > REMEMBERED:
+            self.forget()
         self._learn(new.difference(self.words))
         out = []
         for text, words in zip(texts, cut, strict=True):
@@ -291,13 +298,29 @@ def decode_documents(encoded: DataFrame, tokenizer_json: str) -> DataFrame:
 
 
 def encoding_digests(documents: DataFrame, tokenizer_json: str) -> DataFrame:
-    """Per document: number of tokens, SHA-256 of its ids, and of the text they decode to."""
-    encoded = encode_documents(documents, tokenizer_json).select(
-        "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
-        "ids",
-    )
-    return decode_documents(encoded, tokenizer_json).select(
-        "doc_id", "n_tokens", "ids_sha256", F.sha2("text", 256).alias("decoded_sha256")
-    )
+    """Per document: number of tokens, SHA-256 of its ids, and of the text they decode to.
+
+    The ids are hashed as decimal numbers joined by commas.  A null text is an
+    empty one: no tokens, and the digests of an empty text.  Repeated rows all
+    stay.  Ids are hashed and decoded where they are made, so none leaves its task.
+    """
+    shared = documents.sparkSession.sparkContext.broadcast(tokenizer_json)
+    digest = lambda raw: hashlib.sha256(raw).hexdigest()
+
+    def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = _encoder(shared.value)
+        decimals = np.array([b"%d," % i for i in range(max(encoder.bytes_of) + 1)], object)
+        for batch in batches:
+            for part in slices(batch, "text"):
+                encoded = encoder.encode([t or "" for t in part.column("text").to_pylist()])
+                ids = np.frombuffer(b"".join(encoded), np.int32)
+                bounds = np.concatenate([[0], np.cumsum([len(b) // 4 for b in encoded])])
+                shown = decimals[ids].tolist()
+                yield pa.RecordBatch.from_arrays([
+                    part.column("doc_id").cast(pa.int64()), pa.array(np.diff(bounds).astype(np.int64)),
+                    pa.array([digest(b"".join(shown[a:b])[:-1]) for a, b in zip(bounds[:-1], bounds[1:], strict=True)]),
+                    pa.array([digest(text.encode()) for text in encoder.decode(ids, bounds)]),
+                ], ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
+
+    schema = "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string"
+    return documents.select("doc_id", "text").mapInArrow(digests, schema)

@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, pre_tokenizers
 
-from marginflow.llm.arrays import slices
+from marginflow.llm.arrays import release_memory, slices
 from marginflow.llm.components import saved
 
 #: Remainders are classed by length in steps of so many tokens.
@@ -248,8 +248,11 @@ class WordTokens(dict):
 _tokens: dict[int, WordTokens] = {}
 
 
-def document_pieces(documents: DataFrame, tokenizer_json: str, length: int, end_id: int) -> DataFrame:
-    """Full sequences and the remainder of every document, each with the CRC-32 of its ids."""
+def document_pieces(documents: DataFrame, tokenizer_json: str, length: int, end_id: int, remember: bool = True) -> DataFrame:
+    """Full sequences and the remainder of every document, each with the CRC-32 of its ids.
+
+    With ``remember``, workers keep the ids of words for their next task.
+    """
     shared = documents.sparkSession.sparkContext.broadcast(tokenizer_json)
     end = np.array([end_id], "<u4").tobytes()
 
@@ -268,13 +271,16 @@ def document_pieces(documents: DataFrame, tokenizer_json: str, length: int, end_
                         rows.append((doc_id, at // 4, len(piece) // 4, zlib.crc32(piece), len(raw) // 4))
                 columns = zip(*rows, strict=True)
                 yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["doc_id", "start", "length", "ids_crc32", "doc_tokens"])
+        if not remember:
+            _tokens.clear()
+            release_memory()
 
     return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(
         cut, "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
     )
 
 
-def pack_documents(documents: DataFrame, tokenizer_json: str, length: int = 2048, end_id: int = 1) -> DataFrame:
+def pack_documents(documents: DataFrame, tokenizer_json: str, length: int = 2048, end_id: int = 1, remember: bool = True) -> DataFrame:
     """Place every token of every document in a sequence of at most ``length`` tokens.
 
     ``documents`` needs ``doc_id`` and ``text`` (null: empty).  A document is
@@ -283,10 +289,11 @@ def pack_documents(documents: DataFrame, tokenizer_json: str, length: int = 2048
     ``length``, ``ids_crc32`` (of its ids as little-endian 32-bit integers),
     ``doc_tokens``, ``sequence_id`` and ``offset`` (its place there).  Pieces
     lie in a sequence without gaps; repeated rows are packed each on its own.
+    Without ``remember``, workers leave their memory to the jobs that follow.
     """
     spark = documents.sparkSession
     pieces = saved(
-        document_pieces(documents, tokenizer_json, length, end_id)
+        document_pieces(documents, tokenizer_json, length, end_id, remember)
         .withColumn("kind", F.ceil(F.col("length") / STEP).cast("int"))
         .withColumn("part", F.pmod(F.xxhash64("doc_id", "start", "ids_crc32"), F.lit(PARTS)).cast("int"))
     )

@@ -13,6 +13,7 @@ from __future__ import annotations
 import re
 import sys
 import unicodedata
+from bisect import bisect_right
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,8 +25,10 @@ from marginflow.llm.arrays import slices
 
 KINDS = ("email", "ip", "card", "phone")
 
-EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
-IP = re.compile(r"[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+")
+EMAIL = re.compile(r"[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+")
+#: Looked for only where a run of its characters begins, so a long run is read once.
+_EMAIL_AHEAD = re.compile(r"(?<![A-Za-z0-9._%+-])" + EMAIL.pattern)
+IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++")
 CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _DIGIT = re.compile(r"[0-9]")
@@ -54,9 +57,9 @@ _DOMAIN = r"(?:[a-z0-9-]+\.)+(?-i:[a-z]{2,}|[A-Z]{2,})\b"
 _POINTERS = "".join(rf"(?<!\b{word})" for word in ("us", "me", "them", "look", "more", "online", "available"))
 #: Each group is one rewriting: to "@", to ".", to "+", to digits.
 _DISGUISES = re.compile(
-    r"(\s*[\[({<]\s*(?:at|@)\s*[\])}>]\s*|\s+at\s+(?=[a-z0-9-]+(?:\s+dot\s+|\s*[\[({<]\s*(?:dot|\.)\s*[\])}>]\s*)[a-z0-9])"
+    r"((?<!\s)\s*+[\[({<]\s*(?:at|@)\s*[\])}>]\s*|(?<!\s)\s++at\s+(?=[a-z0-9-]+(?:\s+dot\s+|\s*[\[({<]\s*(?:dot|\.)\s*[\])}>]\s*)[a-z0-9])"
     rf"|(?=\s+at\s+{_DOMAIN})(?<=[a-z0-9]){_POINTERS}\s+at\s+)"
-    r"|(\s*[\[({<]\s*(?:dot|\.)\s*[\])}>]\s*|(?<=[a-z0-9])\s+dot\s+(?=[a-z0-9]))"
+    r"|((?<!\s)\s*+[\[({<]\s*(?:dot|\.)\s*[\])}>]\s*|(?<=[a-z0-9])\s+dot\s+(?=[a-z0-9]))"
     rf"|(\bplus\s+(?=(?:{_ANY_DIGIT})\b))"
     rf"|(\b(?:{_ANY_DIGIT})(?:\s+(?:{_ANY_DIGIT}))*\b)",
     re.I,
@@ -107,6 +110,12 @@ def normalised(text: str) -> tuple[str, np.ndarray, np.ndarray]:
     return "".join(out), np.concatenate(starts), np.concatenate(ends)
 
 
+def _is_octet(digits: str) -> bool:
+    """Whether a number of any length, zeros in front included, is at most 255."""
+    value = digits.lstrip("0")
+    return len(value) < 4 and int(value or "0") <= 255
+
+
 def _luhn(digits: str) -> bool:
     total = 0
     for i, digit in enumerate(map(int, reversed(digits))):
@@ -114,6 +123,15 @@ def _luhn(digits: str) -> bool:
     return total % 10 == 0
 
 
+def _emails(text: str) -> Iterator[re.Match]:
+    """Leftmost matches of EMAIL that do not overlap."""
+    found = _EMAIL_AHEAD.search(text)
+    while found:
+        yield found
+        # The next one can follow at once, within the same run.
+        found = EMAIL.match(text, found.end()) or _EMAIL_AHEAD.search(text, found.end())
+
+
 def plain_spans(text: str) -> list[tuple[int, int, int]]:
     """Start, kind number and end of every identifier written plainly.
 
@@ -122,9 +140,9 @@ def plain_spans(text: str) -> list[tuple[int, int, int]]:
     """
     found = []
     if "@" in text:
-        found += [(m.start(), 0, m.end()) for m in EMAIL.finditer(text)]
+        found += [(m.start(), 0, m.end()) for m in _emails(text)]
     if _DIGIT.search(text):
-        found += [(m.start(), 1, m.end()) for m in IP.finditer(text) if all(len(p.lstrip("0")) < 4 and int(p) <= 255 for p in m[0].split("."))]
+        found += [(m.start(), 1, m.end()) for m in IP.finditer(text) if all(_is_octet(p) for p in m[0].split("."))]
         for m in CARD.finditer(text):
             if len(m[0]) >= 14:
                 digits = m[0].replace(" ", "").replace("-", "")
@@ -148,9 +166,13 @@ def disguised_spans(text: str, plain: list[tuple[int, int, int]]) -> list[tuple[
     if reading == text:
         return []
     found = []
+    known = [[(s, e) for s, k, e in plain if k == kind] for kind in range(len(KINDS))]
     for start, kind, end in plain_spans(reading):
         span = int(starts[start]), kind, int(ends[end - 1])
-        if text[span[0] : span[2]] != reading[start:end] and not any(k == kind and s <= span[0] and span[2] <= e for s, k, e in plain):
+        # Plain ones of a kind do not overlap: only the last that begins before can hold the span.
+        at = bisect_right(known[kind], (span[0], len(text))) - 1
+        held = at >= 0 and span[2] <= known[kind][at][1]
+        if not held and text[span[0] : span[2]] != reading[start:end]:
             found.append(span)
     return found
 

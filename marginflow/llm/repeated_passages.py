@@ -25,8 +25,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from marginflow.llm.arrays import _BYTE_CODE, powers, slices, span_hashes, text_bytes
+from marginflow.llm.arrays import _BYTE_CODE, powers, release_memory, slices, span_hashes, text_bytes
 from marginflow.llm.components import saved
 from marginflow.llm.suffix_arrays import common_prefixes, suffix_array
 
@@ -274,6 +275,8 @@ def repeated_spans(documents: DataFrame, length: int, parts: int) -> DataFrame:
                 hit = repeat[group]
                 found.append(_merged_windows(rows[owner[hit]], starts[owner[hit]] + inside[hit], length))
         spans = np.concatenate([*found, np.empty(0, _SPAN)])
+        del sides
+        release_memory()
         return pa.Table.from_batches([_batch([(REMOVED, *x) for x in _dealt(spans, spans["row"].copy(), parts)])])
 
     repeats = tasks.groupBy("shard", "one", "two").applyInArrow(compare, _PACKED)
@@ -321,10 +324,12 @@ def remove_repeated_passages(documents: DataFrame, length: int = 100, whole_char
     parts = max(8, -(-size // PART_BYTES))
     spans = repeated_spans(keyed, length, parts)
 
-    def cut(texts: pa.Table, packed: pa.Table) -> pa.Table:
-        removed = _read(packed.column("packed"), _SPAN)
-        data, offsets = text_bytes(texts.column("text"))
-        rows = texts.column("row").to_numpy()
+    schema = StructType([keyed.schema["given"]]).add("n_bytes", "long").add("n_removed", "long").add("n_spans", "long").add("kept", "binary")
+    count = lambda flags, offsets: np.diff(np.concatenate([[0], np.cumsum(flags)])[offsets])
+
+    def cut_slice(part: pa.RecordBatch, removed: np.ndarray) -> pa.RecordBatch:
+        data, offsets = text_bytes(part.column("text"))
+        rows = part.column("row").to_numpy()
         # Spans name a row by its content; repeated rows all take them.
         order = np.argsort(rows, kind="stable")
         low, high = np.searchsorted(rows[order], removed["row"]), np.searchsorted(rows[order], removed["row"], "right")
@@ -338,18 +343,21 @@ def remove_repeated_passages(documents: DataFrame, length: int = 100, whole_char
         opens[1:] &= ~gone[:-1]
         bounds = offsets[:-1][np.diff(offsets) > 0]
         opens[bounds] = gone[bounds]
-        count = lambda flags: np.diff(np.concatenate([[0], np.cumsum(flags)])[offsets])
-        n_removed = count(gone)
         dropped = _with_split_characters(data, gone) if whole_characters else gone
-        kept = np.concatenate([[0], np.cumsum(np.diff(offsets) - (count(dropped) if whole_characters else n_removed))]).astype(np.int32)
+        kept = np.concatenate([[0], np.cumsum(np.diff(offsets) - count(dropped, offsets))]).astype(np.int32)
         left = pa.Array.from_buffers(pa.binary(), len(rows), [None, pa.py_buffer(kept.tobytes()), pa.py_buffer(data[~dropped].tobytes())])
-        return pa.table({
-            "given": texts.column("given"), "n_bytes": np.diff(offsets), "n_removed": n_removed, "n_spans": count(opens), "kept": left,
-        })
+        found = [part.column("given"), np.diff(offsets), count(gone, offsets), count(opens, offsets), left]
+        return pa.RecordBatch.from_arrays([pa.array(c) if isinstance(c, np.ndarray) else c for c in found], ["given", "n_bytes", "n_removed", "n_spans", "kept"])
+
+    def cut(texts: pa.Table, packed: pa.Table) -> pa.Table:
+        removed = _read(packed.column("packed"), _SPAN)
+        batches = texts.to_batches() or [pa.RecordBatch.from_pylist([], texts.schema)]
+        found = [cut_slice(part, removed) for batch in batches for part in (slices(batch, "text") if len(batch) else [batch])]
+        release_memory()
+        return pa.Table.from_batches(found)
 
-    kind = keyed.schema["given"].dataType.simpleString()
     found = (
         keyed.withColumn("part", F.pmod("row", F.lit(parts)).cast("int")).groupBy("part").cogroup(spans.groupBy("part"))
-        .applyInArrow(cut, f"given {kind}, n_bytes long, n_removed long, n_spans long, kept binary")
+        .applyInArrow(cut, schema)
     )
     return found.select(*(F.col("given").getField(c).alias(c) for c in names), "n_bytes", "n_removed", "n_spans", "kept")

@@ -7,6 +7,7 @@ import hashlib
 import os
 import random
 import re
+import time
 import zlib
 from pathlib import Path
 
@@ -198,6 +199,47 @@ def test_personal_data_is_found_at_its_source(text, plain, disguised):
     assert [text[a:b] for a, _, b in personal_data.disguised_spans(text, spans)] == disguised
 
 
+def test_plain_identifiers_equal_a_brute_force_search():
+    """Every start is tried in turn, as the plain patterns would; digits and names are made up."""
+    patterns = {
+        0: r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", 1: r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
+        2: r"[0-9]([\x20-]?[0-9])+", 3: r"\+[0-9][\x20().0-9-]+[0-9]",
+    }
+
+    def holds(kind, found):
+        digits = [int(c) for c in found if c.isdigit()]
+        if kind == 1:
+            return all(int(part) <= 255 for part in found.split("."))
+        if kind == 2:
+            odd = digits[-1::-2] + [d for n in digits[-2::-2] for d in divmod(2 * n, 10)]
+            return 14 <= len(digits) <= 19 and sum(odd) % 10 == 0
+        return kind == 0 or 10 <= len(digits) <= 15
+
+    random.seed(6)
+    parts = ["a@b.c", "_", "x", "@", ".", "..", "1", "255", "0256", "4111 1111 1111 1111", "-", " ", "+49 (30) 1234567", "+", "(", "é", "mail.site", "%", "99", "000"]
+    for _ in range(4000):
+        text = "".join(random.choices(parts, k=random.randrange(1, 14)))
+        expected = []
+        for kind, pattern in patterns.items():
+            at = 0
+            while at < len(text):
+                found = re.compile(pattern).match(text, at)
+                if found and holds(kind, found[0]):
+                    expected.append((at, kind, found.end()))
+                at = found.end() if found else at + 1
+        assert personal_data.plain_spans(text) == sorted(expected), text
+
+
+@pytest.mark.parametrize("text", [
+    "0" * 5000 + ".1.1.1", "a" * 10**6 + "@", "a" * 10**6, " " * 10**6 + "[at] b dot c", "one" + " " * 10**6 + "(dot)", "1" * 10**6, "1." * 10**5, "a@b.c " * 10**4 + "[at]",
+])
+def test_personal_data_takes_any_text_in_its_stride(text):
+    started = time.process_time()
+    plain = personal_data.plain_spans(text)
+    personal_data.disguised_spans(text, plain)
+    assert time.process_time() - started < 5
+
+
 def test_personal_data_is_masked_with_all_columns_kept(spark, documents, empty):
     texts = ["to ann@site.example!", None, "to jоhn@site.example!", "to ann@mail.site [dot] example!"]
     rows = spark.createDataFrame([(i, text, "en", None) for i, text in enumerate(texts)], DOCUMENT)
@@ -290,8 +332,14 @@ def test_classifiers_on_held_out_documents(spark, sf_mid):
     documents, labels = (spark.read.parquet(f"{sf_mid}/{name}.parquet") for name in ("documents", "labels"))
     scored = quality.held_out_quality(documents, labels).where("held_out").join(labels, "doc_id").where("quality is not null")
     assert scored.agg(F.avg((F.col("predicted") == F.col("quality")).cast("double"))).first()[0] > 0.95
-    found = toxicity.score_toxicity(documents, labels).join(labels.withColumnRenamed("toxic", "label"), "doc_id").toPandas()
-    assert found[found.label == 0].rejected.mean() < 0.01 and found[found.label == 1].rejected.mean() > 0.7
+
+
+def test_toxicity_of_documents_not_learnt_from(spark, sf_mid):
+    """The models learn from one half of the labels and are measured on the other."""
+    documents, labels = (spark.read.parquet(f"{sf_mid}/../sf0.1/{name}.parquet") for name in ("documents", "labels"))
+    learned = F.pmod(F.xxhash64("doc_id"), F.lit(2)) == 0
+    found = toxicity.score_toxicity(documents, labels.where(learned)).join(labels.where(~learned).withColumnRenamed("toxic", "label"), "doc_id").toPandas()
+    assert found[found.label == 0].rejected.mean() < 0.01 and found[found.label == 1].rejected.mean() > 0.85
 
 
 def test_classifiers_without_labels_or_rows(spark, documents, empty):
