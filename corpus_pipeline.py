@@ -40,7 +40,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     solid = F.coalesce(F.col("text").rlike(r"[^\x20\x09-\x0D]"), F.lit(False)) & F.col("doc_id").isNotNull()
     row = F.struct(*(F.col(f"`{c}`") for c in docs.columns))
     some = docs.where(solid).join(kept, "doc_id", "left_semi").groupBy("doc_id", F.xxhash64("text")).agg(F.first(row).alias("row"))
-    return some.select("row.*").select(docs.columns).unionByName(docs.where(~solid))
+    return some.select("row.*").unionByName(docs.where(~solid))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -50,7 +50,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     """
     cut = remove_repeated_passages(docs, length=100, whole_characters=True)
     text = F.make_valid_utf8(F.col("kept").cast("string"))
-    return cut.withColumn("text", text).withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    return cut.withColumn("text", text).withColumn("n_chars", F.length("text").cast("long")).select(*(F.col(f"`{c}`") for c in docs.columns))
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,7 +60,7 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Place the documents in training sequences of 2048 tokens."""
-    return pack_documents(docs, tokenizer("word_bpe_49k.json"))
+    return pack_documents(docs, tokenizer("word_bpe_49k.json"), remember=False)
 
 
 STAGES = [
