@@ -156,13 +156,14 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame) -> ToxicityChain:
                 yield pa.RecordBatch.from_arrays([pa.array(np.concatenate([h for h, _ in found]).view(np.int64))], ["term"])
 
     frequent = known.where("toxic = 1").select("text").mapInArrow(toxic_terms, "term long").groupBy("term").count().where(F.col("count") >= LEAST)
-    may_tell = documents.sparkSession.sparkContext.broadcast(np.sort(np.array([r[0] for r in frequent.select("term").collect()], np.int64).view(np.uint64)))
+    may_tell = documents.sparkSession.sparkContext.broadcast(np.sort(np.array([r[0] for r in frequent.select("term").collect()] + [-1], np.int64).view(np.uint64)))
 
     def terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text"):
                 found = _distinct_terms(part)
-                wanted = [np.isin(h, may_tell.value) for h, _ in found]
+                # The end value keeps every place valid.
+                wanted = [may_tell.value[np.searchsorted(may_tell.value, h)] == h for h, _ in found]
                 yield pa.RecordBatch.from_arrays([
                     part.column("doc_id"), part.column("toxic"),
                     pa.array([h[w].tobytes() for (h, _), w in zip(found, wanted)], pa.binary()),
