@@ -19,7 +19,7 @@ Neighbouring windows held by one symbol form a stretch:
 
 from __future__ import annotations
 
-import hashlib
+import uuid
 from collections.abc import Iterator
 
 import numpy as np
@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from marginflow.llm.arrays import _BYTE_CODE, mix, powers, slices, span_hashes, text_bytes, words
-from marginflow.llm.components import saved
+from marginflow.session import checkpoint_root
 
 ROUNDS = 12
 #: Runs are named in every so many rounds.
@@ -152,6 +152,13 @@ def _stretches(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.n
     return names, texts, symbol[begins], span_hashes(names, begins, lasts + length), texts[begins], begins, lasts - begins + 1
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` written to the shared checkpoint folder as a table: columns that repeat take little room there."""
+    path = f"{checkpoint_root(df.sparkSession)}/word-repeats-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def joined_apart(rows: DataFrame, found: DataFrame, key: str) -> DataFrame:
     """Inner join on ``key`` that leaves the rows of a frequent key where they are.
 
@@ -181,20 +188,22 @@ def repeated_windows(documents: DataFrame, length: int, parts: int) -> DataFrame
                     part.column("row").take(pa.array(text)), pa.array((begins - first).astype(np.int32)), pa.array(windows.astype(np.int32)),
                 ], ["symbol", "content", "doc_id", "row", "start", "windows"])
 
-    cells = saved(documents.select("doc_id", "row", "text").mapInArrow(
+    found = documents.select("doc_id", "row", "text").mapInArrow(
         cut, "symbol long, content long, doc_id long, row long, start int, windows int"
-    ))
+    )
+    cells = stored(found.withColumn("stretch", F.xxhash64("symbol", "content")).drop("content"))
     # Symbols that hold stretches of several documents.
     by_symbol = cells.groupBy("symbol").agg(
-        F.min("doc_id").alias("one"), F.max("doc_id").alias("two"), F.min("content").alias("a"), F.max("content").alias("b"), F.count("*").alias("n"),
+        F.min("doc_id").alias("one"), F.max("doc_id").alias("two"), F.min("stretch").alias("a"), F.max("stretch").alias("b"), F.count("*").alias("n"),
     )
-    shared = saved(by_symbol.where("one < two").select("symbol", (F.col("a") != F.col("b")).alias("differs"), "n"))
-    stretches = saved(joined_apart(cells, shared, "symbol").withColumn("stretch", F.xxhash64("symbol", "content")))
+    shared = stored(by_symbol.where("one < two").select("symbol", (F.col("a") != F.col("b")).alias("differs"), "n"))
+    stretches = stored(joined_apart(cells, shared, "symbol"))
     # Of equal stretches, those of the first document stay.
-    by_stretch = saved(stretches.groupBy("stretch").agg(F.min("doc_id").alias("first_doc"), F.count("*").alias("n")))
-    known = saved(joined_apart(stretches, by_stretch, "stretch").withColumn("again", F.col("doc_id") > F.col("first_doc")))
+    by_stretch = stored(stretches.groupBy("stretch").agg(F.min("doc_id").alias("first_doc"), F.count("*").alias("n")))
+    known = joined_apart(stretches, by_stretch, "stretch").withColumn("again", F.col("doc_id") > F.col("first_doc"))
+    known = stored(known.where("again or differs").select("symbol", "doc_id", "row", "start", "windows", "again"))
     again = known.where("again").select("row", "start", "windows")
-    asked = known.where("differs and not again").withColumn("part", F.pmod("row", F.lit(parts)).cast("int"))
+    asked = known.where("not again").drop("again").withColumn("part", F.pmod("row", F.lit(parts)).cast("int"))
 
     def fetch(texts: pa.Table, asked: pa.Table) -> pa.Table:
         """Hashes of the windows that are still to be compared."""
@@ -220,13 +229,13 @@ def repeated_windows(documents: DataFrame, length: int, parts: int) -> DataFrame
         taken = asked.select(["symbol", "doc_id", "row"]).take(pa.array(ask))
         return taken.append_column("start", pa.array(start.astype(np.int32))).append_column("window", pa.array(window))
 
-    fetched = saved(
+    fetched = stored(
         documents.select("part", "row", "text").groupBy("part").cogroup(asked.groupBy("part"))
         .applyInArrow(fetch, "symbol long, doc_id long, row long, start int, window long")
         .select(F.xxhash64("symbol", "window").alias("window"), "doc_id", "row", "start")
     )
     by_window = fetched.groupBy("window").agg(F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc"), F.count("*").alias("n"))
-    by_window = saved(by_window.where("first_doc < last_doc").drop("last_doc"))
+    by_window = stored(by_window.where("first_doc < last_doc").drop("last_doc"))
     verified = joined_apart(fetched, by_window, "window").where("doc_id > first_doc")
     return again.unionByName(verified.select("row", "start", F.lit(1).alias("windows")))
 
@@ -283,5 +292,5 @@ def remove_repeated_words(documents: DataFrame, length: int = 50) -> DataFrame:
         })
 
     schema = StructType([keyed.schema["given"]]).add("n_words", "long").add("n_removed", "long").add("kept", "string")
-    done = keyed.groupBy("part").cogroup(packed.groupBy("part")).applyInArrow(cut, schema)
+    done = keyed.drop("doc_id").groupBy("part").cogroup(packed.groupBy("part")).applyInArrow(cut, schema)
     return done.select(*(F.col("given").getField(c).alias(c) for c in names), "n_words", "n_removed", "kept")
