@@ -18,7 +18,6 @@ Between steps, positions travel as packed arrays, a row per pair of tasks.
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 
 import numpy as np

@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from marginflow.llm.arrays import _BYTE_CODE, mix, powers, slices, span_hashes, text_bytes, words
+from marginflow.llm.arrays import _BYTE_CODE, mix, slices, span_hashes, text_bytes, words
 from marginflow.session import checkpoint_root
 
 ROUNDS = 12
