@@ -665,3 +665,22 @@ def forecast_customer_ltv(spark, tables_dir):
     t = _t(spark, tables_dir)
     out = work_dir(spark, "forecast_customer_ltv", tables_dir) + "/errors"
     return run(t.dim_customers, t.fact_orders, t.fact_order_items, t.fact_refunds, t.fact_subscriptions, out)
+
+
+def credit_campaigns(spark, tables_dir):
+    from marginflow.plans.credit import credit_campaigns as run
+
+    return run(_t(spark, tables_dir).fact_touchpoints)
+
+
+def date_refund_problems(spark, tables_dir):
+    from marginflow.plans.refund_onset import date_refund_problems as run
+
+    t = _t(spark, tables_dir)
+    return run(t.fact_order_items, t.fact_orders, t.fact_refunds)
+
+
+def reallocate_ad_spend(spark, tables_dir):
+    from marginflow.plans.budgets import reallocate_ad_spend as run
+
+    return run(v8_of(_t(spark, tables_dir)))
