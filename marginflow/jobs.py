@@ -684,3 +684,11 @@ def reallocate_ad_spend(spark, tables_dir):
     from marginflow.plans.budgets import reallocate_ad_spend as run
 
     return run(v8_of(_t(spark, tables_dir)))
+
+
+def score_churn_risk(spark, tables_dir):
+    """Also writes the error on subscriptions held out from learning, below the job's work folder."""
+    from marginflow.plans.churn import score_churn_risk as run
+
+    t = _t(spark, tables_dir)
+    return run(t.fact_subscriptions, t.dim_customers, work_dir(spark, "score_churn_risk", tables_dir) + "/errors")

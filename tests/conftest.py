@@ -46,6 +46,11 @@ def sf_mid():
     return os.path.join(data_root(), "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def sf_large():
+    return os.path.join(data_root(), "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def odd_dir():
     path = os.path.join(data_root(), "odd")
