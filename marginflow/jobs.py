@@ -692,3 +692,9 @@ def score_churn_risk(spark, tables_dir):
 
     t = _t(spark, tables_dir)
     return run(t.fact_subscriptions, t.dim_customers, work_dir(spark, "score_churn_risk", tables_dir) + "/errors")
+
+
+def contact_frequency(spark, tables_dir):
+    from marginflow.plans.credit import contact_frequency as run
+
+    return run(_t(spark, tables_dir).fact_touchpoints)

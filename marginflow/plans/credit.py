@@ -7,9 +7,23 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from marginflow.functions.columns import ratio
 from marginflow.plans.attribution import AD_TOUCHES
 
 
+def ad_moments(touches: DataFrame) -> DataFrame:
+    """Ad contacts and checkouts per customer and day, each once; ``at`` sorts them in time."""
+    ad = F.col("touch_type").isin(*AD_TOUCHES) & F.col("campaign_id").isNotNull()
+    checkout = F.col("touch_type") == "checkout"
+    # Fields in the order of time; an ad in the second of a checkout comes before it.
+    moment = F.struct("touched_at", checkout.alias("checkout"), "touch_id", F.when(~checkout, F.col("campaign_id")).alias("campaign_id"))
+    return (
+        touches.where(F.col("customer_id").isNotNull() & (ad | checkout))
+        .select("customer_id", F.to_date("touched_at").alias("day"), moment.alias("at"))
+        .dropDuplicates(["customer_id", "day", "at"])
+    )
+
+
 def ad_steps(touches: DataFrame) -> DataFrame:
     """How often one state of a customer's way to an order follows another.
 
@@ -21,15 +35,7 @@ def ad_steps(touches: DataFrame) -> DataFrame:
     linked by their first and last row.  So the longest sort is one day of one
     customer, however many touches a customer collects.
     """
-    ad = F.col("touch_type").isin(*AD_TOUCHES) & F.col("campaign_id").isNotNull()
-    checkout = F.col("touch_type") == "checkout"
-    # Fields in the order of time; an ad in the second of a checkout comes before it.
-    moment = F.struct("touched_at", checkout.alias("checkout"), "touch_id", F.when(~checkout, F.col("campaign_id")).alias("campaign_id"))
-    moments = (
-        touches.where(F.col("customer_id").isNotNull() & (ad | checkout))
-        .select("customer_id", F.to_date("touched_at").alias("day"), moment.alias("at"))
-        .dropDuplicates(["customer_id", "day", "at"])
-    )
+    moments = ad_moments(touches)
     within = Window.partitionBy("customer_id", "day").orderBy("at")
     on_a_day = moments.select(F.lag("at").over(within).alias("a"), F.col("at").alias("b")).where("a is not null")
     days = moments.groupBy("customer_id", "day").agg(F.min("at").alias("first"), F.max("at").alias("last"))
@@ -98,3 +104,42 @@ def credit_campaigns(touches: DataFrame) -> DataFrame:
     """
     schema = "campaign_id string, touches long, removal_effect double, credited_orders double"
     return ad_steps(touches).groupBy().applyInPandas(_credit, schema)
+
+
+def contact_frequency(touches: DataFrame) -> DataFrame:
+    """How often the n-th ad contact is the one that leads to an order.
+
+    Contacts count from a customer's previous checkout on.  ``reached`` counts
+    the ways with at least ``contacts`` of them, ``orders`` those that ended in
+    a checkout right after; ``order_rate`` is their share.  Where it stops
+    paying tells how often one customer should be shown ads.
+
+    Checkouts are counted within each day and carried from day to day, so no
+    sort is longer than one day of one customer.
+    """
+    moments = ad_moments(touches)
+    checkout = F.col("at.checkout")
+    on_the_day = Window.partitionBy("customer_id", "day").orderBy("at").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy("customer_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    days = moments.groupBy("customer_id", "day").agg(F.count_if(checkout).alias("placed"))
+    days = days.select("customer_id", "day", F.coalesce(F.sum("placed").over(earlier), F.lit(0)).alias("before"))
+    numbered = moments.withColumn("today", F.count_if(checkout).over(on_the_day)).join(days, ["customer_id", "day"])
+    ways = numbered.groupBy("customer_id", (F.col("before") + F.col("today")).alias("way")).agg(
+        F.count_if(~checkout).alias("contacts"), F.bool_or(checkout).alias("ordered")
+    )
+    lengths = ways.where("contacts > 0").groupBy("contacts").agg(F.count("*").alias("ways"), F.count_if("ordered").alias("orders"))
+    reached = F.sum("ways").over(Window.orderBy(F.desc("contacts")))
+    return lengths.select("contacts", reached.alias("reached"), "orders", ratio(F.col("orders"), reached).alias("order_rate"))
+
+
+ORDERS_BY_CONTACT_SQL = """
+WITH log AS (
+    SELECT DISTINCT touch_id, touched_at, customer_id, touch_type = 'checkout' AS checkout FROM fact_touchpoints
+    WHERE customer_id IS NOT NULL AND (touch_type = 'checkout' OR (touch_type IN ('ad_view', 'ad_click') AND campaign_id IS NOT NULL))),
+numbered AS (
+    SELECT *, count(*) FILTER (checkout) OVER (PARTITION BY customer_id ORDER BY touched_at, checkout, touch_id) - checkout::INT AS way FROM log),
+ways AS (SELECT count(*) FILTER (NOT checkout) AS contacts, bool_or(checkout) AS ordered FROM numbered GROUP BY customer_id, way)
+SELECT n.contacts, count(*) AS reached, count(*) FILTER (ordered AND w.contacts = n.contacts) AS orders,
+    count(*) FILTER (ordered AND w.contacts = n.contacts) / count(*) AS order_rate
+FROM (SELECT DISTINCT contacts FROM ways WHERE contacts > 0) n JOIN ways w ON w.contacts >= n.contacts GROUP BY ALL
+"""

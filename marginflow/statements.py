@@ -20,7 +20,7 @@ def table_statements() -> dict[str, str]:
 
 def statements() -> dict[str, str]:
     from marginflow.operators import acquisition, checks, cohorts, derive, subscriptions
-    from marginflow.plans import attribution, baskets, billing, insights, loads, metrics, pacing, reasons, refund_onset, reports, restatements
+    from marginflow.plans import attribution, baskets, billing, credit, insights, loads, metrics, pacing, reasons, refund_onset, reports, restatements
 
     return {
         "acquisition_channel_metrics": acquisition.ACQUISITION_CHANNEL_METRICS_SQL,
@@ -100,5 +100,6 @@ def statements() -> dict[str, str]:
         "reconcile_subscription_billing": billing.BILLED_AGAINST_ORDERED_SQL,
         "campaign_daily_pacing": pacing.SPEND_AGAINST_PLAN_SQL,
         "date_refund_problems": refund_onset.REFUND_RATE_CHANGE_SQL,
+        "contact_frequency": credit.ORDERS_BY_CONTACT_SQL,
         "channel_cohort_economics": cohorts.CHANNEL_COHORT_ECONOMICS_SQL,
     }

@@ -9,7 +9,7 @@ import pytest
 
 from marginflow import jobs
 from marginflow.plans.budgets import best_split, reallocate_ad_spend
-from marginflow.plans.credit import credit_campaigns
+from marginflow.plans.credit import ORDERS_BY_CONTACT_SQL, contact_frequency, credit_campaigns
 from marginflow.plans.refund_onset import REFUND_RATE_CHANGE_SQL, date_refund_problems
 from tests.compare import assert_same_rows
 
@@ -72,6 +72,17 @@ def test_credit_without_orders_or_touches(spark):
     assert credited(spark, [(2, at, "checkout", 2, None)]) == {}
 
 
+def test_contacts_count_from_the_previous_checkout(spark, sf_mid, odd_dir):
+    at = lambda day, hour=0: datetime(2025, 1, day, hour)
+    rows = [(1, at(1), "ad_view", 1, "A"), (2, at(1, 5), "ad_click", 1, "B"), (3, at(3), "checkout", 1, None), (4, at(3), "ad_view", 1, "A"),
+            (5, at(3, 1), "ad_view", 1, "A"), (6, at(9), "checkout", 1, None), (7, at(9, 1), "checkout", 1, None), (8, at(1), "ad_view", 2, "A")]
+    got = contact_frequency(spark.createDataFrame(rows + rows[:3], TOUCHES)).collect()
+    # Touch 4 falls in the second of the first checkout and so comes before it.
+    assert {r["contacts"]: tuple(r)[1:] for r in got} == {3: (1, 1, 1.0), 1: (3, 1, pytest.approx(1 / 3))}
+    for tables in (sf_mid, odd_dir):
+        assert_same_rows(jobs.contact_frequency(spark, tables), tables, ORDERS_BY_CONTACT_SQL)
+
+
 def test_refunds_run_high_since_a_batch(spark):
     first = date(2025, 1, 1)
     orders = [(d, first + timedelta(d)) for d in range(40)]
