@@ -6,6 +6,7 @@ joins, which would not survive large inputs.
 """
 
 import inspect
+import re
 
 import pytest
 
@@ -69,3 +70,13 @@ def test_priced_lines_never_move_by_customer(spark, sf_small):
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     by_customer = list(_below(plan, "Exchange hashpartitioning(customer_id"))
     assert by_customer and not any("order_item_id" in part for part in by_customer)
+
+
+GROWING = ("score_churn_risk",)
+
+
+@pytest.mark.parametrize("name", GROWING)
+def test_customers_orders_and_lines_are_never_sent_whole(spark, sf_small, name):
+    """Only their ids are bigint, so no broadcast may have such a key."""
+    plan = getattr(jobs, name)(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and not re.search(r"BroadcastMode\(List\(input\[\d+, bigint", plan)
