@@ -72,7 +72,9 @@ def test_priced_lines_never_move_by_customer(spark, sf_small):
     assert by_customer and not any("order_item_id" in part for part in by_customer)
 
 
-GROWING = ("score_churn_risk",)
+GROWING = (
+    "score_churn_risk", "publish_metric_layer", "customer_value", "cohort_monthly_retention", "subscription_summary",
+)
 
 
 @pytest.mark.parametrize("name", GROWING)
