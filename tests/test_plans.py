@@ -82,3 +82,9 @@ def test_customers_orders_and_lines_are_never_sent_whole(spark, sf_small, name):
     """Only their ids are bigint, so no broadcast may have such a key."""
     plan = getattr(jobs, name)(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
     assert "SortMergeJoin" in plan and not re.search(r"BroadcastMode\(List\(input\[\d+, bigint", plan)
+
+
+@pytest.mark.parametrize("name", ["daily_business_metrics", "product_daily_metrics"])
+def test_daily_totals_keep_no_sums_per_order(spark, sf_small, name):
+    plan = getattr(jobs, name)(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
+    assert "order_date" in plan and not re.search(r"HashAggregate\(keys=\[order_id#\d+L, order_date", plan)
