@@ -11,6 +11,8 @@ import re
 import pytest
 
 from marginflow import jobs
+from marginflow.plans.dashboard import dashboard_document
+from marginflow.sources.tables import Tables
 
 WRITING_JOBS = {
     "ingest_raw_tables", "publish_metric_layer", "export_dashboard_snapshot", "run_data_validation",
@@ -79,11 +81,19 @@ GROWING = (
 
 @pytest.mark.parametrize("name", GROWING)
 def test_customers_orders_and_lines_are_never_sent_whole(spark, sf_small, name):
-    """Only their ids are bigint, so no broadcast may have such a key."""
-    plan = getattr(jobs, name)(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
+    _joins_by_key(getattr(jobs, name)(spark, sf_small))
+
+
+def _joins_by_key(df):
+    """Only ids of growing tables are bigint, so no broadcast may have such a key."""
+    plan = df._jdf.queryExecution().executedPlan().toString()
     assert "SortMergeJoin" in plan and not re.search(r"BroadcastMode\(List\(input\[\d+, bigint", plan)
 
 
+def test_dashboard_never_sends_customers_orders_and_lines_whole(spark, sf_small):
+    _joins_by_key(dashboard_document(spark, Tables(spark, sf_small), "C0000001"))
+
+
 @pytest.mark.parametrize("name", ["daily_business_metrics", "product_daily_metrics"])
 def test_daily_totals_keep_no_sums_per_order(spark, sf_small, name):
     plan = getattr(jobs, name)(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
