@@ -12,6 +12,7 @@ import pytest
 
 from marginflow import jobs
 from marginflow.plans.dashboard import dashboard_document
+from marginflow.plans.validation import check_plans
 from marginflow.sources.tables import Tables
 
 WRITING_JOBS = {
@@ -75,7 +76,7 @@ def test_priced_lines_never_move_by_customer(spark, sf_small):
 
 
 GROWING = (
-    "score_churn_risk", "publish_metric_layer", "customer_value", "cohort_monthly_retention", "subscription_summary",
+    "score_churn_risk", "publish_metric_layer", "customer_value", "cohort_monthly_retention", "subscription_summary", "check_order_customers",
 )
 
 
@@ -94,6 +95,13 @@ def test_dashboard_never_sends_customers_orders_and_lines_whole(spark, sf_small)
     _joins_by_key(dashboard_document(spark, Tables(spark, sf_small), "C0000001"))
 
 
+def test_validation_never_sends_customers_orders_and_lines_whole(spark, sf_small):
+    tables = Tables(spark, sf_small)
+    for name, build in check_plans(tables, jobs.default_validation_subjects(tables)).items():
+        plan = build()._jdf.queryExecution().executedPlan().toString()
+        assert not re.search(r"BroadcastMode\(List\(input\[\d+, bigint", plan), name
+
+
 @pytest.mark.parametrize("name", ["daily_business_metrics", "product_daily_metrics"])
 def test_daily_totals_keep_no_sums_per_order(spark, sf_small, name):
     plan = getattr(jobs, name)(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
