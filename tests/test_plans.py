@@ -7,12 +7,15 @@ joins, which would not survive large inputs.
 
 import inspect
 import re
+import tempfile
 
 import pytest
 
 from marginflow import jobs
+from marginflow.plans import dashboard
 from marginflow.plans.dashboard import dashboard_document
 from marginflow.plans.validation import check_plans
+from marginflow.sources.snapshot import write_snapshot
 from marginflow.sources.tables import Tables
 
 WRITING_JOBS = {
@@ -95,6 +98,15 @@ def test_dashboard_never_sends_customers_orders_and_lines_whole(spark, sf_small)
     _joins_by_key(dashboard_document(spark, Tables(spark, sf_small), "C0000001"))
 
 
+def test_exported_document_only_joins_stored_marts(spark, sf_small, monkeypatch):
+    documents = []
+    monkeypatch.setattr(dashboard, "write_snapshot", lambda df, path: documents.append(df) or write_snapshot(df, path))
+    out = tempfile.mkdtemp(prefix="snap-") + "/dashboard.json"
+    dashboard.export_dashboard_snapshot(spark, sf_small, out, "C0000001")
+    plan = documents[0]._jdf.queryExecution().executedPlan().toString()
+    assert "Join" not in plan and "hashpartitioning" not in plan
+
+
 def test_validation_never_sends_customers_orders_and_lines_whole(spark, sf_small):
     tables = Tables(spark, sf_small)
     for name, build in check_plans(tables, jobs.default_validation_subjects(tables)).items():
