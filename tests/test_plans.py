@@ -14,6 +14,7 @@ import pytest
 from marginflow import jobs
 from marginflow.plans import dashboard
 from marginflow.plans.dashboard import dashboard_document
+from marginflow.plans.publish import METRIC_VIEWS
 from marginflow.plans.validation import check_plans
 from marginflow.sources.snapshot import write_snapshot
 from marginflow.sources.tables import Tables
@@ -107,6 +108,11 @@ def test_exported_document_only_joins_stored_marts(spark, sf_small, monkeypatch)
     assert "Join" not in plan and "hashpartitioning" not in plan
 
 
+def test_published_views_are_counted_alone(spark, sf_small):
+    plan = jobs.publish_metric_layer(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("AdaptiveSparkPlan") > len(METRIC_VIEWS)
+
+
 def test_validation_never_sends_customers_orders_and_lines_whole(spark, sf_small):
     tables = Tables(spark, sf_small)
     for name, build in check_plans(tables, jobs.default_validation_subjects(tables)).items():
